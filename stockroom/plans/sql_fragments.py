@@ -79,3 +79,83 @@ FROM (
              status ASC NULLS FIRST) AS rn
   FROM listings WHERE coalesce(sku_id, '') <> '') WHERE rn = 1
 """
+
+# Current product per key (no title filter), for identity resolution.
+RESOLVED_IDENTITY = (
+    "WITH cl AS ("
+    + CURRENT_LISTINGS
+    + """),
+lm AS (SELECT DISTINCT internal_sku_id, store_name AS map_store, marketplace_sku_key FROM sku_listing_map),
+sm AS (SELECT DISTINCT internal_sku_id AS src_internal, source_product_key FROM sku_source_map),
+p AS ("""
+    + LATEST_PRODUCTS
+    + """)
+SELECT cl.store_name, cl.sku_id, cl.listing_id, cl.title AS listing_title, cl.selling_price, cl.status,
+       lm.internal_sku_id, sm.source_product_key, p.title AS supplier_title, p.category AS supplier_category,
+       p.price_now_num AS supplier_price_now, p.stock_status AS supplier_stock_status
+FROM cl
+LEFT JOIN lm ON cl.store_name = lm.map_store AND cl.sku_id = lm.marketplace_sku_key
+LEFT JOIN sm ON lm.internal_sku_id = sm.src_internal
+LEFT JOIN p ON sm.source_product_key = p.source_product_key
+"""
+)
+
+# Newest import of each order line, repeats kept.
+DEDUPED_ORDERS = """
+SELECT * EXCLUDE (rk) FROM (
+  SELECT *, rank() OVER (PARTITION BY store_name, order_number, sku_id ORDER BY imported_at DESC) AS rk
+  FROM completed_orders) WHERE rk = 1
+"""
+
+# Newest import of each statement file.
+DEDUPED_STATEMENTS = """
+SELECT * EXCLUDE (rk) FROM (
+  SELECT *, rank() OVER (PARTITION BY source_filename ORDER BY imported_at DESC) AS rk
+  FROM statement_lines) WHERE rk = 1
+"""
+
+ORDER_STATEMENTS = "SELECT * FROM (" + DEDUPED_STATEMENTS + ") WHERE order_sn IS NOT NULL AND trim(order_sn, ' ') <> ''"
+
+COMPLETED_LINES = (
+    "SELECT * FROM ("
+    + DEDUPED_ORDERS
+    + ") WHERE lower(trim(status, ' ')) = 'completed' AND complete_time IS NOT NULL"
+)
+
+FEE_SUM = (
+    "coalesce(commission, 0) + coalesce(ds_quality_inspection_fee, 0) + coalesce(fine, 0) + "
+    "coalesce(warehouse_operation_fee, 0) + coalesce(warehouse_storage_fee, 0) + coalesce(ds_processing_fee, 0) + "
+    "coalesce(lite_shipping_fee, 0) + coalesce(customer_service_discount_fee, 0) + coalesce(other_deductions, 0) + "
+    "coalesce(billing_appeal, 0) + coalesce(compensations, 0)"
+)
+
+ORDER_PROFIT = (
+    "WITH lines AS (SELECT store_name, order_number, sku_id, status, sold_qty, deal_price, "
+    "CAST(coalesce(sold_qty * deal_price, 0) AS DECIMAL(38,6)) AS gross_sales FROM ("
+    + DEDUPED_ORDERS
+    + ")), st AS ("
+    + ORDER_STATEMENTS
+    + "), fees AS (SELECT trim(store_name, ' ') AS store_name, trim(order_sn, ' ') AS order_number, sum("
+    + FEE_SUM
+    + ") AS order_fees FROM st GROUP BY 1, 2), "
+    + "og AS (SELECT store_name, order_number, sum(gross_sales) AS order_gross, count(*) AS order_lines "
+    + "FROM lines WHERE order_number IS NOT NULL GROUP BY 1, 2), "
+    + "ident AS ("
+    + RESOLVED_IDENTITY
+    + """), costs AS (SELECT store_name, sku_id, min(supplier_price_now) AS unit_cost FROM ident GROUP BY 1, 2),
+shared AS (
+  SELECT l.*, c.unit_cost,
+         CASE WHEN f.order_fees IS NULL THEN 0.0
+              WHEN og.order_gross = 0 THEN CAST(f.order_fees AS DOUBLE) / og.order_lines
+              ELSE CAST(f.order_fees AS DOUBLE) * CAST(l.gross_sales AS DOUBLE) / CAST(og.order_gross AS DOUBLE) END
+           AS fee_share
+  FROM lines l
+  LEFT JOIN og ON l.store_name = og.store_name AND l.order_number = og.order_number
+  LEFT JOIN fees f ON l.store_name = f.store_name AND l.order_number = f.order_number
+  LEFT JOIN costs c ON l.store_name = c.store_name AND l.sku_id = c.sku_id)
+SELECT store_name, order_number, sku_id, status, sold_qty, gross_sales, unit_cost, fee_share,
+       CASE WHEN unit_cost IS NOT NULL AND sold_qty IS NOT NULL
+            THEN CAST(gross_sales AS DOUBLE) - CAST(sold_qty * unit_cost AS DOUBLE) + fee_share END AS net_profit
+FROM shared
+"""
+)

@@ -15,6 +15,6 @@ Layout:
   tables from a folder and run one report each.
 """
 
-from stockroom.profile import DEFAULT_PROFILE, ShopProfile
+from stockroom.shop import DEFAULT_PROFILE, ShopProfile
 
 __all__ = ["DEFAULT_PROFILE", "ShopProfile"]

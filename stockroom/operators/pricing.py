@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.profile import DEFAULT_RULES, PricingRules
+from stockroom.shop import DEFAULT_RULES, PricingRules
 
 RATE = "decimal(4,2)"
 PRICE = "decimal(38,6)"

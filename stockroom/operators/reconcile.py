@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.text import contains_brand, listing_match_key
 from stockroom.operators.snapshots import brand_listings, current_catalog
-from stockroom.profile import DEFAULT_PROFILE, ShopProfile
+from stockroom.shop import DEFAULT_PROFILE, ShopProfile
 
 ACTION_COLUMNS = [
     "listing_id",

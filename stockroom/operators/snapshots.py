@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.text import contains_brand, display_label, listing_match_key, supplier_match_key
-from stockroom.profile import DEFAULT_PROFILE, ShopProfile
+from stockroom.shop import DEFAULT_PROFILE, ShopProfile
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

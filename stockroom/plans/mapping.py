@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockroom.operators import mapping, pricing, reconcile
 from stockroom.plans.reconcile import INVENTORY_ACTIONS_SQL, PRODUCTS_NOT_POSTED_SQL
 from stockroom.plans.sql_fragments import CURRENT_LISTINGS, RESOLVED_IDENTITY
-from stockroom.profile import DEFAULT_PROFILE, DEFAULT_RULES, PricingRules, ShopProfile
+from stockroom.shop import DEFAULT_PROFILE, DEFAULT_RULES, PricingRules, ShopProfile
 from stockroom.session import use_utc
 from stockroom.tables import read_table
 

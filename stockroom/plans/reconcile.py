@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators import reconcile, snapshots
 from stockroom.plans.sql_fragments import BRAND_LISTINGS, CURRENT_CATALOG, LISTING_KEY, on
-from stockroom.profile import DEFAULT_PROFILE, ShopProfile
+from stockroom.shop import DEFAULT_PROFILE, ShopProfile
 from stockroom.session import use_utc
 from stockroom.tables import read_table
 

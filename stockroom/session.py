@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "stockroom", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
@@ -39,3 +39,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage of a result used by several branches of a plan.
+
+    Writes it to the cluster's shared checkpoint folder (``spark.checkpoint.dir``)
+    so that expensive upstream work (such as HTML parsing in Python) runs once and
+    survives lost executors. Without a configured folder the plan is left as is and
+    the shared part is recomputed per branch.
+    """
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+        return df.checkpoint(eager=True)
+    return df

@@ -30,7 +30,7 @@ for _code, _ch in enumerate(ALPHABET):
     _LUT[ord(_ch)] = _code
 
 _ONES = np.uint64(0xFFFFFFFFFFFFFFFF)
-_BATCH = 4096
+_BATCH = 1024
 
 
 def _codes(strings: list[str], width: int) -> np.ndarray:
@@ -42,40 +42,28 @@ def _codes(strings: list[str], width: int) -> np.ndarray:
 
 
 def _lcs_batch(patterns: list[str], texts: list[str]) -> np.ndarray:
+    """LCS of each pair (patterns[i], texts[i])."""
     n = len(patterns)
-    plen = np.fromiter((len(p) for p in patterns), dtype=np.int64, count=n)
-    tlen = max((len(t) for t in texts), default=0)
-    pmax = int(plen.max()) if n else 0
-    words = max(1, (pmax + 63) // 64)
-    masks = np.zeros((n, PAD + 1, words), dtype=np.uint64)
-    pcodes = _codes(patterns, pmax)
+    masks, low = _pattern_masks(patterns)
+    words = masks.shape[2]
     rows = np.arange(n)
-    for i in range(pmax):
-        live = rows[plen > i]
-        masks[live, pcodes[live, i], i // 64] |= np.uint64(1 << (i % 64))
-    v = np.full((n, words), _ONES, dtype=np.uint64)
+    tlen = max((len(t) for t in texts), default=0)
     tcodes = _codes(texts, tlen)
+    v = np.full((n, words), _ONES, dtype=np.uint64)
     for k in range(tlen):
         m = masks[rows, tcodes[:, k]]
         u = v & m
         keep = v & ~m
-        carry = np.zeros(n, dtype=bool)
+        carry = np.zeros(n, dtype=np.uint64)
         total = np.empty_like(v)
         for w in range(words):
             s1 = v[:, w] + u[:, w]
             c1 = s1 < v[:, w]
-            s2 = s1 + carry.astype(np.uint64)
-            carry = c1 | (s2 < s1)
+            s2 = s1 + carry
+            carry = (c1 | (s2 < s1)).astype(np.uint64)
             total[:, w] = s2
         v = total | keep
-    # LCS = number of zero bits of v among the pattern's own positions.
-    low = np.zeros((n, words), dtype=np.uint64)
-    for w in range(words):
-        bits = np.clip(plen - 64 * w, 0, 64)
-        full = bits >= 64
-        low[full, w] = _ONES
-        part = ~full & (bits > 0)
-        low[part, w] = (np.uint64(1) << bits[part].astype(np.uint64)) - np.uint64(1)
+    plen = np.bitwise_count(low).sum(axis=1).astype(np.int64)
     ones = np.bitwise_count(v & low).sum(axis=1).astype(np.int64)
     return plen - ones
 
@@ -105,6 +93,77 @@ def lcs_lengths(left: list[str], right: list[str]) -> np.ndarray:
     return out
 
 
+def _pattern_masks(patterns: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Match masks (n, 38, words) of each pattern, and the low-bit masks (n, words)."""
+    n = len(patterns)
+    plen = np.fromiter((len(p) for p in patterns), dtype=np.int64, count=n)
+    pmax = int(plen.max()) if n else 0
+    words = max(1, (pmax + 63) // 64)
+    masks = np.zeros((n, PAD + 1, words), dtype=np.uint64)
+    codes = _codes(patterns, pmax)
+    rows = np.arange(n)
+    for i in range(pmax):
+        live = rows[plen > i]
+        masks[live, codes[live, i], i // 64] |= np.uint64(1 << (i % 64))
+    low = np.zeros((n, words), dtype=np.uint64)
+    for w in range(words):
+        bits = np.clip(plen - 64 * w, 0, 64)
+        full = bits >= 64
+        low[full, w] = _ONES
+        part = ~full & (bits > 0)
+        low[part, w] = (np.uint64(1) << bits[part].astype(np.uint64)) - np.uint64(1)
+    return masks, low
+
+
+def _lcs_grid(masks: np.ndarray, low: np.ndarray, texts: list[str]) -> np.ndarray:
+    """LCS of every pattern (rows of ``masks``) with every text: an (n, m) array."""
+    n, _, words = masks.shape
+    m = len(texts)
+    tlen = max((len(t) for t in texts), default=0)
+    tcodes = _codes(texts, tlen)
+    v = np.full((n, m, words), _ONES, dtype=np.uint64)
+    for k in range(tlen):
+        mk = masks[:, tcodes[:, k], :]
+        u = v & mk
+        keep = v & ~mk
+        if words == 1:
+            v = (v + u) | keep
+            continue
+        carry = np.zeros((n, m), dtype=np.uint64)
+        total = np.empty_like(v)
+        for w in range(words):
+            s1 = v[:, :, w] + u[:, :, w]
+            c1 = s1 < v[:, :, w]
+            s2 = s1 + carry
+            carry = (c1 | (s2 < s1)).astype(np.uint64)
+            total[:, :, w] = s2
+        v = total | keep
+    plen = np.bitwise_count(low).sum(axis=1).astype(np.int64)
+    ones = np.bitwise_count(v & low[:, None, :]).sum(axis=2).astype(np.int64)
+    return plen[:, None] - ones
+
+
+def lcs_matrix(left: list[str], right: list[str], rows_per_batch: int = 64, cols_per_batch: int = 128) -> np.ndarray:
+    """LCS length of every ``left[i]`` with every ``right[j]``: an (len(left), len(right)) array.
+
+    Each left string's match masks are built once and applied to all right strings
+    at once; both sides are sorted by length so that each batch pads little.
+    """
+    a, b = len(left), len(right)
+    out = np.zeros((a, b), dtype=np.int64)
+    if a == 0 or b == 0:
+        return out
+    lord = np.argsort([len(s) for s in left], kind="stable")
+    rord = np.argsort([len(s) for s in right], kind="stable")
+    for ls in range(0, a, rows_per_batch):
+        li = lord[ls : ls + rows_per_batch]
+        masks, low = _pattern_masks([left[i] for i in li])
+        for rs in range(0, b, cols_per_batch):
+            rj = rord[rs : rs + cols_per_batch]
+            out[np.ix_(li, rj)] = _lcs_grid(masks, low, [right[j] for j in rj])
+    return out
+
+
 def ratio(num: np.ndarray, den: np.ndarray) -> np.ndarray:
     """200 * num / den, and 0 where den is 0. Equal fractions give equal floats."""
     num = np.asarray(num, dtype=np.float64)
@@ -172,6 +231,76 @@ def token_set_scores(
     return scores
 
 
+def score_matrix(left_tokens: list[list[str]], right_tokens: list[list[str]], allowed: np.ndarray | None = None) -> np.ndarray:
+    """Token-set score of every left title with every right title, -1 where not ``allowed``.
+
+    Token lists must be distinct and sorted, as ``title_tokens`` produces them.
+    Shared-token counts come from one product of token incidence matrices; pairs
+    sharing no token (most of them) are scored by one batched LCS of the joined
+    titles, and only pairs sharing some but not all tokens are prepared one by one.
+    """
+    a, b = len(left_tokens), len(right_tokens)
+    scores = np.full((a, b), -1.0)
+    if a == 0 or b == 0:
+        return scores
+    if allowed is None:
+        allowed = np.ones((a, b), dtype=bool)
+    vocab: dict[str, int] = {}
+    for toks in left_tokens:
+        for t in toks:
+            vocab.setdefault(t, len(vocab))
+    lin = np.zeros((a, max(1, len(vocab))), dtype=np.float32)
+    for i, toks in enumerate(left_tokens):
+        lin[i, [vocab[t] for t in toks]] = 1.0
+    rin = np.zeros((b, max(1, len(vocab))), dtype=np.float32)
+    for j, toks in enumerate(right_tokens):
+        cols = [vocab[t] for t in toks if t in vocab]
+        if cols:
+            rin[j, cols] = 1.0
+    shared = np.rint(lin @ rin.T).astype(np.int64)
+    na = np.fromiter((len(t) for t in left_tokens), dtype=np.int64, count=a)
+    nb = np.fromiter((len(t) for t in right_tokens), dtype=np.int64, count=b)
+    nonempty = (na > 0)[:, None] & (nb > 0)[None, :]
+    contained = (shared > 0) & ((shared == na[:, None]) | (shared == nb[None, :]))
+    scores[allowed] = 0.0
+    scores[allowed & contained] = 100.0
+    ljoin = [" ".join(t) for t in left_tokens]
+    rjoin = [" ".join(t) for t in right_tokens]
+    apart = allowed & nonempty & (shared == 0)
+    rows = np.flatnonzero(apart.any(axis=1))
+    cols = np.flatnonzero(apart.any(axis=0))
+    if len(rows) and len(cols):
+        lcs = lcs_matrix([ljoin[i] for i in rows], [rjoin[j] for j in cols])
+        la = np.array([len(ljoin[i]) for i in rows])[:, None]
+        lb = np.array([len(rjoin[j]) for j in cols])[None, :]
+        sub = ratio(lcs, la + lb)
+        block = scores[np.ix_(rows, cols)]
+        mask = apart[np.ix_(rows, cols)]
+        block[mask] = sub[mask]
+        scores[np.ix_(rows, cols)] = block
+    pi, pj = np.nonzero(allowed & nonempty & (shared > 0) & ~contained)
+    if len(pi):
+        # |I| = total length of the shared tokens plus the spaces between them.
+        weights = np.array([len(t) for t in vocab], dtype=np.float32)
+        common = np.rint((lin * weights) @ rin.T).astype(np.int64)[pi, pj] + shared[pi, pj] - 1
+        rsets = [frozenset(t) for t in right_tokens]
+        d1 = []
+        d2 = []
+        for i, j in zip(pi.tolist(), pj.tolist()):
+            rs = rsets[j]
+            d1.append(" ".join([t for t in left_tokens[i] if t not in rs]))
+            ls = left_tokens[i]
+            d2.append(" ".join([t for t in right_tokens[j] if t not in ls]))
+        lx = np.array([len(ljoin[i]) for i in pi.tolist()], dtype=np.int64)
+        ly = np.array([len(rjoin[j]) for j in pj.tolist()], dtype=np.int64)
+        lcs = lcs_lengths(d1, d2) + common + 1
+        r_xy = ratio(lcs, lx + ly)
+        r_ix = ratio(common, common + lx)
+        r_iy = ratio(common, common + ly)
+        scores[pi, pj] = np.maximum(np.maximum(r_ix, r_iy), r_xy)
+    return scores
+
+
 def token_set_score(a: str, b: str) -> float:
     """Score of two normalised titles; a convenience for single pairs."""
     ta = sorted(set(a.split())) if a else []

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stockroom.functions.urls import product_key, product_slug, query_value, resolve
 from stockroom.functions.text import strip_all
 from stockroom.functions.values import clean_money
-from stockroom.session import materialize
+from stockroom.session import materialize, spread
 from stockroom.shop import DEFAULT_PROFILE, ShopProfile
 from stockroom.sources import pages as P
 from stockroom.tables import SUPPLIER_PRODUCTS
@@ -25,7 +25,7 @@ TILE_KEY = ["crawl_id", "category_slug", "page", "tile_index"]
 
 def raw_tiles(pages: DataFrame) -> DataFrame:
     """Raw fields of every product tile of every page (Python HTML walk, nothing derived)."""
-    return pages.select("crawl_id", "category_slug", "page", "html").mapInPandas(P.extract_tiles, P.TILE_SCHEMA)
+    return spread(pages.select("crawl_id", "category_slug", "page", "html")).mapInPandas(P.extract_tiles, P.TILE_SCHEMA)
 
 
 def _first_nonempty(*cols: Column) -> Column:
@@ -79,7 +79,7 @@ def page_counts(pages: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> Dat
     capped at the profile's maximum and never below 1.
     """
     first = pages.filter(F.col("page") == 1).select("crawl_id", "category_slug", "page", "html")
-    signals = first.mapInPandas(P.page_signals, P.PAGE_SCHEMA)
+    signals = spread(first).mapInPandas(P.page_signals, P.PAGE_SCHEMA)
     stated = F.regexp_extract(F.col("page_text"), r"(?iU)Total\s+(\d+)\s+Pages", 1)
     linked = F.array_max(
         F.transform(

@@ -25,16 +25,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.functions.similarity import token_set_scores
+from stockroom.functions.similarity import score_matrix
 from stockroom.functions.text import normalize_title, title_tokens
 from stockroom.operators.snapshots import current_listings, latest_products
 
 DEFAULT_BLOCK = 512
 
-_CELL = ["cell_key", "lb", "gb"]
 _CELL_RESULT = "listing_norm string, score double, first_key string, representative_key string, supplier_norm string"
 
 
@@ -72,14 +71,8 @@ def distinct_titles(products: DataFrame) -> DataFrame:
     )
 
 
-def _best_in_cell(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    """Best product for each listing title of one cell.
-
-    ``key`` is (cell_key, lb, gb). With a token cell key only pairs whose smallest
-    shared token is that token are scored, so a pair sharing several tokens is scored
-    in one cell only. With the key '' every pair is scored.
-    """
-    empty = pd.DataFrame(
+def _empty_result() -> pd.DataFrame:
+    return pd.DataFrame(
         {
             "listing_norm": pd.Series([], dtype=object),
             "score": pd.Series([], dtype="float64"),
@@ -88,43 +81,35 @@ def _best_in_cell(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
             "supplier_norm": pd.Series([], dtype=object),
         }
     )
-    if left.empty or right.empty:
-        return empty
-    token = key[0]
+
+
+def _best_of(left: pd.DataFrame, right: pd.DataFrame, token: str | None) -> pd.DataFrame:
+    """Best product of ``right`` for each listing title of ``left``.
+
+    With a token, only pairs whose smallest shared token is that token are scored,
+    so a pair sharing several tokens is scored in one place only.
+    """
     right = right.sort_values("first_key", kind="stable").reset_index(drop=True)
     ltok = [list(t) for t in left["tokens"]]
     rtok = [list(t) for t in right["tokens"]]
-    a, b = len(ltok), len(rtok)
-    if token == "":
-        pl = np.repeat(np.arange(a), b)
-        pr = np.tile(np.arange(b), a)
-    else:
-        # Pairs sharing a token smaller than the cell's token belong to another cell.
+    allowed = None
+    if token is not None:
+        allowed = np.ones((len(ltok), len(rtok)), dtype=bool)
         below: dict[str, list[int]] = {}
         for j, toks in enumerate(rtok):
             for t in toks:
                 if t >= token:
                     break
                 below.setdefault(t, []).append(j)
-        keep_l, keep_r = [], []
-        all_right = np.arange(b)
         for i, toks in enumerate(ltok):
-            skip = set()
             for t in toks:
                 if t >= token:
                     break
-                skip.update(below.get(t, ()))
-            cols = all_right if not skip else np.setdiff1d(all_right, np.fromiter(skip, dtype=np.int64))
-            keep_l.append(np.full(len(cols), i))
-            keep_r.append(cols)
-        pl = np.concatenate(keep_l) if keep_l else np.zeros(0, dtype=np.int64)
-        pr = np.concatenate(keep_r) if keep_r else np.zeros(0, dtype=np.int64)
-    if len(pl) == 0:
-        return empty
-    scores = np.full((a, b), -1.0)
-    scores[pl, pr] = token_set_scores(ltok, rtok, pl, pr)
+                if t in below:
+                    allowed[i, below[t]] = False
+    scores = score_matrix(ltok, rtok, allowed)
     best = scores.argmax(axis=1)  # first maximum: the smallest first_key among ties
-    top = scores[np.arange(a), best]
+    top = scores[np.arange(len(ltok)), best]
     hit = top >= 0
     return pd.DataFrame(
         {
@@ -137,13 +122,92 @@ def _best_in_cell(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _cells(listing_side: DataFrame, group_side: DataFrame, block_size: int) -> DataFrame:
-    """Cogroup listing and product titles cell by cell and keep each listing's best.
+def _best_in_cell(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """Every listing of one cell against every product of the cell."""
+    if left.empty or right.empty:
+        return _empty_result()
+    return _best_of(left, right, None)
+
+
+def _best_in_token_cell(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """A cell holding one block of each of several tokens: token by token, best per listing."""
+    if left.empty or right.empty:
+        return _empty_result()
+    parts = []
+    rights = dict(tuple(right.groupby("cell_key", sort=False)))
+    for token, lpart in left.groupby("cell_key", sort=False):
+        rpart = rights.get(token)
+        if rpart is not None:
+            parts.append(_best_of(lpart, rpart, token))
+    if not parts:
+        return _empty_result()
+    found = pd.concat(parts, ignore_index=True)
+    found = found.sort_values(["listing_norm", "score", "first_key"], ascending=[True, False, True], kind="stable")
+    return found.drop_duplicates("listing_norm", keep="first")
+
+
+def _reduce(scored: DataFrame) -> DataFrame:
+    """Each listing title's best over all cells: highest score, then smallest first_key."""
+    best = scored.groupBy("listing_norm").agg(
+        F.min(
+            F.struct(
+                (-F.col("score")).alias("neg_score"),
+                "first_key",
+                "representative_key",
+                "supplier_norm",
+            )
+        ).alias("m")
+    )
+    return best.select(
+        "listing_norm",
+        (-F.col("m.neg_score")).alias("confidence_score"),
+        F.col("m.representative_key").alias("source_product_key"),
+        F.col("m.supplier_norm").alias("supplier_norm_title"),
+    )
+
+
+def _blocks(df: DataFrame, block_size: int) -> Column:
+    """ceil(rows / block_size), at least 1, as a scalar subquery run once."""
+    return df.agg(F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(block_size)), F.lit(1)).cast("int")).scalar()
+
+
+def _all_pairs(listing_side: DataFrame, group_side: DataFrame, block_size: int) -> DataFrame:
+    """Every listing title against every product title, block against block.
+
+    Each side is hashed into ceil(n / block_size) blocks. A listing row is copied to
+    every product block and a product row to every listing block, so each (lb, gb)
+    task holds one block of each side; the block counts are scalar subqueries.
+    """
+    lblocks = _blocks(listing_side, block_size)
+    gblocks = _blocks(group_side, block_size)
+    left = listing_side.select(
+        F.pmod(F.xxhash64("norm_title"), lblocks).cast("int").alias("lb"),
+        F.explode(F.sequence(F.lit(0), gblocks - 1)).alias("gb"),
+        "norm_title",
+        "tokens",
+    )
+    right = group_side.select(
+        F.explode(F.sequence(F.lit(0), lblocks - 1)).alias("lb"),
+        F.pmod(F.xxhash64("norm_title"), gblocks).cast("int").alias("gb"),
+        "norm_title",
+        "tokens",
+        "first_key",
+        "representative_key",
+    )
+    scored = left.groupBy("lb", "gb").cogroup(right.groupBy("lb", "gb")).applyInPandas(
+        lambda l_, r_: _best_in_cell(l_, r_), _CELL_RESULT
+    )
+    return _reduce(scored)
+
+
+def _token_pairs(listing_side: DataFrame, group_side: DataFrame, block_size: int) -> DataFrame:
+    """Listing and product titles that share a token, cell by cell.
 
-    Both inputs carry ``cell_key``. Within a cell key each side is hashed into
-    ceil(n / block_size) blocks; a listing row is copied to every product block of
-    its cell key and a product row to every listing block, so each (cell, lb, gb)
-    task sees one block of each side.
+    Rows are exploded by token (``cell_key``). A token with more than block_size
+    rows on a side is split into hashed blocks, as in ``_all_pairs``; the per-token
+    counts come from one join on the token. Tokens are hashed into buckets of about
+    block_size listing rows, so one task handles many small tokens at once and no
+    task holds more than about one block of each side per token.
     """
     nl = listing_side.groupBy("cell_key").agg(F.count(F.lit(1)).alias("nl"))
     ng = group_side.groupBy("cell_key").agg(F.count(F.lit(1)).alias("ng"))
@@ -152,39 +216,31 @@ def _cells(listing_side: DataFrame, group_side: DataFrame, block_size: int) -> D
         F.ceil(F.col("nl") / F.lit(block_size)).cast("int").alias("lblocks"),
         F.ceil(F.col("ng") / F.lit(block_size)).cast("int").alias("gblocks"),
     )
+    buckets = _blocks(listing_side, block_size)
+    bucket = F.pmod(F.xxhash64("cell_key"), buckets).cast("int").alias("bucket")
     left = listing_side.join(sizes, "cell_key").select(
-        "cell_key",
+        bucket,
         F.pmod(F.xxhash64("norm_title"), F.col("lblocks")).cast("int").alias("lb"),
         F.explode(F.sequence(F.lit(0), F.col("gblocks") - 1)).alias("gb"),
+        "cell_key",
         "norm_title",
         "tokens",
     )
     right = group_side.join(sizes, "cell_key").select(
-        "cell_key",
+        bucket,
         F.explode(F.sequence(F.lit(0), F.col("lblocks") - 1)).alias("lb"),
         F.pmod(F.xxhash64("norm_title"), F.col("gblocks")).cast("int").alias("gb"),
+        "cell_key",
         "norm_title",
         "tokens",
         "first_key",
         "representative_key",
     )
-    scored = left.groupBy(*_CELL).cogroup(right.groupBy(*_CELL)).applyInPandas(_best_in_cell, _CELL_RESULT)
-    best = scored.groupBy("listing_norm").agg(
-        F.min(
-            F.struct(
-                (-F.col("score")).alias("neg_score"),
-                "first_key",
-                "representative_key",
-                "supplier_norm",
-            )
-        ).alias("m")
-    )
-    return best.select(
-        "listing_norm",
-        (-F.col("m.neg_score")).alias("confidence_score"),
-        F.col("m.representative_key").alias("source_product_key"),
-        F.col("m.supplier_norm").alias("supplier_norm_title"),
+    keys = ["bucket", "lb", "gb"]
+    scored = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
+        lambda l_, r_: _best_in_token_cell(l_, r_), _CELL_RESULT
     )
+    return _reduce(scored)
 
 
 def _listing_titles(current: DataFrame) -> DataFrame:
@@ -216,9 +272,9 @@ def best_title_match(products: DataFrame, listings: DataFrame, block_size: int =
     ``first_key``. Product columns are NULL only when no product has a title.
     """
     current = current_listings(listings)
-    lt = _listing_titles(current).withColumn("cell_key", F.lit(""))
-    gt = _group_titles(distinct_titles(products)).withColumn("cell_key", F.lit(""))
-    return _attach(current, _cells(lt, gt, block_size))
+    lt = _listing_titles(current)
+    gt = _group_titles(distinct_titles(products))
+    return _attach(current, _all_pairs(lt, gt, block_size))
 
 
 def best_title_match_blocked(products: DataFrame, listings: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
@@ -233,7 +289,7 @@ def best_title_match_blocked(products: DataFrame, listings: DataFrame, block_siz
     gt = _group_titles(distinct_titles(products))
     lt = lt.select("norm_title", "tokens", F.explode("tokens").alias("cell_key"))
     gt = gt.select("norm_title", "tokens", "first_key", "representative_key", F.explode("tokens").alias("cell_key"))
-    return _attach(current, _cells(lt, gt, block_size))
+    return _attach(current, _token_pairs(lt, gt, block_size))
 
 
 class EmptyInput(ValueError):

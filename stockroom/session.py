@@ -55,3 +55,16 @@ def materialize(df: DataFrame) -> DataFrame:
             spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
         return df.checkpoint(eager=True)
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a Python-heavy stage at least one input partition per core.
+
+    Inputs stored as a few large files arrive as a few partitions, and a Python
+    stage over them would run on a few cores only. Large inputs already have many
+    partitions and are left alone, so no shuffle is added where it is not needed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -180,6 +180,16 @@ def category_label(slug: Column) -> Column:
     return F.array_join(cased, "")
 
 
+def scrape_run_id(at: Column, crawl_id: Column) -> Column:
+    """``supplier_scrape_<yyyyMMddTHHmmssZ>_<8 hex>``; the hex digits come from the crawl id."""
+    return F.concat(
+        F.lit("supplier_scrape_"),
+        F.date_format(at, "yyyyMMdd'T'HHmmss'Z'"),
+        F.lit("_"),
+        F.substring(F.sha2(crawl_id, 256), 1, 8),
+    )
+
+
 def load_supplier_catalog(
     pages: DataFrame, at: dt.datetime | None = None, profile: ShopProfile = DEFAULT_PROFILE
 ) -> DataFrame:
@@ -200,12 +210,7 @@ def load_supplier_catalog(
     else:
         stamps = pages.groupBy("crawl_id").agg(F.date_trunc("second", F.max("fetched_at")).alias("_at"))
     kept = kept.join(stamps, "crawl_id")
-    run = F.concat(
-        F.lit("supplier_scrape_"),
-        F.date_format(F.col("_at"), "yyyyMMdd'T'HHmmss'Z'"),
-        F.lit("_"),
-        F.substring(F.sha2(F.col("crawl_id"), 256), 1, 8),
-    )
+    run = scrape_run_id(F.col("_at"), F.col("crawl_id"))
     key = product_key(F.col("ean"), F.col("model"), F.col("slug"), F.col("product_url"))
     payload = F.to_json(
         F.struct("product_url", "slug", "ean", "title", "model", "main_image_url", "short_description",

@@ -140,11 +140,16 @@ def load_order_export(sheet_rows: DataFrame, at: dt.datetime | None = None, chec
 
 
 def load_weekly_statements(
-    sheet_rows: DataFrame, at: dt.datetime | None = None, salt: str = "", check_input: bool = True
+    sheet_rows: DataFrame,
+    at: dt.datetime | None = None,
+    salt: str = "",
+    check_input: bool = True,
+    per_file: bool = False,
 ) -> DataFrame:
     """Every sheet of every statement workbook to statement_lines rows, as one load.
 
     No key is required, so summary rows stay; leftmost column wins a name clash.
+    With ``per_file`` each file is its own load, its run id salted by the file name.
     """
     at = load_time(at)
     if check_input:
@@ -153,7 +158,7 @@ def load_weekly_statements(
     start, end = V.statement_period("source_filename")
     money = {f: V.clean_money(F.col(f"raw_{f}")) for f in S.STATEMENT_MONEY}
     out = _stamp(rows, at).select(
-        run_id("weekly_statement", at, F.lit(salt)).alias("import_run_id"),
+        run_id("weekly_statement", at, F.col("source_filename") if per_file else F.lit(salt)).alias("import_run_id"),
         F.col("_at").alias("imported_at"),
         "source_filename",
         "sheet_name",

@@ -135,3 +135,11 @@ def schema_of(table: str) -> StructType:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table stored as ``<folder>/<name>.parquet`` (a file or a folder of parts)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+# Raw inputs as the loaders receive them: decoded workbook rows and stored pages.
+SHEET_ROWS = (
+    "source_filename string, store_name string, sheet_name string, sheet_index int, row_index int, "
+    "headers array<string>, cells array<string>"
+)
+COLLECTION_PAGES = "crawl_id string, fetched_at timestamp, category_slug string, page int, url string, html string"

@@ -21,9 +21,9 @@ its own version from the version before it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,12 +32,15 @@ _SRC = "_incoming"
 
 @dataclass(frozen=True)
 class LatestRow:
-    """Keep one row per key: the newest by ``ts``; ties among new rows by ``tie_break``."""
+    """Keep one row per key: the newest by ``ts``; ties among new rows by ``tie_break``.
+
+    ``skip`` is a SQL condition for incoming rows that never enter the table.
+    """
 
     keys: tuple[str, ...]
     ts: str
     tie_break: tuple[str, ...] = ()
-    skip: Column | None = field(default=None, compare=False)
+    skip: str | None = None
 
     def merge(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         both = stored.withColumn(_SRC, F.lit(0)).unionByName(incoming.withColumn(_SRC, F.lit(1)))
@@ -53,7 +56,7 @@ class NewestLoad:
     keys: tuple[str, ...]
     ts: str
     run: str
-    skip: Column | None = field(default=None, compare=False)
+    skip: str | None = None
 
     def merge(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         both = stored.withColumn(_SRC, F.lit(0)).unionByName(incoming.withColumn(_SRC, F.lit(1)))
@@ -108,7 +111,7 @@ def apply_load(incoming: DataFrame, path: str, rule: Rule, version: int | None =
     """
     spark = incoming.sparkSession
     if rule.skip is not None:
-        incoming = incoming.filter(~rule.skip)
+        incoming = incoming.filter(~F.expr(rule.skip))
     if version is None:
         versions = committed_versions(spark, path)
         version = (versions[-1] + 1) if versions else 0

@@ -9,7 +9,6 @@ the order of arrival and however often a load is replayed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockroom.streaming.current import LatestRow, NewestLoad, Rule, apply_load, read_current, stream_into
@@ -24,7 +23,7 @@ LISTINGS_RULE = LatestRow(
     keys=("store_name", "sku_id"),
     ts="imported_at",
     tie_break=("listing_id", "vendor_product_id", "title", "listing_url", "selling_price", "status", "import_run_id"),
-    skip=F.coalesce(F.col("sku_id"), F.lit("")) == "",
+    skip="coalesce(sku_id, '') = ''",
 )
 ORDER_LINES_RULE = NewestLoad(keys=("store_name", "order_number", "sku_id"), ts="imported_at", run="import_run_id")
 

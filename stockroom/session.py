@@ -35,10 +35,8 @@ def use_utc(spark: SparkSession) -> None:
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, or None when unset."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    return sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -15,8 +15,20 @@ from stockroom.functions import values as V
 
 
 def with_names(rows: DataFrame) -> DataFrame:
-    """Add ``names``: the cleaned column names of each row's sheet."""
-    return rows.withColumn("names", S.clean_names("headers"))
+    """Add ``names``: the cleaned column names of each row's sheet.
+
+    All rows of a sheet share one header row, so names are worked out once per
+    distinct header layout and joined back on the layout; the few layouts make a
+    small side that adaptive execution broadcasts. The layout key is the headers'
+    JSON text, which also matches layouts holding NULL headers.
+    """
+    keyed = rows.withColumn("_layout", F.to_json("headers"))
+    layouts = (
+        keyed.select("_layout", "headers")
+        .dropDuplicates(["_layout"])
+        .select("_layout", S.clean_names("headers").alias("names"))
+    )
+    return keyed.join(layouts, "_layout").drop("_layout")
 
 
 def normalize_headers(tables: dict[str, DataFrame]) -> DataFrame:

@@ -123,10 +123,13 @@ def _has_ancestor(node: Node, tag: str | None, classes: tuple[str, ...]) -> Node
     return None
 
 
-def select_one(scope: Node, chain: list[tuple[str | None, tuple[str, ...]]]) -> Node | None:
+def select_one(
+    scope: Node, chain: list[tuple[str | None, tuple[str, ...]]], nodes: list[Node] | None = None
+) -> Node | None:
     """First descendant of ``scope`` matching a descendant-combinator chain of simple
-    selectors (tag and classes), the outer steps matched against any ancestor."""
-    for node in descendants(scope):
+    selectors (tag and classes), the outer steps matched against any ancestor.
+    ``nodes`` may pass the scope's descendants when they are already listed."""
+    for node in descendants(scope) if nodes is None else nodes:
         if _chain_matches(node, chain):
             return node
     return None
@@ -151,22 +154,21 @@ _NOW = [
 _WAS = [[*chain[:-1], ("del", ())] for chain in _NOW]
 
 
-def _first_text(tile: Node, chain) -> str | None:
-    hit = select_one(tile, chain)
+def _first_text(tile: Node, chain, nodes: list[Node]) -> str | None:
+    hit = select_one(tile, chain, nodes)
     return None if hit is None else text(hit)
 
 
 def tile_fields(tile: Node) -> dict | None:
     """Raw fields of one product tile, or None when it has no /product/ link."""
-    link = next(
-        (n for n in descendants(tile) if n.tag == "a" and n.attrs.get("href", "").startswith("/product/")), None
-    )
+    nodes = list(descendants(tile))
+    link = next((n for n in nodes if n.tag == "a" and n.attrs.get("href", "").startswith("/product/")), None)
     if link is None:
         return None
-    img = select_one(tile, [(None, ("product-picture-wrap",)), ("img", ())])
-    cart = select_one(tile, [("a", ("js_add_to_cart",))])
+    img = select_one(tile, [(None, ("product-picture-wrap",)), ("img", ())], nodes)
+    cart = select_one(tile, [("a", ("js_add_to_cart",))], nodes)
     points = []
-    for point in descendants(tile):
+    for point in nodes:
         if _chain_matches(point, [("div", ("product-points",)), ("p", ("product-point",))]):
             spans = [n for n in descendants(point) if n.tag == "span"]
             if spans:
@@ -183,12 +185,12 @@ def tile_fields(tile: Node) -> dict | None:
         "img_data_src": None if img is None else img.attrs.get("data-src"),
         "img_srcset": None if img is None else img.attrs.get("srcset"),
         "points": points,
-        "now_desc": _first_text(tile, _NOW[0]),
-        "now_p": _first_text(tile, _NOW[1]),
-        "now_any": _first_text(tile, _NOW[2]),
-        "was_desc": _first_text(tile, _WAS[0]),
-        "was_p": _first_text(tile, _WAS[1]),
-        "was_any": _first_text(tile, _WAS[2]),
+        "now_desc": _first_text(tile, _NOW[0], nodes),
+        "now_p": _first_text(tile, _NOW[1], nodes),
+        "now_any": _first_text(tile, _NOW[2], nodes),
+        "was_desc": _first_text(tile, _WAS[0], nodes),
+        "was_p": _first_text(tile, _WAS[1], nodes),
+        "was_any": _first_text(tile, _WAS[2], nodes),
         "tile_text": text(tile, " "),
     }
 

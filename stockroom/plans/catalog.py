@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockroom.functions.urls import product_key
 from stockroom.operators import catalog
 from stockroom.session import use_utc
+from stockroom.sources import warehouse
 from stockroom.shop import DEFAULT_PROFILE, ShopProfile
 from stockroom.tables import read_table
 
@@ -58,7 +59,15 @@ def truncate_collections(spark: SparkSession, folder: str, profile: ShopProfile
 
 
 def load_supplier_catalog(
-    spark: SparkSession, folder: str, at: dt.datetime | None = None, profile: ShopProfile = DEFAULT_PROFILE
+    spark: SparkSession,
+    folder: str,
+    at: dt.datetime | None = None,
+    profile: ShopProfile = DEFAULT_PROFILE,
+    namespace: str | None = None,
 ) -> DataFrame:
-    """supplier_products rows that loading every stored crawl would append, one run per crawl."""
-    return catalog.load_supplier_catalog(_pages(spark, folder), at, profile)
+    """supplier_products rows of every stored crawl, one run per crawl; appended to the
+    warehouse's supplier_products when ``namespace`` is given."""
+    load = catalog.load_supplier_catalog(_pages(spark, folder), at, profile)
+    if namespace:
+        warehouse.append_snapshot(load, "supplier_products", namespace)
+    return load

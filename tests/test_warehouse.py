@@ -55,3 +55,13 @@ def test_query_tables_binds_parameters(spark, sf_small):
     )
     assert got == want
     assert plans.query_tables(spark, sf_small).count() > 0
+
+
+def test_load_jobs_append_to_the_warehouse(spark, sf_small):
+    from stockroom.plans import sheets
+
+    at = dt.datetime(2024, 8, 1, tzinfo=dt.timezone.utc)
+    load = sheets.load_inventory_export(spark, sf_small, at, namespace="wh_loads")
+    assert spark.table("wh_loads.listings").count() == load.count() > 0
+    sheets.load_inventory_export(spark, sf_small, at, namespace="wh_loads")
+    assert spark.table("wh_loads.listings").count() == 2 * load.count()

@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference queries of several reports.
+"""DuckDB SQL fragments shared by the SQL statements of several reports.
 
 Each fragment is a CTE body or an expression over a placeholder column ``TITLE``.
 The tie-breaks match the Spark operators so both sides pick the same row.

@@ -131,10 +131,15 @@ def winner_index(names: Column, name: str, keep: str) -> Column:
     return F.when(found > 0, F.size(names) - found).otherwise(F.lit(-1))
 
 
-def cell(names: Column, cells: Column, name: str, keep: str) -> Column:
-    """The cell under ``name`` (NULL when the sheet has no such column)."""
-    idx = winner_index(names, name, keep)
-    return F.when(idx >= 0, F.get(cells, idx))
+def cell_at(cells: Column, position: Column) -> Column:
+    """The cell at a 0-based position found beforehand (NULL for -1)."""
+    return F.when(position >= 0, F.get(cells, position))
+
+
+def first_present_at(cells: Column, positions: Column, aliases: Sequence[str]) -> Column:
+    """Per row, the first alias column holding a present value, with the columns'
+    positions found beforehand per sheet layout (a struct field per alias)."""
+    return F.coalesce(*[present(cell_at(cells, positions[a])) for a in aliases])
 
 
 def present(value: Column) -> Column:
@@ -142,11 +147,6 @@ def present(value: Column) -> Column:
     return F.when(~value.isin(*MISSING_MARKERS), value)
 
 
-def first_present(names: Column, cells: Column, aliases: Sequence[str], keep: str) -> Column:
-    """Per row, the first alias column holding a present value (raw text), else NULL."""
-    return F.coalesce(*[present(cell(names, cells, a, keep)) for a in aliases])
-
-
 def all_missing(cells: str | Column = "cells") -> Column:
     """True when every cell of the row is NULL or a missing marker."""
     c = F.col(cells) if isinstance(cells, str) else cells

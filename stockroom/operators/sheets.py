@@ -7,6 +7,8 @@ or a grouped count, so files of any layout mix freely in one DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,23 +16,32 @@ from stockroom.functions import sheets as S
 from stockroom.functions import values as V
 
 
-def with_names(rows: DataFrame) -> DataFrame:
-    """Add ``names``: the cleaned column names of each row's sheet.
+def with_names(rows: DataFrame, wanted: Sequence[str] = (), keep: str = "last") -> DataFrame:
+    """Add ``names``, the cleaned column names of each row's sheet, and with ``wanted``
+    also ``positions``: a struct holding the 0-based position of the column that wins
+    each wanted name (rightmost with ``keep='last'``, leftmost with ``'first'``; -1 when
+    absent).
 
-    All rows of a sheet share one header row, so names are worked out once per
-    distinct header layout and joined back on the layout; the few layouts make a
-    small side that adaptive execution broadcasts. The layout key is the headers'
-    JSON text, which also matches layouts holding NULL headers.
+    All rows of a sheet share one header row, so names and positions are worked out
+    once per distinct header layout and joined back on the layout; the few layouts
+    make a small side that adaptive execution broadcasts. Per row only the cells are
+    read. The layout key is the headers' JSON text, which also matches NULL headers.
     """
     keyed = rows.withColumn("_layout", F.to_json("headers"))
-    layouts = (
-        keyed.select("_layout", "headers")
-        .dropDuplicates(["_layout"])
-        .select("_layout", S.clean_names("headers").alias("names"))
+    layouts = keyed.select("_layout", "headers").dropDuplicates(["_layout"]).select(
+        "_layout", S.clean_names("headers").alias("names")
     )
+    if wanted:
+        names = F.col("names")
+        unique = list(dict.fromkeys(wanted))
+        layouts = layouts.withColumn("positions", F.struct(*[S.winner_index(names, w, keep).alias(w) for w in unique]))
     return keyed.join(layouts, "_layout").drop("_layout")
 
 
+def _aliases(table: dict[str, tuple[str, ...]]) -> list[str]:
+    return [a for aliases in table.values() for a in aliases]
+
+
 def normalize_headers(tables: dict[str, DataFrame]) -> DataFrame:
     """Each column of each distinct sheet layout: raw header, cleaned name, and which
     column wins when cleaned names collide (first_wins / last_wins)."""
@@ -63,11 +74,11 @@ def normalize_headers(tables: dict[str, DataFrame]) -> DataFrame:
 def bind_order_columns(order_rows: DataFrame) -> DataFrame:
     """Name the cells of each first-sheet order row: by position with 14 or more columns,
     else by cleaned header (rightmost wins). Values are the cell text as given."""
-    rows = with_names(order_rows.filter(F.col("sheet_index") == 0))
+    rows = with_names(order_rows.filter(F.col("sheet_index") == 0), S.ORDER_POSITIONAL, "last")
     positional = F.size("headers") >= len(S.ORDER_POSITIONAL)
     fields = [
         F.when(positional, F.get(F.col("cells"), i))
-        .otherwise(S.cell(F.col("names"), F.col("cells"), name, "last"))
+        .otherwise(S.cell_at(F.col("cells"), F.col("positions")[name]))
         .alias(name)
         for i, name in enumerate(S.ORDER_POSITIONAL)
     ]
@@ -83,22 +94,22 @@ def bind_order_columns(order_rows: DataFrame) -> DataFrame:
 
 def resolve_aliases(inventory_rows: DataFrame) -> DataFrame:
     """Each inventory field from the first alias column present on that row (raw text)."""
-    rows = with_names(inventory_rows.filter(F.col("sheet_index") == 0))
-    names, cells = F.col("names"), F.col("cells")
+    rows = with_names(inventory_rows.filter(F.col("sheet_index") == 0), _aliases(S.INVENTORY_ALIASES), "last")
+    cells, positions = F.col("cells"), F.col("positions")
     return rows.select(
         "source_filename",
         "store_name",
         "row_index",
         "names",
         "cells",
-        *[S.first_present(names, cells, aliases, "last").alias(field) for field, aliases in S.INVENTORY_ALIASES.items()],
+        *[S.first_present_at(cells, positions, aliases).alias(field) for field, aliases in S.INVENTORY_ALIASES.items()],
     )
 
 
 def statement_fields(statement_rows: DataFrame) -> DataFrame:
     """Each statement field from the first alias column present on that row (leftmost wins a clash)."""
-    rows = with_names(statement_rows)
-    names, cells = F.col("names"), F.col("cells")
+    rows = with_names(statement_rows, _aliases(S.STATEMENT_ALIASES), "first")
+    cells, positions = F.col("cells"), F.col("positions")
     return rows.select(
         "source_filename",
         "sheet_name",
@@ -106,7 +117,7 @@ def statement_fields(statement_rows: DataFrame) -> DataFrame:
         "row_index",
         "names",
         "cells",
-        *[S.first_present(names, cells, aliases, "first").alias(f"raw_{field}") for field, aliases in S.STATEMENT_ALIASES.items()],
+        *[S.first_present_at(cells, positions, aliases).alias(f"raw_{field}") for field, aliases in S.STATEMENT_ALIASES.items()],
     )
 
 

@@ -75,9 +75,9 @@ def load_inventory_export(
     rows = sheet_rows.filter(F.col("sheet_index") == 0)
     if check_input:
         _require_rows(sheet_rows)
-    rows = with_names(rows)
+    rows = with_names(rows, [a for aliases in S.INVENTORY_ALIASES.values() for a in aliases], "last")
     names, cells = F.col("names"), F.col("cells")
-    fields = {f: S.first_present(names, cells, a, "last") for f, a in S.INVENTORY_ALIASES.items()}
+    fields = {f: S.first_present_at(cells, F.col("positions"), a) for f, a in S.INVENTORY_ALIASES.items()}
     keep = ~S.all_missing("cells") & (
         fields["listing_id"].isNotNull() | fields["sku_id"].isNotNull() | fields["title"].isNotNull()
     )
@@ -112,13 +112,18 @@ def load_order_export(sheet_rows: DataFrame, at: dt.datetime | None = None, chec
     at = load_time(at)
     if check_input:
         _require_rows(sheet_rows)
-    rows = with_names(sheet_rows.filter(F.col("sheet_index") == 0))
+    rows = with_names(sheet_rows.filter(F.col("sheet_index") == 0), S.ORDER_POSITIONAL, "last")
     positional = F.size("headers") >= len(S.ORDER_POSITIONAL)
     n = len(S.ORDER_POSITIONAL)
     names = F.when(positional, F.array(*[F.lit(x) for x in S.ORDER_POSITIONAL])).otherwise(F.col("names"))
     cells = F.when(positional, F.slice("cells", 1, n)).otherwise(F.col("cells"))
     rows = rows.withColumns({"names": names, "cells": cells})
-    raw = {f: S.present(S.cell(F.col("names"), F.col("cells"), f, "last")) for f in S.ORDER_POSITIONAL}
+    raw = {
+        f: S.present(
+            F.when(positional, F.get(F.col("cells"), i)).otherwise(S.cell_at(F.col("cells"), F.col("positions")[f]))
+        )
+        for i, f in enumerate(S.ORDER_POSITIONAL)
+    }
     keep = ~S.all_missing("cells") & (
         raw["order_number"].isNotNull() | raw["order_id"].isNotNull() | raw["sku_id"].isNotNull()
     )

@@ -1,8 +1,9 @@
 """Expressions over decoded sheet rows: ``headers`` and ``cells`` arrays of one sheet row.
 
 Files with different layouts share one DataFrame, so every row carries its sheet's
-header array and columns are found per row by name, with no driver-side look at
-each file. Positions are 0-based in the helpers' arguments and results.
+header array, with no driver-side look at each file. Column positions are found by
+name once per distinct layout (``operators.sheets.with_names``) and rows then read
+their cells by position. Positions are 0-based in the helpers' arguments and results.
 """
 
 from __future__ import annotations

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,26 +36,29 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, or None when unset."""
-    sc = spark.sparkContext
-    return sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+def shared_folder(spark: SparkSession) -> str:
+    """A new folder name under the one that driver and executors share.
+
+    The cluster names the shared folder in ``spark.checkpoint.dir``. Only where that
+    is unset, as on one machine, a temporary folder of this session takes its place.
+    """
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="stockroom-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage of a result used by several branches of a plan.
+    """Compute a result once for several branches of a plan, and cut its lineage.
 
-    Writes it to the cluster's shared checkpoint folder (``spark.checkpoint.dir``)
-    so that expensive upstream work (such as HTML parsing in Python) runs once and
-    survives lost executors. Without a configured folder the plan is left as is and
-    the shared part is recomputed per branch.
+    The rows are written as Parquet to the shared folder and read back, so they
+    survive lost executors, and later joins know their size.
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-        return df.checkpoint(eager=True)
-    return df
+    folder = shared_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def spread(df: DataFrame) -> DataFrame:

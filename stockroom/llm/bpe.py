@@ -51,7 +51,8 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
         ends = np.cumsum([0, *map(len, found)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.empty(0, np.uint32)]).astype(np.int32)))
 
-    return ids(text)
+    # So marked, the ids are computed once for all that is derived from them, not again for each.
+    return ids.asNondeterministic()(text)
 
 
 def encode_text(known: tiktoken.Encoding, text: str) -> np.ndarray:
@@ -82,7 +83,8 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("binary")
     def raw(rows: pa.Array) -> pa.Array:
         known = vocabulary.encoding()
-        return pa.array([known.decode_bytes(r or []) for r in rows.to_pylist()], pa.binary())
+        values, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
+        return pa.array([known.decode_bytes(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return raw(ids)
 

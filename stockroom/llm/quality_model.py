@@ -86,10 +86,11 @@ class Model:
 def fit(found: np.ndarray, sizes: np.ndarray, rows: np.ndarray, labels: np.ndarray, rounds: int = 5, seed: int = 5) -> Model:
     """Learn from described texts and their labels (0 or 1), in small batches with steps that shrink by feature."""
     random = np.random.default_rng(seed)
+    typical = rows if len(rows) else np.zeros((1, rows.shape[1]))
     size = WORDS + rows.shape[1]
     table = np.hstack([np.zeros((size, 1)), random.normal(0, 0.05, (size, RANK))])
     share = (labels.sum() + 1) / (len(labels) + 2)
-    model = Model(float(np.log(share / (1 - share))), table, rows.mean(axis=0), rows.std(axis=0) + 1e-3)
+    model = Model(float(np.log(share / (1 - share))), table, typical.mean(axis=0), typical.std(axis=0) + 1e-3)
     steps, starts = np.full(table.shape, 1e-2), np.cumsum(sizes) - sizes
     for _ in range(rounds):
         for batch in np.array_split(random.permutation(len(labels)), len(labels) // 64 + 1):

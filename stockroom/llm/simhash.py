@@ -108,7 +108,7 @@ def spanning(tiles: np.ndarray, prints: np.ndarray, distance: int) -> Iterator[p
     parent = np.arange(n)
     rows, step = np.arange(n), 1
     while len(rows := rows[rows < n - step]) and len(rows := rows[tiles[rows] == tiles[rows + step]]):
-        close = rows[np.bitwise_count(prints[rows] ^ prints[rows + step]) <= distance]
+        close = rows[np.bitwise_count((prints[rows] ^ prints[rows + step]).view(np.uint64)) <= distance]
         a, b = close, close + step
         while len(a):
             a, b = parent[a], parent[b]

@@ -32,6 +32,8 @@ BLOCK = 1024
 TOGETHER = 16
 #: Characters of text, and chunks known, that an encoder holds at a time.
 TEXT_AT_ONCE, KNOWN = 1 << 21, 1 << 20
+#: Documents that a reader unpacks side by side.
+DOCUMENTS_AT_ONCE = 256
 #: A space before a visible character always starts a new piece for the tokenizer.
 CHUNK = re.compile(r"(?= \S)")
 
@@ -97,6 +99,17 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return ids
 
 
+class Places(dict):
+    """Numbers keys in the order in which they are first asked for, and lists the new ones."""
+
+    new: list[str]
+
+    def __missing__(self, key: str) -> int:
+        self.new.append(key)
+        self[key] = place = len(self)
+        return place
+
+
 class ChunkEncoder:
     """Encodes texts with the tokenizers library, each distinct chunk between spaces once."""
 
@@ -113,7 +126,7 @@ class ChunkEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[str, int] = {}
+        self.places = Places()
         self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -122,17 +135,20 @@ class ChunkEncoder:
         chunks = [c for row in split for c in row]
         if len(self.places) > KNOWN:
             self.forget()
-        if new := [c for c in dict.fromkeys(chunks) if c not in self.places]:
-            # Chunks that start with their space keep their ids when joined.
-            new.sort(key=lambda c: c[:1] == " ")
-            alone = next((k for k, c in enumerate(new) if c[:1] == " "), len(new))
-            joined = new[:alone] + ["".join(new[k : k + TOGETHER]) for k in range(alone, len(new), TOGETHER)]
+        self.places.new = new = []
+        place = np.fromiter(map(self.places.__getitem__, chunks), np.int64, len(chunks))
+        if new:
+            # Chunks that start with their space keep their ids when joined to others.
+            joined = []
+            for k, chunk in enumerate(new):
+                if k % TOGETHER and chunk[:1] == " ":
+                    joined[-1] += chunk
+                else:
+                    joined.append(chunk)
             ids = np.array([i for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False) for i in e.ids], np.uint32)
             ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(c.encode()) for c in new]), "right")
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
             self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
             self.ids = np.concatenate([self.ids, ids])
-        place = np.fromiter(map(self.places.__getitem__, chunks), np.int64, len(chunks))
         count = self.starts[place + 1] - self.starts[place]
         ends = np.cumsum(count)
         ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[place] - (ends - count), count)]
@@ -204,8 +220,14 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     """
 
     @F.arrow_udf("binary")
-    def ids(words: pa.Array) -> pa.Array:
-        return pa.array([unpack(np.frombuffer(w.as_buffer(), "<u8")).astype("<u4").tobytes() for w in words], pa.binary())
+    def ids(words: pa.Array, lengths: pa.Array) -> pa.Array:
+        found = []
+        for at in range(0, len(words), DOCUMENTS_AT_ONCE):
+            rows = words.slice(at, DOCUMENTS_AT_ONCE).to_pylist()
+            values = unpack(np.frombuffer(b"".join(rows), "<u8")).astype("<u4").tobytes()
+            ends = 4 * np.cumsum([0, *lengths.slice(at, DOCUMENTS_AT_ONCE).to_pylist()])
+            found += [values[a:b] for a, b in zip(ends, ends[1:])]
+        return pa.array(found, pa.binary())
 
     stored = spark.read.parquet(path)
     # A row for each file: their lengths give each file's first place.
@@ -213,5 +235,5 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = lengths.select("part", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("before"))
     return stored.join(files, "part").select(
-        F.col("key").alias(key), (F.col("before") + F.col("start")).alias("start"), F.col("n_ids").alias("n_tokens"), ids("words").alias("ids")
+        F.col("key").alias(key), (F.col("before") + F.col("start")).alias("start"), F.col("n_ids").alias("n_tokens"), ids("words", "n_ids").alias("ids")
     )

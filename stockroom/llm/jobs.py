@@ -11,7 +11,13 @@ from stockroom.llm import bpe, language, mixing, packed_ids, quality_model, qual
 from stockroom.session import materialize, shared_folder
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Texts can be long: Python gets few at a time, which bounds its memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[^\W\d_]+")
 #: Hashed features; words that a worker remembers.
-SIZE, REMEMBERED = 1 << 17, 1 << 19
+SIZE, REMEMBERED = 1 << 17, 1 << 18
 #: What texts without a letter are.
 UNDETERMINED = "und"
 
@@ -49,8 +49,9 @@ class Model:
             letters = [w for w in new if w.isalpha() or any(map(str.isalpha, w))]
             self.places.update(dict.fromkeys(new, -1))
             self.places.update(zip(letters, range(len(self.known), len(self.known) + len(letters))))
-            if letters:
-                scores = summed(self.weights, *features(letters, self.lexicon), len(letters))
+            for at in range(0, len(letters), 20_000):
+                part = letters[at : at + 20_000]
+                scores = summed(self.weights, *features(part, self.lexicon), len(part))
                 self.known = np.concatenate([self.known, scores.astype(np.float32)])
         return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words)), self.known
 
@@ -229,10 +230,10 @@ def label_words(text: Column, model: Model) -> Column:
     return found(text)
 
 
-def portions(texts: pa.Array, size: int = 1 << 24) -> Iterator[list[str | None]]:
+def portions(texts: pa.Array, size: int = 1 << 22) -> Iterator[list[str | None]]:
     """The texts in groups of about ``size`` characters, to bound what is held at once."""
     group, total = [], 0
-    for text in texts.to_pylist():
+    for text in (t.as_py() for t in texts):
         group.append(text)
         total += len(text or "")
         if total >= size:

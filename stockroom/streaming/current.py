@@ -12,7 +12,8 @@ Two merge rules are provided:
   replaces the stored one only when strictly newer, so replays and older loads
   change nothing and the result does not depend on the order of application.
 * ``NewestLoad``: all rows of the key's newest load (several loads may share that
-  time, and repeats within a load stay). A load already stored is not added twice.
+  time, and repeats within a load stay). A load may arrive in parts. Rows that are stored
+  already are not added again, so a load delivered twice changes nothing.
 
 As a stream, the version number is the micro-batch id: a replayed batch rewrites
 its own version from the version before it.
@@ -61,11 +62,11 @@ class NewestLoad:
     def merge(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         both = stored.withColumn(_SRC, F.lit(0)).unionByName(incoming.withColumn(_SRC, F.lit(1)))
         newest = Window.partitionBy(*self.keys).orderBy(F.col(self.ts).desc())
-        same_load = Window.partitionBy(*self.keys, self.run)
-        kept = both.withColumn("_rk", F.rank().over(newest)).filter(F.col("_rk") == 1)
-        # A load already stored for this key is not added again.
-        kept = kept.withColumn("_stored", F.min(_SRC).over(same_load))
-        return kept.filter((F.col(_SRC) == 0) | (F.col("_stored") == 1)).drop("_rk", "_stored", _SRC)
+        kept = both.withColumn("_rk", F.rank().over(newest)).filter(F.col("_rk") == 1).drop("_rk")
+        # Another part of a stored load adds its rows; rows that are stored already are not added again.
+        columns = [c for c in kept.columns if c != _SRC]
+        copy = F.row_number().over(Window.partitionBy(*columns, _SRC).orderBy(F.lit(0)))
+        return kept.withColumn("_copy", copy).dropDuplicates([*columns, "_copy"]).drop("_copy", _SRC)
 
 
 Rule = LatestRow | NewestLoad

@@ -1,19 +1,17 @@
 """Keep the four stored tables fresh: load each newly arrived export file and crawl exactly once.
 
 Four streams read arriving files of decoded workbook rows (inventory, orders,
-statements) and stored collection pages. Each micro-batch:
-
-1. drops rows of any file name or crawl already loaded by an earlier batch (the
-   load log is the record of what was loaded);
-2. loads the rest, each file or crawl as its own load, and writes the rows to the
-   table folder ``<warehouse>/<table>/batch-<id>``;
-3. counts the rows of each load from what was written and writes the load log to
-   ``<warehouse>/_loads/<table>/batch-<id>``.
-
-Both writes replace their batch folder, so a batch replayed after a stop rewrites
-exactly what it wrote before; the stream checkpoint records which files have been
-read. A crawl must arrive whole in one file (or in files delivered together), since
-pagination and first-seen rules need all of its pages.
+statements) and stored collection pages, and keep them in ``<warehouse>/_arrived``.
+Once all files present are read, the files and crawls that are not loaded yet are
+loaded, each as its own load and each whole, however many files and micro-batches it came in:
+
+1. the rows go to ``<warehouse>/<table>.parquet/batch-<number>``, where the reports read them;
+2. the rows of each load are counted from what was written, and the load log is
+   written to ``<warehouse>/_loads/<table>/batch-<number>``.
+
+Numbers count the logged batches, so after a stop before the log was written the next run
+replaces what the stopped one left. What arrives of a file or crawl after it was loaded is not
+loaded; ``late_arrivals`` reports it.
 """
 
 from __future__ import annotations
@@ -31,9 +29,9 @@ from stockroom.shop import DEFAULT_PROFILE, ShopProfile
 from stockroom.sources import loaders
 from stockroom.sources.warehouse import append_to_folder
 from stockroom.streaming.current import _fs
-from stockroom.tables import COLLECTION_PAGES, SHEET_ROWS
+from stockroom.tables import COLLECTION_PAGES, SHEET_ROWS, schema_of
 
-LOG_SCHEMA = "target_table string, source string, rows_appended bigint, batch_id bigint"
+LOG_SCHEMA = "target_table string, source string, rows_appended bigint, batch_id bigint, arrived bigint"
 
 
 @dataclass(frozen=True)
@@ -114,6 +112,48 @@ def read_folder_table(spark: SparkSession, path: str, schema: str | StructType)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
+def table_path_of(warehouse: str, table: str) -> str:
+    return f"{warehouse.rstrip('/')}/{table}.parquet"
+
+
+def arrived_path(warehouse: str, feed: Feed) -> str:
+    return f"{warehouse.rstrip('/')}/_arrived/{feed.input_name}"
+
+
+def load_arrived(spark: SparkSession, feed: Feed, warehouse: str, at: dt.datetime | None, profile: ShopProfile) -> None:
+    """Load what has arrived since the last logged load."""
+    log = read_folder_table(spark, f"{warehouse.rstrip('/')}/_loads/{feed.target}", LOG_SCHEMA)
+    last = log.agg(F.max("batch_id").alias("batch"), F.max("arrived").alias("arrived")).first()
+    number, seen = (-1 if v is None else v for v in last)
+    waiting = [n for n in batch_numbers(spark, arrived_path(warehouse, feed)) if n > seen]
+    if waiting:
+        rows = spark.read.schema(feed.schema).parquet(*(_folder(arrived_path(warehouse, feed), n) for n in waiting))
+        load_batch(rows, number + 1, feed, warehouse, at, profile, arrived=waiting[-1])
+    if not _exists(spark, table_path_of(warehouse, feed.target)):
+        nothing = spark.createDataFrame([], schema_of(feed.target)).repartition(1)
+        append_to_folder(nothing, feed.target, _folder(table_path_of(warehouse, feed.target), number + 1))
+
+
+def batch_numbers(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the batch folders under ``path``, ascending."""
+    root, fs = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    return sorted(int(n.removeprefix("batch-")) for n in names if n.startswith("batch-"))
+
+
+def late_arrivals(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rows that arrived after their file or crawl had been loaded, and so are in no table: ``source, rows``."""
+    found = spark.createDataFrame([], "source string, rows bigint")
+    for feed in FEEDS:
+        log = read_folder_table(spark, f"{warehouse.rstrip('/')}/_loads/{feed.target}", LOG_SCHEMA).select("source", "arrived")
+        rows = read_folder_table(spark, arrived_path(warehouse, feed), feed.schema)
+        number = F.regexp_extract(F.input_file_name(), r"batch-(\d+)", 1).cast("bigint")
+        first = rows.withColumn("number", number).groupBy(*feed.copy_key).agg(F.min("number").alias("number"))
+        late = first.withColumnRenamed(feed.source_col, "source").join(log, "source").filter("number > arrived")
+        found = found.union(late.groupBy("source").agg(F.count(F.lit(1)).alias("rows")))
+    return found
+
+
 def load_batch(
     batch: DataFrame,
     batch_id: int,
@@ -121,8 +161,12 @@ def load_batch(
     warehouse: str,
     at: dt.datetime | None = None,
     profile: ShopProfile = DEFAULT_PROFILE,
+    arrived: int | None = None,
 ) -> None:
-    """Load the new files or crawls of one micro-batch and log their row counts."""
+    """Load the files or crawls of one batch that are new, and log their row counts.
+
+    ``arrived``: the number of the last arrival in the batch.
+    """
     spark = batch.sparkSession
     at = loaders.load_time(at)
     log_path = f"{warehouse.rstrip('/')}/_loads/{feed.target}"
@@ -131,7 +175,7 @@ def load_batch(
     rows = batch.dropDuplicates(list(feed.copy_key)).join(seen, feed.source_col, "left_anti")
     if rows.isEmpty():
         return
-    table_path = _folder(f"{warehouse.rstrip('/')}/{feed.target}", batch_id)
+    table_path = _folder(table_path_of(warehouse, feed.target), batch_id)
     append_to_folder(feed.load(rows, at, profile), feed.target, table_path)
     written = spark.read.parquet(table_path).groupBy(feed.run_col).agg(F.count(F.lit(1)).alias("rows_appended"))
     sources = rows.select(feed.source_col).distinct().withColumn(feed.run_col, feed.run_of(F.col(feed.source_col), at))
@@ -140,6 +184,7 @@ def load_batch(
         F.col(feed.source_col).alias("source"),
         F.coalesce(F.col("rows_appended"), F.lit(0)).cast("bigint").alias("rows_appended"),
         F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.lit(batch_id if arrived is None else arrived).cast("bigint").alias("arrived"),
     )
     log.write.mode("overwrite").parquet(_folder(log_path, batch_id))
 
@@ -155,9 +200,7 @@ def load_log(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def read_stored(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     """A stored table as the refresh has written it so far."""
-    from stockroom.tables import schema_of
-
-    return read_folder_table(spark, f"{warehouse.rstrip('/')}/{table}", schema_of(table))
+    return read_folder_table(spark, table_path_of(warehouse, table), schema_of(table))
 
 
 def incremental_refresh(
@@ -182,7 +225,7 @@ def incremental_refresh(
         source = reader.parquet(f"{landing.rstrip('/')}/{feed.input_name}")
 
         def apply(batch: DataFrame, batch_id: int, feed: Feed = feed) -> None:
-            load_batch(batch, batch_id, feed, warehouse, at, profile)
+            batch.write.mode("overwrite").parquet(_folder(arrived_path(warehouse, feed), batch_id))
 
         queries.append(
             source.writeStream.foreachBatch(apply)
@@ -192,4 +235,6 @@ def incremental_refresh(
         )
     for query in queries:
         query.awaitTermination()
+    for feed in FEEDS:
+        load_arrived(spark, feed, warehouse, at, profile)
     return load_log(spark, warehouse)

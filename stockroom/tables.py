@@ -133,8 +133,8 @@ def schema_of(table: str) -> StructType:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table stored as ``<folder>/<name>.parquet`` (a file or a folder of parts)."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one table stored as ``<folder>/<name>.parquet``: a file, or a folder of parts and loads."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 # Raw inputs as the loaders receive them: decoded workbook rows and stored pages.

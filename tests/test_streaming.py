@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from stockroom.plans import reconcile
 from stockroom.plans.sql_fragments import DEDUPED_ORDERS
 from stockroom.streaming import refresh, views
 from stockroom.streaming.current import committed_versions
@@ -95,3 +96,45 @@ def test_replayed_batch_rewrites_its_own_output(spark, sf_small, scratch_dir):
     files = rows.select("source_filename").distinct().count()
     assert refresh.load_log(spark, warehouse).count() == files
     assert stored.count() == refresh.load_log(spark, warehouse).agg(F.sum("rows_appended")).first()[0]
+
+
+def test_loads_that_arrive_in_parts_are_loaded_whole(spark, sf_small, scratch_dir):
+    tables = {f.input_name: read_table(spark, sf_small, f.input_name) for f in refresh.FEEDS}
+    logs = {}
+    for name, parts in (("whole", 1), ("parts", 3)):
+        landing, warehouse, ckpt = (os.path.join(scratch_dir, name, p) for p in ("in", "wh", "ckpt"))
+        for table, df in tables.items():
+            df.repartition(parts).write.parquet(os.path.join(landing, table))
+        logs[name] = _bag(refresh.incremental_refresh(spark, landing, warehouse, ckpt, files_per_batch=1))
+        assert refresh.late_arrivals(spark, warehouse).count() == 0
+    assert logs["whole"] == logs["parts"]
+    # The reports read what the refresh has written.
+    assert reconcile.inventory_actions(spark, warehouse).columns[-1] == "action_type"
+    assert read_table(spark, warehouse, "listings").count() == sum(r[2] for r in logs["parts"] if r[0] == "listings")
+
+
+def test_what_comes_after_its_load_is_reported(spark, sf_small, scratch_dir):
+    landing, warehouse, ckpt = (os.path.join(scratch_dir, p) for p in ("in", "wh", "ckpt"))
+    tables = {f.input_name: read_table(spark, sf_small, f.input_name) for f in refresh.FEEDS}
+    rows = tables["inventory_sheets"]
+    one = rows.agg(F.min("source_filename")).first()[0]
+    late = (F.col("source_filename") == one) & (F.col("row_index") % 2 == 1)
+    for table, df in tables.items():
+        (df.filter(~late) if table == "inventory_sheets" else df).write.parquet(os.path.join(landing, table))
+    refresh.incremental_refresh(spark, landing, warehouse, ckpt)
+    rows.filter(late).write.mode("append").parquet(os.path.join(landing, "inventory_sheets"))
+    refresh.incremental_refresh(spark, landing, warehouse, ckpt)
+    assert _bag(refresh.late_arrivals(spark, warehouse)) == [(one, rows.filter(late).count())]
+
+
+def test_order_load_in_two_parts_keeps_all_lines(spark, sf_small, scratch_dir):
+    orders = read_table(spark, sf_small, "completed_orders")
+    run = _runs(orders, "import_run_id")[0]
+    load = orders.filter(F.col("import_run_id") == run).dropDuplicates()
+    # A second line under the same order and SKU, made up for this test.
+    second = load.orderBy("order_number", "sku_id").limit(5).withColumn("sold_qty", F.lit(77))
+    path = os.path.join(scratch_dir, "cur")
+    for part in (load, second, second):
+        views.merge_order_lines(part, path)
+    found = views.read_current(spark, path, views.view_schema("completed_orders"))
+    assert found.count() == load.count() + 5

@@ -113,7 +113,9 @@ def load_fingerprints(df: DataFrame, table_name: str) -> DataFrame:
     equal fingerprints, and different ones collide with negligible probability.
     """
     content = [c for c in df.columns if c not in _CONTENT_EXCLUDED]
-    row_json = F.to_json(F.struct(*[F.col(c) for c in content]), {"ignoreNullFields": "false"})
+    # JSON would cut times to milliseconds.
+    exact = [F.unix_micros(c).alias(c) if df.schema[c].dataType.typeName() == "timestamp" else F.col(c) for c in content]
+    row_json = F.to_json(F.struct(*exact), {"ignoreNullFields": "false"})
     digest = F.sha2(row_json, 256)
     slices = [F.conv(F.substring(digest, 1 + 15 * i, 15), 16, 10).cast("decimal(38,0)") for i in range(4)]
     hashed = df.select("import_run_id", "imported_at", *[s.alias(f"_h{i}") for i, s in enumerate(slices)])

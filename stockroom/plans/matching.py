@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators import matching
 from stockroom.plans.sql_fragments import LATEST_PRODUCTS, NORM_TITLE, on
-from stockroom.session import use_utc
+from stockroom.session import materialize, shared_folder, use_utc
 from stockroom.tables import read_table
 
 
@@ -61,9 +61,9 @@ def best_title_match_blocked(spark: SparkSession, folder: str, block_size: int =
 
 
 def mapping_review(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Review table of suggested matches; also written as CSV when ``output`` is given."""
+    """Review table of suggested matches; also written as CSV to ``output``, by default a new shared folder."""
     products, listings = _read(spark, folder, "supplier_products", "listings")
     review = matching.mapping_review(products, listings)
-    if output:
-        matching.export_review_csv(review, output)
+    review = materialize(review)
+    matching.export_review_csv(review, output or shared_folder(spark))
     return review

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators import reports
@@ -72,8 +73,14 @@ STOCK_BY_CATEGORY_SQL = (
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts per stored table and per load."""
-    names = ["supplier_products", "listings", "completed_orders", "statement_lines"]
-    return reports.load_counts(dict(zip(names, _read(spark, folder, *names))))
+    tables = {}
+    for name in ("supplier_products", "listings", "completed_orders", "statement_lines"):
+        try:
+            (tables[name],) = _read(spark, folder, name)
+        except AnalysisException as error:  # an absent table has no loads
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return reports.load_counts(tables)
 
 
 LOAD_COUNTS_SQL = """

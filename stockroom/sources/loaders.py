@@ -8,6 +8,7 @@ retried load produces the same ids and can overwrite its own output.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,15 +148,17 @@ def load_order_export(sheet_rows: DataFrame, at: dt.datetime | None = None, chec
 def load_weekly_statements(
     sheet_rows: DataFrame,
     at: dt.datetime | None = None,
-    salt: str = "",
+    salt: str | None = None,
     check_input: bool = True,
     per_file: bool = False,
 ) -> DataFrame:
     """Every sheet of every statement workbook to statement_lines rows, as one load.
 
     No key is required, so summary rows stay; leftmost column wins a name clash.
-    With ``per_file`` each file is its own load, its run id salted by the file name.
+    With ``per_file`` each file is its own load, its run id salted by the file name. Else the
+    salt is random unless given, so that loads of the same second differ.
     """
+    salt = uuid.uuid4().hex if salt is None else salt
     at = load_time(at)
     if check_input:
         _require_rows(sheet_rows)

@@ -55,10 +55,17 @@ class _TreeBuilder(HTMLParser):
         values: dict[str, str] = {}
         for k, v in attrs:
             values[k] = "" if v is None else v
+        self.in_text = False
         node = Node(tag, values, self.stack[-1])
         self.stack[-1].children.append(node)
         return node
 
+    #: Whether text goes on in the piece before it: the parser also breaks it at a bare "<".
+    in_text = False
+
+    def handle_comment(self, data):
+        self.in_text = False
+
     def handle_starttag(self, tag, attrs):
         node = self._node(tag, attrs)
         if tag not in VOID:
@@ -68,13 +75,18 @@ class _TreeBuilder(HTMLParser):
         self._node(tag, attrs)
 
     def handle_endtag(self, tag):
+        self.in_text = False
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        if self.in_text:
+            self.stack[-1].children[-1] += data
+        else:
+            self.stack[-1].children.append(data)
+        self.in_text = True
 
 
 def parse(html: str) -> Node:

@@ -157,6 +157,8 @@ class _Book:
             moment = self.epoch + dt.timedelta(days=number)
             moment = (moment + dt.timedelta(microseconds=500)).replace(microsecond=0)
             return moment.strftime("%Y-%m-%d %H:%M:%S")
+        if raw.strip().lstrip("-").isdecimal():
+            return str(int(raw))  # long ids have more digits than a float holds
         if number.is_integer() and abs(number) < 1e16:
             return str(int(number))
         return repr(number)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _per_scrape(products: DataFrame) -> DataFrame:
+def per_scrape(products: DataFrame) -> DataFrame:
     """One row per (product, scrape): least stock status and least price when rows disagree."""
     return products.groupBy("source_product_key", "scraped_at").agg(
         F.min("stock_status").alias("stock_status"), F.min("price_now_num").alias("price_now_num")
@@ -29,7 +29,7 @@ def _with_previous(states: DataFrame) -> DataFrame:
 
 def stock_changes(products: DataFrame) -> DataFrame:
     """Stock status changes between each product's consecutive appearances."""
-    changes = _with_previous(_per_scrape(products)).filter(~F.col("stock_status").eqNullSafe(F.col("previous_status")))
+    changes = _with_previous(per_scrape(products)).filter(~F.col("stock_status").eqNullSafe(F.col("previous_status")))
     return changes.select(
         "source_product_key",
         "scraped_at",
@@ -43,9 +43,33 @@ def stock_changes(products: DataFrame) -> DataFrame:
     )
 
 
+def stockout_spells(products: DataFrame) -> DataFrame:
+    """Each product's runs of consecutive out-of-stock appearances, with start, end, length and return.
+
+    Scrapes that do not show the product neither end a run nor count. A run that still lasts has no return.
+    """
+    by_time = Window.partitionBy("source_product_key").orderBy("scraped_at")
+    out = F.col("stock_status") == "OutOfStock"
+    begins = out & ~F.coalesce(F.lag("stock_status").over(by_time) == "OutOfStock", F.lit(False))
+    states = (
+        per_scrape(products)
+        .withColumn("_next", F.lead("scraped_at").over(by_time))
+        .withColumn("_begins", begins.cast("int"))
+        .withColumn("_spell", F.sum("_begins").over(by_time))
+    )
+    spells = states.filter(out).groupBy("source_product_key", "_spell").agg(
+        F.min("scraped_at").alias("started_at"),
+        F.max("scraped_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("scrapes"),
+        F.max_by("_next", "scraped_at").alias("back_at"),
+    )
+    days = (F.unix_micros("back_at") - F.unix_micros("started_at")) / F.lit(86_400_000_000.0)
+    return spells.drop("_spell").withColumn("days_out", days)
+
+
 def supplier_price_changes(products: DataFrame) -> DataFrame:
     """Current-price changes between each product's consecutive appearances, with the ratio."""
-    changes = _with_previous(_per_scrape(products)).filter(~F.col("price_now_num").eqNullSafe(F.col("previous_price")))
+    changes = _with_previous(per_scrape(products)).filter(~F.col("price_now_num").eqNullSafe(F.col("previous_price")))
     ratio = F.when(
         F.col("previous_price").isNotNull() & F.col("price_now_num").isNotNull() & (F.col("previous_price") != 0),
         F.col("price_now_num").cast("double") / F.col("previous_price").cast("double") - 1.0,

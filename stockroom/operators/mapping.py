@@ -21,9 +21,7 @@ def resolve_sku_identity(
         F.col("internal_sku_id"), F.col("store_name").alias("_map_store"), F.col("marketplace_sku_key")
     ).distinct()
     smap = source_map.select(F.col("internal_sku_id").alias("_src_internal"), "source_product_key").distinct()
-    product = latest_products(
-        products.select("source_product_key", "scraped_at", "category", "product_url", "title", "price_now_num", "stock_status")
-    ).select(
+    product = latest_products(products).select(
         F.col("source_product_key").alias("_product_key"),
         F.col("title").alias("supplier_title"),
         F.col("category").alias("supplier_category"),

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.similarity import score_matrix
@@ -57,9 +57,7 @@ def distinct_titles(products: DataFrame) -> DataFrame:
     dropped. The representative of a group is its largest key; ties between groups
     go to the group with the smallest key (``first_key``).
     """
-    current = latest_products(
-        products.select("source_product_key", "scraped_at", "category", "product_url", "title", "price_now_num", "stock_status")
-    ).filter(F.coalesce(F.col("title"), F.lit("")) != "")
+    current = latest_products(products).filter(F.coalesce(F.col("title"), F.lit("")) != "")
     return (
         current.select("source_product_key", normalize_title("title").alias("norm_title"))
         .groupBy("norm_title")
@@ -292,6 +290,37 @@ def best_title_match_blocked(products: DataFrame, listings: DataFrame, block_siz
     return _attach(current, _token_pairs(lt, gt, block_size))
 
 
+def suggestion_accuracy(suggestions: DataFrame, identity: DataFrame, products: DataFrame) -> DataFrame:
+    """How often suggested products agree with the reviewed mapping, by score in bands of ten.
+
+    ``suggestions`` is a best_title_match result and ``identity`` the resolve_sku_identity result. Listings without a reviewed
+    product among ``products`` are left out. ``accuracy_from_here`` covers a band and all higher ones.
+    """
+    known = products.select("source_product_key").distinct()
+    reviewed = identity.join(known, "source_product_key", "left_semi").select(
+        "store_name", "sku_id", F.col("source_product_key").alias("_reviewed")
+    )
+    judged = (
+        suggestions.join(reviewed, ["store_name", "sku_id"])
+        .groupBy("store_name", "sku_id")
+        .agg(
+            F.first("confidence_score").alias("_score"),
+            F.max(F.coalesce(F.col("source_product_key") == F.col("_reviewed"), F.lit(False))).alias("_correct"),
+        )
+    )
+    bands = judged.groupBy((F.floor(F.col("_score") / 10) * 10).cast("int").alias("score_band")).agg(
+        F.count(F.lit(1)).alias("listings"), F.count_if("_correct").alias("correct")
+    )
+    # There are eleven bands at most.
+    upwards = Window.orderBy(F.col("score_band").desc())
+    return bands.withColumns(
+        {
+            "accuracy": F.col("correct") / F.col("listings"),
+            "accuracy_from_here": F.sum("correct").over(upwards) / F.sum("listings").over(upwards),
+        }
+    )
+
+
 class EmptyInput(ValueError):
     """Raised when the review has nothing to match from or to."""
 
@@ -306,9 +335,7 @@ def mapping_review(products: DataFrame, listings: DataFrame, block_size: int = D
     if products.isEmpty() or current.isEmpty():
         raise EmptyInput("mapping review needs supplier products and current listings")
     match = best_title_match(products, listings, block_size)
-    supplier = latest_products(
-        products.select("source_product_key", "scraped_at", "category", "product_url", "title", "price_now_num", "stock_status")
-    ).select(
+    supplier = latest_products(products).select(
         F.col("source_product_key").alias("_product_key"),
         F.col("title").alias("supplier_title"),
         F.col("product_url").alias("supplier_url"),

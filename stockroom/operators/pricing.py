@@ -66,6 +66,41 @@ def price_updates(identity: DataFrame, rules: PricingRules = DEFAULT_RULES) -> D
     )
 
 
+def listing_margin(branded: DataFrame, catalog: DataFrame, rules: PricingRules = DEFAULT_RULES) -> DataFrame:
+    """Each branded listing's selling price against its supplier product's cost and the pricing rule's floor.
+
+    ``branded`` and ``catalog`` are the brand_listings and current_catalog results. Many products can share a match
+    key; the one with the least floor counts, found per key before the join, so no listing meets them all.
+    """
+    rate = commission_rate(F.col("category"), rules)
+    priced = catalog.filter(F.col("price_now_num").isNotNull()).select(
+        "match_key",
+        F.struct(
+            proposed_price(F.col("price_now_num"), rate, rules).alias("floor_price"),
+            "source_product_key",
+            F.col("price_now_num").alias("cost"),
+            rate.alias("rate"),
+        ).alias("_match"),
+    )
+    cheapest = priced.groupBy("match_key").agg(F.min("_match").alias("_match"))
+    selling = F.col("selling_price")
+    return branded.join(cheapest, F.col("listing_shortened_title") == F.col("match_key"), "left").select(
+        "sku_id",
+        "listing_id",
+        "store_name",
+        "listing_title",
+        "status",
+        "selling_price",
+        "_match.source_product_key",
+        "_match.cost",
+        "_match.floor_price",
+        projected_profit(selling, F.col("_match.cost"), F.col("_match.rate"), rules).alias("profit"),
+    ).withColumn(
+        "verdict",
+        F.when(F.col("profit") < 0, "loss").when(selling < F.col("floor_price"), "below_floor").when(F.col("profit").isNotNull(), "ok"),
+    )
+
+
 def action_counts(actions: DataFrame, not_posted: DataFrame, updates: DataFrame) -> DataFrame:
     """Items behind each card: OOS, Not Active, Not Posted and Price Update, zeros included.
 

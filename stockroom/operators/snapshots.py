@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.text import contains_brand, display_label, listing_match_key, supplier_match_key
 from stockroom.shop import DEFAULT_PROFILE, ShopProfile
+from stockroom.tables import STORED_TABLES
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -26,6 +27,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def table_order(table: str, last: str) -> list[Column]:
+    """How rows tied for latest are told apart: by the stored columns after the run id, up to ``last``, nulls last.
+
+    Up to the last column that a result shows, so that reruns give the same rows and wide columns behind it stay unread.
+    """
+    names = [name for name, _, _ in STORED_TABLES[table]]
+    return [F.col(name).asc_nulls_last() for name in names[1 : names.index(last) + 1]]
+
+
 def rows_at_latest(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     """All rows whose ``ts`` equals the greatest ``ts`` of their key (repeats kept).
 
@@ -46,20 +56,9 @@ def latest_run(products: DataFrame, ts: str = "scraped_at") -> DataFrame:
 
 
 def _latest_products(products: DataFrame) -> DataFrame:
-    # Ties on scraped_at (a product shown in two categories in one scrape) are
-    # broken on the remaining columns so that reruns give the same row.
-    return latest_per_key(
-        products,
-        ["source_product_key"],
-        [
-            F.col("scraped_at").desc(),
-            F.col("category").asc_nulls_first(),
-            F.col("product_url").asc_nulls_first(),
-            F.col("title").asc_nulls_first(),
-            F.col("price_now_num").asc_nulls_first(),
-            F.col("stock_status").asc_nulls_first(),
-        ],
-    )
+    # A product can be shown in two categories in one scrape.
+    order = [F.col("scraped_at").desc(), *table_order("supplier_products", "stock_status")]
+    return latest_per_key(products, ["source_product_key"], order)
 
 
 def latest_products(products: DataFrame) -> DataFrame:
@@ -73,11 +72,7 @@ def current_catalog(products: DataFrame, in_stock_only: bool = False, profile: S
     The latest row is chosen first and the title filter applied after, so a product
     whose newest row lacks a title is absent even when older rows have one.
     """
-    latest = _latest_products(
-        products.select(
-            "source_product_key", "scraped_at", "category", "product_url", "title", "price_now_num", "stock_status"
-        )
-    ).filter(F.col("title").isNotNull())
+    latest = _latest_products(products).filter(F.col("title").isNotNull())
     if in_stock_only:
         latest = latest.filter(F.col("stock_status") == "InStock")
     return latest.select(
@@ -101,21 +96,8 @@ def brand_listings(listings: DataFrame, profile: ShopProfile = DEFAULT_PROFILE)
     share a rank and every '' SKU collapses to one row. A SKU retitled away from the
     brand keeps its last branded row.
     """
-    branded = listings.filter(contains_brand("title", profile.brand)).select(
-        "listing_id", "sku_id", "title", "selling_price", "status", "store_name", "record_loaded_at"
-    )
-    latest = latest_per_key(
-        branded,
-        ["sku_id"],
-        [
-            F.col("record_loaded_at").desc(),
-            F.col("store_name").asc_nulls_first(),
-            F.col("listing_id").asc_nulls_first(),
-            F.col("title").asc_nulls_first(),
-            F.col("status").asc_nulls_first(),
-            F.col("selling_price").asc_nulls_first(),
-        ],
-    )
+    branded = listings.filter(contains_brand("title", profile.brand))
+    latest = latest_per_key(branded, ["sku_id"], [F.col("record_loaded_at").desc(), *table_order("listings", "status")])
     return latest.select(
         "listing_id",
         "sku_id",
@@ -129,9 +111,15 @@ def brand_listings(listings: DataFrame, profile: ShopProfile = DEFAULT_PROFILE)
     )
 
 
+def latest_listings(listings: DataFrame) -> DataFrame:
+    """The newest stored row of every listing per (store_name, sku_id), any brand; '' and NULL SKUs dropped."""
+    keyed = listings.filter(F.coalesce(F.col("sku_id"), F.lit("")) != "")
+    return latest_per_key(keyed, ["store_name", "sku_id"], [F.col("imported_at").desc(), *table_order("listings", "status")])
+
+
 def current_listings(listings: DataFrame) -> DataFrame:
-    """Current state of every listing per (store_name, sku_id), any brand; '' and NULL SKUs dropped."""
-    keyed = listings.filter(F.coalesce(F.col("sku_id"), F.lit("")) != "").select(
+    """Current state of every listing per (store_name, sku_id), without its stock."""
+    return latest_listings(listings).select(
         "store_name",
         "sku_id",
         "listing_id",
@@ -142,16 +130,3 @@ def current_listings(listings: DataFrame) -> DataFrame:
         "status",
         "imported_at",
     )
-    return latest_per_key(
-        keyed,
-        ["store_name", "sku_id"],
-        [
-            F.col("imported_at").desc(),
-            F.col("listing_id").asc_nulls_first(),
-            F.col("vendor_product_id").asc_nulls_first(),
-            F.col("title").asc_nulls_first(),
-            F.col("listing_url").asc_nulls_first(),
-            F.col("selling_price").asc_nulls_first(),
-            F.col("status").asc_nulls_first(),
-        ],
-    )

@@ -9,8 +9,11 @@ from stockroom.plans.sql_fragments import (
     COMPLETED_LINES,
     DEDUPED_ORDERS,
     DEDUPED_STATEMENTS,
+    FEE_SHARES,
+    LATEST_LISTINGS,
     ORDER_PROFIT,
     ORDER_STATEMENTS,
+    RESOLVED_IDENTITY,
 )
 from stockroom.session import use_utc
 from stockroom.tables import read_table
@@ -182,3 +185,87 @@ TOP_SELLING_SKUS_SQL = (
     + COMPLETED_LINES
     + ") WHERE sku_id IS NOT NULL GROUP BY sku_id) ORDER BY gross_sales DESC, sku_id ASC LIMIT 20"
 )
+
+
+def return_rate_by_sku(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of order lines returned or refunded per SKU."""
+    (orders,) = _read(spark, folder, "completed_orders")
+    return finance.return_rate_by_sku(orders)
+
+
+RETURN_RATE_BY_SKU_SQL = (
+    "SELECT *, CAST(returned_lines + refunded_lines AS DOUBLE) / lines AS return_rate FROM ("
+    "SELECT sku_id, count(*) AS lines, count(*) FILTER (lower(trim(status, ' ')) = 'returned') AS returned_lines, "
+    "count(*) FILTER (lower(trim(status, ' ')) = 'refunded') AS refunded_lines FROM (" + DEDUPED_ORDERS + ") GROUP BY 1)"
+)
+
+
+def fee_rate_by_store_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement fees as a share of completed gross sales per store and week."""
+    return finance.fee_rate_by_store_week(*_read(spark, folder, "completed_orders", "statement_lines"))
+
+
+FEE_RATE_BY_STORE_WEEK_SQL = (
+    """
+SELECT *, CASE WHEN gross_sales <> 0 THEN fees / CAST(gross_sales AS DOUBLE) END AS fee_rate FROM (
+  SELECT store_name, CAST(date_trunc('week', complete_time) AS DATE) AS week_start,
+         CAST(sum(gross_sales) AS DECIMAL(38,6)) AS gross_sales,
+         CAST(coalesce(sum(gross_sales) FILTER (order_fees IS NOT NULL), 0) AS DECIMAL(38,6)) AS settled_sales,
+         0 - sum(fee_share) AS fees
+  FROM ("""
+    + FEE_SHARES
+    + ") WHERE lower(trim(status, ' ')) = 'completed' AND complete_time IS NOT NULL GROUP BY 1, 2)"
+)
+
+
+def monthly_profit_and_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit and loss per store and month, at the supplier cost in force when each line was ordered."""
+    return finance.monthly_profit_and_loss(*_read(spark, folder, "completed_orders", "statement_lines", "sku_costs"))
+
+
+MONTHLY_PROFIT_AND_LOSS_SQL = (
+    "WITH shares AS ("
+    + FEE_SHARES
+    + """), costs AS (
+  SELECT sku_id AS cost_sku, cost_date, max(unit_cost) AS unit_cost FROM sku_costs WHERE unit_cost IS NOT NULL GROUP BY 1, 2),
+l AS (
+  SELECT s.*, coalesce(lower(trim(status, ' ')) IN ('returned', 'refunded'), false) AS back,
+         coalesce(sold_qty, 0) * c.unit_cost AS cost
+  FROM shares s ASOF LEFT JOIN costs c ON s.sku_id = c.cost_sku AND CAST(s.order_time AS DATE) >= c.cost_date)
+SELECT store_name, CAST(date_trunc('month', complete_time) AS DATE) AS month,
+       CAST(sum(gross_sales) AS DECIMAL(38,6)) AS gross_sales,
+       CAST(coalesce(sum(gross_sales) FILTER (back), 0) AS DECIMAL(38,6)) AS returned_sales,
+       CAST(coalesce(sum(cost) FILTER (NOT back), 0) AS DECIMAL(38,6)) AS cost_of_goods,
+       CAST(coalesce(sum(gross_sales) FILTER (NOT back AND cost IS NULL), 0) AS DECIMAL(38,6)) AS uncosted_sales,
+       sum(fee_share) AS fees,
+       coalesce(sum(CASE WHEN back THEN fee_share
+                         ELSE CAST(gross_sales AS DOUBLE) - CAST(cost AS DOUBLE) + fee_share END), 0) AS net_profit
+FROM l GROUP BY 1, 2
+"""
+)
+
+
+def reorder_list(spark: SparkSession, folder: str, window_days: int = 28, cover_days: int = 14) -> DataFrame:
+    """Listings that sell out soon, with the units to reorder and whether the supplier has stock."""
+    orders, _, listings, products, lmap, smap = _read(spark, folder, *_PROFIT_INPUTS)
+    identity = mapping.resolve_sku_identity(listings, products, lmap, smap)
+    return finance.reorder_list(listings, orders, identity, window_days, cover_days)
+
+
+REORDER_LIST_SQL = (
+    "WITH l AS ("
+    + COMPLETED_LINES
+    + "), sold AS (SELECT store_name, sku_id, CAST(sum(coalesce(sold_qty, 0)) AS BIGINT) AS units_sold FROM l "
+    "WHERE complete_time > (SELECT max(complete_time) FROM l) - INTERVAL 28 DAYS GROUP BY 1, 2), ident AS ("
+    + RESOLVED_IDENTITY
+    + "), sup AS (SELECT store_name, sku_id, bool_or(supplier_stock_status = 'InStock') AS supplier_in_stock FROM ident GROUP BY 1, 2), "
+    "cur AS (SELECT store_name, sku_id, title, status, CAST(coalesce(fbk_inventory, 0) + coalesce(non_fbk_inventory, 0) AS DECIMAL(38,6)) "
+    "AS stock FROM ("
+    + LATEST_LISTINGS
+    + """))
+SELECT cur.store_name, cur.sku_id, title, status, stock, units_sold, CAST(stock AS DOUBLE) * 28 / units_sold AS days_left,
+       CAST(ceil(units_sold * 14 / 28.0 - CAST(stock AS DOUBLE)) AS BIGINT) AS reorder_units, supplier_in_stock
+FROM cur JOIN sold USING (store_name, sku_id) JOIN sup USING (store_name, sku_id)
+WHERE units_sold > 0 AND CAST(stock AS DOUBLE) * 28 / units_sold < 14
+"""
+)

@@ -75,6 +75,25 @@ FROM w WHERE previous_scraped_at IS NOT NULL AND stock_status IS DISTINCT FROM p
 )
 
 
+def stockout_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each supplier product was sold out, spell by spell."""
+    (products,) = _read(spark, folder, "supplier_products")
+    return history.stockout_spells(products)
+
+
+STOCKOUT_SPELLS_SQL = """
+WITH s AS (SELECT source_product_key, scraped_at, min(stock_status) AS st FROM supplier_products GROUP BY 1, 2),
+n AS (SELECT *, lead(scraped_at) OVER k AS next_at, row_number() OVER k AS place FROM s
+      WINDOW k AS (PARTITION BY source_product_key ORDER BY scraped_at)),
+o AS (SELECT *, place - row_number() OVER (PARTITION BY source_product_key ORDER BY scraped_at) AS spell
+      FROM n WHERE st = 'OutOfStock')
+SELECT source_product_key, min(scraped_at) AS started_at, max(scraped_at) AS ended_at, count(*) AS scrapes,
+       arg_max_null(next_at, scraped_at) AS back_at,
+       (epoch_us(arg_max_null(next_at, scraped_at)) - epoch_us(min(scraped_at))) / 86400000000.0 AS days_out
+FROM o GROUP BY source_product_key, spell
+"""
+
+
 def repeated_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Loads that repeat an earlier load's content exactly."""
     names = ["listings", "completed_orders", "statement_lines"]

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.operators import mapping, pricing, reconcile
+from stockroom.operators import mapping, pricing, reconcile, snapshots
 from stockroom.plans.reconcile import INVENTORY_ACTIONS_SQL, PRODUCTS_NOT_POSTED_SQL
-from stockroom.plans.sql_fragments import CURRENT_LISTINGS, RESOLVED_IDENTITY
+from stockroom.plans.sql_fragments import BRAND_LISTINGS, CURRENT_CATALOG, CURRENT_LISTINGS, RESOLVED_IDENTITY
 from stockroom.shop import DEFAULT_PROFILE, DEFAULT_RULES, PricingRules, ShopProfile
 from stockroom.session import use_utc
 from stockroom.tables import read_table
@@ -139,3 +139,31 @@ UNION ALL SELECT 'Not Posted', (SELECT count(*) FROM np)
 UNION ALL SELECT 'Price Update', (SELECT count(*) FROM pu)
 """
 )
+
+
+def listing_margin(
+    spark: SparkSession, folder: str, profile: ShopProfile = DEFAULT_PROFILE, rules: PricingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Branded listings sold at a loss or below the pricing rule's floor, and those that are fine."""
+    listings, products = _read(spark, folder, "listings", "supplier_products")
+    branded, catalog = snapshots.brand_listings(listings, profile), snapshots.current_catalog(products, profile=profile)
+    return pricing.listing_margin(branded, catalog, rules)
+
+
+LISTING_MARGIN_SQL = (
+    "WITH b AS ("
+    + BRAND_LISTINGS
+    + "), c AS (SELECT match_key, source_product_key, price_now_num AS cost, "
+    "CASE WHEN category = 'Phone Accessories' THEN 0.06 ELSE 0.15 END AS rate FROM ("
+    + CURRENT_CATALOG
+    + """) WHERE price_now_num IS NOT NULL),
+f AS (SELECT *, CAST(CASE WHEN rate = 0.06 THEN ceil((cost + 600) * 100 / 94) ELSE ceil((cost + 600) * 100 / 85) END AS DECIMAL(38,6))
+             AS floor_price FROM c),
+m AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY match_key ORDER BY floor_price, source_product_key) = 1),
+j AS (SELECT sku_id, listing_id, store_name, listing_title, status, selling_price, source_product_key, cost, floor_price,
+             CAST(selling_price * (1 - rate) - cost - 250 AS DECIMAL(38,6)) AS profit
+      FROM b LEFT JOIN m ON b.listing_shortened_title = m.match_key)
+SELECT *, CASE WHEN profit < 0 THEN 'loss' WHEN selling_price < floor_price THEN 'below_floor' WHEN profit IS NOT NULL THEN 'ok' END
+  AS verdict FROM j
+"""
+)

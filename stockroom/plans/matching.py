@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.operators import matching
+from stockroom.operators import mapping, matching
 from stockroom.plans.sql_fragments import LATEST_PRODUCTS, NORM_TITLE, on
 from stockroom.session import materialize, shared_folder, use_utc
 from stockroom.tables import read_table
@@ -67,3 +67,10 @@ def mapping_review(spark: SparkSession, folder: str, output: str | None = None)
     review = materialize(review)
     matching.export_review_csv(review, output or shared_folder(spark))
     return review
+
+
+def suggestion_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """From which score on suggested matches agree with the reviewed mapping."""
+    products, listings, lmap, smap = _read(spark, folder, "supplier_products", "listings", "sku_listing_map", "sku_source_map")
+    identity = mapping.resolve_sku_identity(listings, products, lmap, smap)
+    return matching.suggestion_accuracy(matching.best_title_match(products, listings), identity, products)

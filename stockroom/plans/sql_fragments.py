@@ -27,13 +27,13 @@ def on(fragment: str, column: str) -> str:
     return fragment.replace("TITLE", column)
 
 
-# Latest row per product with a title; ties broken on the remaining columns.
+# Latest row per product; ties go by the stored columns after the run id. DuckDB sorts nulls last.
 LATEST_PRODUCTS = """
 SELECT * FROM (
   SELECT *, row_number() OVER (
     PARTITION BY source_product_key
-    ORDER BY scraped_at DESC, category ASC NULLS FIRST, product_url ASC NULLS FIRST,
-             title ASC NULLS FIRST, price_now_num ASC NULLS FIRST, stock_status ASC NULLS FIRST) AS rn
+    ORDER BY scraped_at DESC, source_system, category, product_url, title, short_description, price_now_raw, price_now_num, price_was_raw,
+             price_was_num, currency, main_image_url, ean, model, stock_status) AS rn
   FROM supplier_products) WHERE rn = 1
 """
 
@@ -63,23 +63,27 @@ SELECT listing_id, sku_id, title AS listing_title,
 FROM (
   SELECT *, row_number() OVER (
     PARTITION BY sku_id
-    ORDER BY record_loaded_at DESC, store_name ASC NULLS FIRST, listing_id ASC NULLS FIRST,
-             title ASC NULLS FIRST, status ASC NULLS FIRST, selling_price ASC NULLS FIRST) AS rn
+    ORDER BY record_loaded_at DESC, imported_at, store_name, marketplace, listing_id, vendor_product_id, title,
+             listing_url, selling_price, fbk_inventory, non_fbk_inventory, status) AS rn
   FROM listings WHERE contains(lower(title), 'voltra')) WHERE rn = 1
 """
 )
 
-CURRENT_LISTINGS = """
-SELECT store_name, sku_id, listing_id, vendor_product_id, title, listing_url, selling_price, status, imported_at
-FROM (
+LATEST_LISTINGS = """
+SELECT * FROM (
   SELECT *, row_number() OVER (
     PARTITION BY store_name, sku_id
-    ORDER BY imported_at DESC, listing_id ASC NULLS FIRST, vendor_product_id ASC NULLS FIRST,
-             title ASC NULLS FIRST, listing_url ASC NULLS FIRST, selling_price ASC NULLS FIRST,
-             status ASC NULLS FIRST) AS rn
+    ORDER BY imported_at DESC, marketplace, listing_id, vendor_product_id, title, listing_url, selling_price,
+             fbk_inventory, non_fbk_inventory, status) AS rn
   FROM listings WHERE coalesce(sku_id, '') <> '') WHERE rn = 1
 """
 
+CURRENT_LISTINGS = (
+    "SELECT store_name, sku_id, listing_id, vendor_product_id, title, listing_url, selling_price, status, imported_at FROM ("
+    + LATEST_LISTINGS
+    + ")"
+)
+
 # Current product per key (no title filter), for identity resolution.
 RESOLVED_IDENTITY = (
     "WITH cl AS ("
@@ -129,33 +133,37 @@ FEE_SUM = (
     "coalesce(billing_appeal, 0) + coalesce(compensations, 0)"
 )
 
-ORDER_PROFIT = (
-    "WITH lines AS (SELECT store_name, order_number, sku_id, status, sold_qty, deal_price, "
-    "CAST(coalesce(sold_qty * deal_price, 0) AS DECIMAL(38,6)) AS gross_sales FROM ("
+# Current order lines with gross_sales, order_fees (NULL without a statement row) and fee_share.
+FEE_SHARES = (
+    "WITH lines AS (SELECT *, CAST(coalesce(sold_qty * deal_price, 0) AS DECIMAL(38,6)) AS gross_sales FROM ("
     + DEDUPED_ORDERS
     + ")), st AS ("
     + ORDER_STATEMENTS
     + "), fees AS (SELECT trim(store_name, ' ') AS store_name, trim(order_sn, ' ') AS order_number, sum("
     + FEE_SUM
-    + ") AS order_fees FROM st GROUP BY 1, 2), "
-    + "og AS (SELECT store_name, order_number, sum(gross_sales) AS order_gross, count(*) AS order_lines "
-    + "FROM lines WHERE order_number IS NOT NULL GROUP BY 1, 2), "
-    + "ident AS ("
+    + """) AS order_fees FROM st GROUP BY 1, 2),
+og AS (SELECT store_name, order_number, sum(gross_sales) AS order_gross, count(*) AS order_lines
+       FROM lines WHERE order_number IS NOT NULL GROUP BY 1, 2)
+SELECT l.*, f.order_fees,
+       CASE WHEN f.order_fees IS NULL THEN 0.0
+            WHEN og.order_gross = 0 THEN CAST(f.order_fees AS DOUBLE) / og.order_lines
+            ELSE CAST(f.order_fees AS DOUBLE) * CAST(l.gross_sales AS DOUBLE) / CAST(og.order_gross AS DOUBLE) END
+         AS fee_share
+FROM lines l
+LEFT JOIN og ON l.store_name = og.store_name AND l.order_number = og.order_number
+LEFT JOIN fees f ON l.store_name = f.store_name AND l.order_number = f.order_number
+"""
+)
+
+ORDER_PROFIT = (
+    "WITH shares AS ("
+    + FEE_SHARES
+    + "), ident AS ("
     + RESOLVED_IDENTITY
-    + """), costs AS (SELECT store_name, sku_id, min(supplier_price_now) AS unit_cost FROM ident GROUP BY 1, 2),
-shared AS (
-  SELECT l.*, c.unit_cost,
-         CASE WHEN f.order_fees IS NULL THEN 0.0
-              WHEN og.order_gross = 0 THEN CAST(f.order_fees AS DOUBLE) / og.order_lines
-              ELSE CAST(f.order_fees AS DOUBLE) * CAST(l.gross_sales AS DOUBLE) / CAST(og.order_gross AS DOUBLE) END
-           AS fee_share
-  FROM lines l
-  LEFT JOIN og ON l.store_name = og.store_name AND l.order_number = og.order_number
-  LEFT JOIN fees f ON l.store_name = f.store_name AND l.order_number = f.order_number
-  LEFT JOIN costs c ON l.store_name = c.store_name AND l.sku_id = c.sku_id)
-SELECT store_name, order_number, sku_id, status, sold_qty, gross_sales, unit_cost, fee_share,
+    + """), costs AS (SELECT store_name, sku_id, min(supplier_price_now) AS unit_cost FROM ident GROUP BY 1, 2)
+SELECT l.store_name, order_number, l.sku_id, status, sold_qty, gross_sales, unit_cost, fee_share,
        CASE WHEN unit_cost IS NOT NULL AND sold_qty IS NOT NULL
             THEN CAST(gross_sales AS DOUBLE) - CAST(sold_qty * unit_cost AS DOUBLE) + fee_share END AS net_profit
-FROM shared
+FROM shares l LEFT JOIN costs c ON l.store_name = c.store_name AND l.sku_id = c.sku_id
 """
 )

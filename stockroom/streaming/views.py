@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stockroom.operators.history import per_scrape, stock_changes
 from stockroom.streaming.current import LatestRow, NewestLoad, Rule, apply_load, read_current, stream_into
 from stockroom.tables import STORED_TABLES, ddl
 
@@ -82,3 +83,26 @@ def stream_order_lines(
 ) -> DataFrame:
     """Apply every completed_orders file that has arrived in ``landing``, then return the newest-import view."""
     return _stream(spark, landing, "completed_orders", path, ORDER_LINES_RULE, checkpoint, files_per_batch)
+
+
+def stream_stock_changes(
+    spark: SparkSession, landing: str, path: str, checkpoint: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read every supplier_products file that has arrived in ``landing``, then return all stock changes.
+
+    Each micro-batch adds its products' status per scrape to ``path``, in a folder named by its id that a
+    replay replaces. A late scrape comes between its neighbours in time, so it may change what followed it.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        per_scrape(batch).write.mode("overwrite").parquet(f"{path}/batch-{batch_id:012d}")
+
+    reader = spark.readStream.schema(StructType.fromDDL(ddl(STORED_TABLES["supplier_products"])))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landing).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    stream.trigger(availableNow=True).start().awaitTermination()
+    statuses = spark.read.option("recursiveFileLookup", "true").schema(
+        "source_product_key string, scraped_at timestamp, stock_status string, price_now_num decimal(24,6)"
+    )
+    return stock_changes(statuses.parquet(path))

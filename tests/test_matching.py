@@ -238,3 +238,13 @@ def test_block_size_does_not_change_result(spark, sf_small):
     b = plans.best_title_match(spark, sf_small, block_size=1000).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
     assert np.isfinite([r.confidence_score for r in a]).all()
+
+
+def test_suggestion_accuracy_by_band(spark):
+    suggested = [("s", "1", "a", 100.0), ("s", "2", "b", 99.9), ("s", "3", "c", 90.0), ("s", "4", None, 0.0), ("s", "5", "a", 95.0)]
+    suggestions = spark.createDataFrame(suggested, "store_name string, sku_id string, source_product_key string, confidence_score double")
+    reviewed = [("s", "1", "a"), ("s", "1", "b"), ("s", "2", "a"), ("s", "3", "c"), ("s", "4", "a"), ("s", "5", "gone"), ("s", "6", None)]
+    identity = spark.createDataFrame(reviewed, "store_name string, sku_id string, source_product_key string")
+    products = spark.createDataFrame([("a",), ("a",), ("b",), ("c",)], "source_product_key string")
+    found = matching.suggestion_accuracy(suggestions, identity, products)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 0, 0.0, 0.5), (90, 2, 1, 0.5, 2 / 3), (100, 1, 1, 1.0, 1.0)]

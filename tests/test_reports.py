@@ -28,6 +28,12 @@ CASES = [
     (finance.statement_file_totals, finance.STATEMENT_FILE_TOTALS_SQL),
     (finance.sales_by_sku_week, finance.SALES_BY_SKU_WEEK_SQL),
     (finance.top_selling_skus, finance.TOP_SELLING_SKUS_SQL),
+    (finance.return_rate_by_sku, finance.RETURN_RATE_BY_SKU_SQL),
+    (finance.fee_rate_by_store_week, finance.FEE_RATE_BY_STORE_WEEK_SQL),
+    (finance.monthly_profit_and_loss, finance.MONTHLY_PROFIT_AND_LOSS_SQL),
+    (finance.reorder_list, finance.REORDER_LIST_SQL),
+    (mapping.listing_margin, mapping.LISTING_MARGIN_SQL),
+    (history.stockout_spells, history.STOCKOUT_SPELLS_SQL),
     (mapping.resolve_sku_identity, mapping.RESOLVE_SKU_IDENTITY_SQL),
     (mapping.unmapped_listings, mapping.UNMAPPED_LISTINGS_SQL),
     (mapping.mapping_conflicts, mapping.MAPPING_CONFLICTS_SQL),

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from stockroom.plans import reconcile
+from stockroom.plans import history, reconcile
 from stockroom.plans.sql_fragments import DEDUPED_ORDERS
 from stockroom.streaming import refresh, views
 from stockroom.streaming.current import committed_versions
@@ -66,6 +66,17 @@ def test_order_lines_stream_survives_restarts(spark, sf_small, scratch_dir):
     assert_same_bag(result, duck(sf_small), f"SELECT {cols} FROM ({DEDUPED_ORDERS})")
 
 
+def test_stock_changes_stream_survives_restarts(spark, sf_small, scratch_dir):
+    products = read_table(spark, sf_small, "supplier_products")
+    landing, path, ckpt = (os.path.join(scratch_dir, p) for p in ("in", "statuses", "ckpt"))
+    runs = _runs(products, "scraped_at")
+    # Every other scrape first, so that the rest arrive late and between them; the last ones arrive twice.
+    for chunk in (runs[::2], runs[1::2], runs[-2:]):
+        products.filter(F.col("scraped_at").isin(chunk)).repartition(3).write.mode("append").parquet(landing)
+        result = views.stream_stock_changes(spark, landing, path, ckpt, files_per_batch=2)
+    assert assert_same_bag(result, duck(sf_small), history.STOCK_CHANGES_SQL) > 0
+
+
 def test_refresh_loads_each_file_once(spark, sf_small, scratch_dir):
     landing, warehouse, ckpt = (os.path.join(scratch_dir, p) for p in ("in", "wh", "ckpt"))
     tables = {f.input_name: read_table(spark, sf_small, f.input_name) for f in refresh.FEEDS}

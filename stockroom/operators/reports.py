@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.text import display_label, listing_match_key, supplier_match_key
 from stockroom.operators.snapshots import latest_run
+from stockroom.session import materialize
 
 LATEST_RUN_COLUMNS = [
     "scrape_run_id",
@@ -101,7 +102,8 @@ def prefix_keys(products: DataFrame, listings: DataFrame) -> DataFrame:
     """Match key of every distinct supplier and listing title, with how many titles share it.
 
     The sharing count is a grouped count joined back, not a window, so a key shared by
-    many titles is counted with a partial aggregate instead of being gathered whole.
+    many titles is counted with a partial aggregate instead of being gathered whole. The counts are
+    stored first: adaptive execution can then split the titles of such a key over several tasks.
     """
     supplier = (
         products.filter(F.col("title").isNotNull())
@@ -116,7 +118,7 @@ def prefix_keys(products: DataFrame, listings: DataFrame) -> DataFrame:
         .withColumn("match_key", listing_match_key("title"))
     )
     titles = supplier.unionByName(listing)
-    sharing = titles.groupBy("side", "match_key").agg(F.count(F.lit(1)).alias("titles_sharing_key"))
+    sharing = materialize(titles.groupBy("side", "match_key").agg(F.count(F.lit(1)).alias("titles_sharing_key")))
     return titles.join(sharing, ["side", "match_key"]).select("side", "title", "match_key", "titles_sharing_key")
 
 

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from stockroom.functions import sheets as S
 from stockroom.functions import values as V
 
+#: Tasks over which the rows of one header layout are dealt.
+SALTS = 64
+
 
 def with_names(rows: DataFrame, wanted: Sequence[str] = (), keep: str = "last") -> DataFrame:
     """Add ``names``, the cleaned column names of each row's sheet, and with ``wanted``
@@ -23,11 +26,12 @@ def with_names(rows: DataFrame, wanted: Sequence[str] = (), keep: str = "last")
     absent).
 
     All rows of a sheet share one header row, so names and positions are worked out
-    once per distinct header layout and joined back on the layout; the few layouts
-    make a small side that adaptive execution broadcasts. Per row only the cells are
-    read. The layout key is the headers' JSON text, which also matches NULL headers.
+    once per distinct header layout and joined back on the layout. Nearly all rows can
+    share one layout, so they are dealt over SALTS tasks, and each task gets the layout. Per row
+    only the cells are read. The layout key is the headers' JSON text, which also matches NULL headers.
     """
-    keyed = rows.withColumn("_layout", F.to_json("headers"))
+    salt = F.pmod(F.xxhash64("row_index"), F.lit(SALTS)).cast("int")
+    keyed = rows.withColumns({"_layout": F.to_json("headers"), "_salt": salt})
     layouts = keyed.select("_layout", "headers").dropDuplicates(["_layout"]).select(
         "_layout", S.clean_names("headers").alias("names")
     )
@@ -35,7 +39,8 @@ def with_names(rows: DataFrame, wanted: Sequence[str] = (), keep: str = "last")
         names = F.col("names")
         unique = list(dict.fromkeys(wanted))
         layouts = layouts.withColumn("positions", F.struct(*[S.winner_index(names, w, keep).alias(w) for w in unique]))
-    return keyed.join(layouts, "_layout").drop("_layout")
+    layouts = layouts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return keyed.join(layouts, ["_layout", "_salt"]).drop("_layout", "_salt")
 
 
 def _aliases(table: dict[str, tuple[str, ...]]) -> list[str]:
@@ -154,15 +159,16 @@ def sheet_row_triage(inventory_rows: DataFrame, order_rows: DataFrame, statement
 
 
 def money_texts(inventory_rows: DataFrame, order_rows: DataFrame, statement_rows: DataFrame) -> DataFrame:
-    """Distinct non-NULL texts the loads read as money, each with its value."""
-    inv = resolve_aliases(inventory_rows)
-    orders = bind_order_columns(order_rows)
-    st = statement_fields(statement_rows)
-    texts = (
-        inv.select(F.explode(F.array(*[F.col(c) for c in S.INVENTORY_MONEY])).alias("raw_text"))
-        .unionByName(orders.select(F.explode(F.array(*[F.col(c) for c in S.ORDER_MONEY])).alias("raw_text")))
-        .unionByName(st.select(F.explode(F.array(*[F.col(f"raw_{c}") for c in S.STATEMENT_MONEY])).alias("raw_text")))
-    )
+    """Distinct non-NULL texts in the columns the loads read as money, missing markers included, each with its value."""
+
+    def alias_cells(rows: DataFrame, table: dict[str, tuple[str, ...]], fields: Sequence[str], keep: str) -> DataFrame:
+        aliases = list(dict.fromkeys(a for f in fields for a in table[f]))
+        cells = [S.cell_at(F.col("cells"), F.col("positions")[a]) for a in aliases]
+        return with_names(rows, aliases, keep).select(F.explode(F.array(*cells)).alias("raw_text"))
+
+    inventory = alias_cells(inventory_rows.filter(F.col("sheet_index") == 0), S.INVENTORY_ALIASES, S.INVENTORY_MONEY, "last")
+    orders = bind_order_columns(order_rows).select(F.explode(F.array(*S.ORDER_MONEY)).alias("raw_text"))
+    texts = inventory.unionByName(orders).unionByName(alias_cells(statement_rows, S.STATEMENT_ALIASES, S.STATEMENT_MONEY, "first"))
     return texts.filter(F.col("raw_text").isNotNull()).distinct().withColumn("value", V.clean_money("raw_text"))
 
 

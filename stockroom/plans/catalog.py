@@ -63,11 +63,12 @@ def load_supplier_catalog(
     folder: str,
     at: dt.datetime | None = None,
     profile: ShopProfile = DEFAULT_PROFILE,
-    namespace: str | None = None,
+    namespace: str = warehouse.DEFAULT_NAMESPACE,
+    crawl_id: str | None = None,
 ) -> DataFrame:
-    """supplier_products rows of every stored crawl, one run per crawl; appended to the
-    warehouse's supplier_products when ``namespace`` is given."""
-    load = catalog.load_supplier_catalog(_pages(spark, folder), at, profile)
-    if namespace:
-        warehouse.append_snapshot(load, "supplier_products", namespace)
-    return load
+    """supplier_products rows of one stored crawl, or of every one, one run per crawl, appended to the
+    warehouse's supplier_products."""
+    pages = _pages(spark, folder)
+    if crawl_id is not None:
+        pages = pages.filter(F.col("crawl_id") == crawl_id)
+    return warehouse.append_load(catalog.load_supplier_catalog(pages, at, profile), "supplier_products", namespace)

@@ -1,7 +1,9 @@
 """The warehouse: a namespace holding the four stored tables, and the ways in and out of it.
 
 Tables are plain Parquet tables in the session catalog, created with the fixed
-column order, types and NOT NULL rules of ``stockroom.tables``. Loads only ever
+column order, types and NOT NULL rules of ``stockroom.tables``. Each lies in
+``<namespace's folder>/<table>.parquet``, where the reports and the incremental refresh
+find it too (``folder_of`` names the folder). Loads only ever
 append. Every append first conforms the frame to the table (order, types) and fails
 the whole load, writing nothing, if a NOT NULL column holds a NULL.
 """
@@ -14,6 +16,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.session import materialize
 from stockroom.tables import STORED_TABLES, ddl, read_table
 
 DEFAULT_NAMESPACE = "stockroom"
@@ -38,11 +41,22 @@ def init_warehouse(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE, loca
 
 
 def create_tables(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE, location: str | None = None) -> None:
-    """``CREATE ... IF NOT EXISTS`` for the namespace and the four tables."""
+    """``CREATE ... IF NOT EXISTS`` for the namespace and the four tables.
+
+    Rows already stored in the tables' folders belong to them, also where the catalog is new.
+    """
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(namespace)}{where}")
     for table, columns in STORED_TABLES.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name(table, namespace)} ({ddl(columns)}) USING parquet")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table_name(table, namespace)} ({ddl(columns)}) USING parquet "
+            f"OPTIONS (recursiveFileLookup 'true') LOCATION '{folder_of(spark, namespace)}/{table}.parquet'"
+        )
+
+
+def folder_of(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> str:
+    """The folder that holds the namespace's tables, for reports and for the refresh."""
+    return spark.catalog.getDatabase(_quote(namespace)).locationUri.rstrip("/")
 
 
 def describe_tables(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -85,6 +99,13 @@ def append_snapshot(df: DataFrame, table: str, namespace: str = DEFAULT_NAMESPAC
     return int(seen.get.get("rows", 0) or 0)
 
 
+def append_load(load: DataFrame, table: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Append a load to a stored table and return its rows; the load is computed once."""
+    load = materialize(load)
+    append_snapshot(load, table, namespace)
+    return load
+
+
 def append_to_folder(df: DataFrame, table: str, path: str) -> None:
     """Write one load to its own folder (``path``), replacing an earlier attempt of the same load."""
     conform(df, table).write.mode("overwrite").parquet(path)
@@ -103,7 +124,11 @@ def query_tables(
     the warehouse namespace, and are registered as temporary views under their own
     names. Parameters are bound by Spark (``:name`` markers), never pasted into the text.
     """
+    if not folder:
+        create_tables(spark, namespace)
     for table in STORED_TABLES:
+        if not folder:
+            spark.catalog.refreshTable(table_name(table, namespace))
         frame = read_table(spark, folder, table) if folder else spark.table(table_name(table, namespace))
         frame.createOrReplaceTempView(table)
     return spark.sql(sql, args=dict(args or {}))

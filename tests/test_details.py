@@ -44,3 +44,12 @@ def test_statement_loads_of_one_second_differ(spark, sf_small):
     rows, at = read_table(spark, sf_small, "statement_sheets"), loaders.load_time()
     ids = {loaders.load_weekly_statements(rows, at).select(F.first("import_run_id")).first()[0] for _ in range(2)}
     assert len(ids) == 2
+
+
+def test_money_texts_include_missing_markers(spark):
+    from stockroom.operators.sheets import money_texts
+
+    layout = "source_filename string, store_name string, sheet_name string, sheet_index int, row_index int, headers array<string>, cells array<string>"
+    rows = [("a.xlsx", "Shop", "Sheet1", 0, k, ["SKU ID", "Selling Price"], ["1", price]) for k, price in enumerate(["N/A", "KES 1,299.50", None])]
+    sheet, none = spark.createDataFrame(rows, layout), spark.createDataFrame([], layout)
+    assert {r.raw_text: r.value and float(r.value) for r in money_texts(sheet, none, none).collect()} == {"N/A": None, "KES 1,299.50": 1299.5}

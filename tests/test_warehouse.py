@@ -65,3 +65,44 @@ def test_load_jobs_append_to_the_warehouse(spark, sf_small):
     assert spark.table("wh_loads.listings").count() == load.count() > 0
     sheets.load_inventory_export(spark, sf_small, at, namespace="wh_loads")
     assert spark.table("wh_loads.listings").count() == 2 * load.count()
+
+
+def test_loads_refresh_and_reports_share_the_tables(spark, sf_small, scratch_dir):
+    from stockroom.plans import catalog, reconcile, sheets
+    from stockroom.streaming.refresh import incremental_refresh
+
+    shared = "wh_shared"
+    loads = {
+        "listings": sheets.load_inventory_export(spark, sf_small, namespace=shared),
+        "completed_orders": sheets.load_order_export(spark, sf_small, namespace=shared),
+        "statement_lines": sheets.load_weekly_statements(spark, sf_small, namespace=shared),
+        "supplier_products": catalog.load_supplier_catalog(spark, sf_small, namespace=shared),
+    }
+    counts = {table: load.count() for table, load in loads.items()}
+    folder = warehouse.folder_of(spark, shared)
+    assert all(read_table(spark, folder, table).count() == n > 0 for table, n in counts.items())
+    assert reconcile.inventory_actions(spark, folder).columns[-1] == "action_type"
+
+    read_table(spark, sf_small, "order_sheets").write.parquet(f"{scratch_dir}/landing/order_sheets")
+    for other in ("inventory_sheets", "statement_sheets", "collection_pages"):
+        read_table(spark, sf_small, other).limit(0).write.parquet(f"{scratch_dir}/landing/{other}")
+    incremental_refresh(spark, f"{scratch_dir}/landing", folder, f"{scratch_dir}/checkpoint")
+    orders = warehouse.query_tables(spark, "SELECT count(*) AS n FROM completed_orders", namespace=shared).first().n
+    assert orders > counts["completed_orders"]
+
+
+def test_a_new_catalog_finds_earlier_loads(spark, sf_small):
+    listings = read_table(spark, sf_small, "listings")
+    n = warehouse.append_snapshot(listings, "listings", "wh_again")
+    spark.sql("DROP TABLE wh_again.listings")  # forgets the table, as the end of a session without a metastore does
+    assert warehouse.append_snapshot(listings, "listings", "wh_again") == n
+    assert spark.table("wh_again.listings").count() == 2 * n
+
+
+def test_one_crawl_can_be_loaded_alone(spark, sf_small):
+    from stockroom.plans import catalog
+
+    crawl = read_table(spark, sf_small, "collection_pages").agg(F.min("crawl_id")).first()[0]
+    load = catalog.load_supplier_catalog(spark, sf_small, namespace="wh_crawl", crawl_id=crawl)
+    assert load.select("scrape_run_id").distinct().count() == 1
+    assert catalog.load_supplier_catalog(spark, sf_small, namespace="wh_crawl", crawl_id="no such crawl").count() == 0

@@ -129,13 +129,15 @@ def connected(edges: DataFrame) -> DataFrame:
 
     Each turn ties a node's larger neighbours, then its smaller ones, to the smallest it
     knows, until nothing changes. Rounds grow with the logarithm of a component's size.
+    One node can have links to a large part of all others. Both sides of each join are stored, not
+    aggregated on the way, so that adaptive execution can split such a node's links over many tasks.
     """
     seen = None
     while True:
         both = edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        least = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("least"))
-        up = both.join(least, "high").where("low > high").select(F.col("low").alias("high"), F.col("least").alias("low"))
-        lowest = up.groupBy("high").agg(F.min("low").alias("least"))
+        least = materialize(both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("least")))
+        up = materialize(both.where("low > high").join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low")))
+        lowest = materialize(up.groupBy("high").agg(F.min("low").alias("least")))
         down = up.join(lowest, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
         edges = materialize(down.union(lowest).distinct())
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()

@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -148,6 +148,12 @@ def connected(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("high").alias("fingerprint"), F.col("low").alias("root")).union(roots)
 
 
+def grouped(prints: DataFrame, distance: int) -> DataFrame:
+    """``prints`` of distinct fingerprints with the ``root`` of each one's group; one without links is its own."""
+    groups = near_groups(prints.select("fingerprint"), distance)
+    return prints.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:
     """Each document's fingerprint and the smallest key that it reaches over links.
 
@@ -155,9 +161,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     ``docs``, repeated ones too. Wordless texts have fingerprint 0 and are linked like any other.
     """
     marked = materialize(docs.select(F.col(key).alias("key"), fingerprint(F.col(text), shingle).alias("fingerprint")))
-    prints = marked.groupBy("fingerprint").agg(F.min("key").alias("first"))
-    groups = near_groups(prints.select("fingerprint"), distance)
-    rooted = prints.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = grouped(marked.groupBy("fingerprint").agg(F.min("key").alias("first")), distance)
     firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     ids = rooted.join(firsts, "root").select("fingerprint", "component_id")
     return marked.join(ids, "fingerprint").select(
@@ -166,7 +170,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 
 def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest key, once."""
-    found = near_duplicates(docs, key, text, shingle, distance)
-    firsts = found.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(firsts, key, "left_semi").dropDuplicates([key])
+    """``docs`` with one row of each near-duplicate group: the one with the smallest key, null keys last.
+
+    Rows of equal key are told apart by fingerprint, then by text, so a key may be null or stand for several texts.
+    """
+    rows = docs.select(F.struct("*").alias("row"), fingerprint(F.col(text), shingle).alias("fingerprint"))
+    marked = materialize(rows.select("fingerprint", F.col("row")[key].alias("key")))
+    rooted = grouped(marked.groupBy("fingerprint").agg(F.min("key").alias("first")), distance)
+    smallest = F.min(F.struct(F.col("first").isNull().alias("none"), "first", "fingerprint"))
+    chosen = rooted.groupBy("root").agg(smallest.alias("smallest")).select("smallest.fingerprint")
+    # Exact copies go before rows are sent on: each task hands on one row of a fingerprint.
+    in_order = Window.partitionBy("fingerprint").orderBy(F.col("row")[key].asc_nulls_last(), F.col("row")[text])
+    distinct = rows.withColumn("nth", F.row_number().over(in_order)).where("nth = 1")
+    return distinct.join(chosen, "fingerprint", "left_semi").select("row.*")

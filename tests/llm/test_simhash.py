@@ -5,6 +5,7 @@ import random
 from xxhash import xxh64_intdigest
 
 from stockroom.llm import simhash
+from tests.llm.conftest import made_up
 
 
 def by_hand(text: str | None) -> int:
@@ -69,3 +70,10 @@ def test_one_document_of_a_group_stays(docs, no_docs):
     found = {r["component_id"] for r in simhash.near_duplicates(docs).collect()}
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(found)
     assert simhash.keep_first(no_docs).count() == 0
+
+
+def test_rows_without_a_key_of_their_own_stay(spark):
+    a, b, c, d, e = made_up(5, seed=6)
+    rows = [(None, a), (None, b), (None, b), (1, b), (2, c), (2, d), (2, b), (3, c), (None, e), (None, e)]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, a), (1, b), (2, c), (2, d), (None, e)], key=str)

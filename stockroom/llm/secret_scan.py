@@ -97,7 +97,18 @@ def is_openssh_key(data: bytes) -> bool:
 
 
 def is_key(data: bytes) -> bool:
-    return is_der_key(data) or is_openssh_key(data)
+    """A private key in binary form, or a text that holds one as a key block."""
+    return is_der_key(data) or is_openssh_key(data) or b"-----BEGIN " in data and any(key_blocks(data.decode("latin-1")))
+
+
+def key_blocks(text: str) -> Iterator[tuple[int, int]]:
+    """Where blocks between BEGIN and END lines hold a private key. Inside quotes, their lines may end in a written-out ``\\n``."""
+    for m in PEM.finditer(text):
+        lines = re.sub(r"\\+[nr]", "\n", m[2]).replace("\\/", "/")
+        body = from_base64(re.sub(r"(?m)^[A-Za-z-]+:.*$", "", lines))
+        # A body under a password can't be looked into: its header says so.
+        if is_key(body) or "ENCRYPTED" in m[0] and body:
+            yield m.span()
 
 
 def is_signed_token(header: str, payload: str) -> bool:
@@ -111,13 +122,7 @@ def is_signed_token(header: str, payload: str) -> bool:
 
 def confirmed_spans(text: str) -> Iterator[Span]:
     """Key blocks, bare encoded keys outside of them, and signed tokens; each is decoded and checked."""
-    blocks = []
-    if "-----BEGIN " in text:
-        for m in PEM.finditer(text):
-            body = re.sub(r"(?m)^[A-Za-z-]+:.*$", "", m[2])
-            # A body under a password can't be looked into: its header says so.
-            if is_key(from_base64(body)) or "ENCRYPTED" in m[0] and from_base64(body):
-                blocks.append(m.span())
+    blocks = list(key_blocks(text)) if "-----BEGIN " in text else []
     yield from (("pem", *span) for span in blocks)
     for pattern, decode in ((ENCODED, from_base64), (HEX_KEY, bytes.fromhex)):
         for m in pattern.finditer(text):

@@ -67,6 +67,21 @@ def test_structure_confirms_keys_and_tokens():
     assert kinds(f"{encoded({'typ': 'x', 'kind': 'none'})}.{encoded({'sub': 1})}.c2ln") == []
 
 
+def test_key_files_inside_other_files():
+    as_text = base64.b64encode(KEY).decode()
+    block = f"-----BEGIN PRIVATE KEY-----\n{as_text[:64]}\n{as_text[64:]}\n-----END PRIVATE KEY-----\n"
+    for line_end in ("\\n", "\\r\\n", "\\\\n"):
+        quoted = block.replace("\n", line_end)
+        assert secret_scan.scan_text(f'{{"k": "{quoted}"}}') == [("pem", 7, 7 + len(quoted) - len(line_end))]
+    assert kinds(json.dumps(block).replace("/", "\\/")) == ["pem"]
+    for file in (block, json.dumps({"private_key": block})):
+        stored = base64.b64encode(file.encode()).decode()
+        assert secret_scan.scan_text(f"tls.key: {stored}\n") == [("key", 9, 9 + len(stored))]
+    # The same with a broken key, and with a public one.
+    assert kinds(base64.b64encode(block.replace(as_text[:8], "AAAAAAAA").encode()).decode()) == []
+    assert kinds(base64.b64encode(block.replace("PRIVATE", "PUBLIC").encode()).decode()) == []
+
+
 def test_plain_patterns():
     text = 'é Token = "abc123def" api_key:short AKIA' + "A" * 16 + " secret=token:abcdef PASSWD=1.2.3.4 " + "0a" * 12 + " ſecret=abcdefg"
     found = [(k, text[a:b]) for k, a, b in secret_scan.scan_text(text)]

@@ -21,8 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[^\W\d_]+")
-#: Hashed features; words that a worker remembers.
-SIZE, REMEMBERED = 1 << 17, 1 << 18
+#: Hashed features; words that a worker remembers, and characters that it looks at together, with up to 64 and 4 languages.
+SIZE, REMEMBERED, TOGETHER = 1 << 17, 1 << 18, 1 << 22
+#: Texts of each language to learn from, at least, where there are so many.
+FEWEST = 20
 #: What texts without a letter are.
 UNDETERMINED = "und"
 
@@ -43,7 +45,7 @@ class Model:
 
     def word_scores(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """A row of ``known`` for each word (-1 if it has no letter), and ``known``: weights by language, greatest 1."""
-        if self.known is None or len(self.places) > REMEMBERED:
+        if self.known is None or len(self.places) > REMEMBERED * 64 // max(64, len(self.languages)):
             self.places, self.known = {}, np.ones((0, len(self.languages)), np.float32)
         if new := [w for w in dict.fromkeys(words) if w not in self.places]:
             letters = [w for w in new if w.isalpha() or any(map(str.isalpha, w))]
@@ -121,9 +123,11 @@ def fit(texts: list[str], labels: list[str], span: int = 24, rounds: int = 4, se
     for words, label in zip(split, labels):
         counts[label].update(words)
     lexicon: dict[str, list[int]] = {}
-    for k, lang in enumerate(languages[:64]):
+    for k, lang in enumerate(languages):
+        # Lexicons beyond the first places share the hashed ones.
+        place = k if k < 64 else 64 + crc32(f"lexicon {lang}".encode()) % (SIZE - 64)
         for word, _ in counts[lang].most_common(500):
-            lexicon.setdefault(word, []).append(k)
+            lexicon.setdefault(word, []).append(place)
     spans = [(words[k : k + span], languages.index(label)) for words, label in zip(split, labels) for k in range(0, len(words), span)]
     model = Model(languages, lexicon, np.zeros((SIZE, len(languages))), np.zeros((len(languages), len(languages))))
     steps, change_steps = np.full(SIZE, 1e-6), 1e-6
@@ -155,8 +159,9 @@ def fit(texts: list[str], labels: list[str], span: int = 24, rounds: int = 4, se
             model.weights[touched] += 0.5 * slope / np.sqrt(steps[touched])[:, None] - 1e-4 * model.weights[touched]
             # Changes: those seen less those expected, by the probabilities of neighbouring words.
             inner = np.setdiff1d(np.arange(1, len(words)), np.cumsum(lengths))
-            pair = chance[inner - 1, :, None] * changes * chance[inner, None, :]
-            expected = (pair / pair.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+            before, after = chance[inner - 1], chance[inner]
+            total = ((before @ changes) * after).sum(axis=1, keepdims=True)
+            expected = changes * ((before / total).T @ after)
             seen = np.zeros_like(expected)
             np.add.at(seen, (truth[inner - 1], truth[inner]), 1)
             change_steps += ((seen - expected) ** 2).sum()
@@ -166,21 +171,23 @@ def fit(texts: list[str], labels: list[str], span: int = 24, rounds: int = 4, se
 
 
 def learn(docs: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id", texts: int = 2000, words: int = 200) -> Model:
-    """Learn from a sample of the labelled rows of ``docs``.
+    """Learn every language that labels the rows of ``docs``, from a sample of them.
 
     About ``texts`` rows are taken, the same number of each language as far as there are so many, and up to
-    ``words`` words from the middle of each: so what reaches the driver is bounded. Rows are chosen by a hash of their key.
+    ``words`` words from the middle of each: so what reaches the driver is bounded. With many languages it is more rows, about
+    ``FEWEST`` of each. Rows are chosen by a hash of their key and text. The model takes half a megabyte for each language.
     """
-    labelled = docs.where(F.col(label).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
-    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().orderBy(F.desc("count")).limit(64).collect()}
+    labelled = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull())
+    labelled = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
+    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if not counts:
         return Model([UNDETERMINED], {}, np.zeros((SIZE, 1), np.float32), np.zeros((1, 1)))
-    each = texts / len(counts)
+    each = max(texts / len(counts), FEWEST)
     rate = F.element_at(F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, each / n))), F.col("label"))
-    chosen = labelled.where(F.pmod(F.xxhash64("key", F.lit("sample")), F.lit(1 << 20)) < rate * (1 << 20)).where(F.col("label").isin(*counts))
+    chosen = labelled.where(F.pmod(F.xxhash64("key", F.lit("sample"), "text"), F.lit(1 << 20)) < rate * (1 << 20))
     split = F.split("text", r"\s+")
     middle = F.slice(split, F.greatest(F.lit(1), ((F.size(split) - words) / 2).cast("int")), words)
-    rows = chosen.where("text is not null").select("key", F.array_join(middle, " ").alias("text"), "label").orderBy("key", "text").limit(2 * texts).collect()
+    rows = chosen.select("key", F.array_join(middle, " ").alias("text"), "label").orderBy("key", "text").limit(int(2 * each * len(counts))).collect()
     return fit([r["text"] for r in rows], [r["label"] for r in rows])
 
 
@@ -202,7 +209,7 @@ def identify(text: Column, model: Model) -> Column:
     @F.arrow_udf("struct<lang: string, score: double>")
     def found(texts: pa.Array) -> pa.Array:
         lang, score = [], []
-        for part in portions(texts):
+        for part in portions(texts, TOGETHER * 4 // max(4, len(model.languages))):
             owner, chances, lengths = word_chances(part, model)
             shares = np.zeros((len(part), len(model.languages)))
             np.add.at(shares, owner, chances)
@@ -220,7 +227,7 @@ def label_words(text: Column, model: Model) -> Column:
     @F.arrow_udf("array<struct<lang: string, words: int>>")
     def found(texts: pa.Array) -> pa.Array:
         rows = []
-        for part in portions(texts):
+        for part in portions(texts, TOGETHER * 4 // max(4, len(model.languages))):
             owner, chances, lengths = word_chances(part, model)
             for labels in np.split(chances.argmax(axis=1), np.cumsum(lengths)[:-1]):
                 ends = np.append(np.flatnonzero(np.diff(labels)) + 1, len(labels)) if len(labels) else np.empty(0, int)
@@ -230,7 +237,7 @@ def label_words(text: Column, model: Model) -> Column:
     return found(text)
 
 
-def portions(texts: pa.Array, size: int = 1 << 22) -> Iterator[list[str | None]]:
+def portions(texts: pa.Array, size: int) -> Iterator[list[str | None]]:
     """The texts in groups of about ``size`` characters, to bound what is held at once."""
     group, total = [], 0
     for text in (t.as_py() for t in texts):

@@ -39,6 +39,17 @@ def test_words_of_another_language_keep_their_label(spark, docs, no_docs):
     assert language.keep_known(no_docs, language.learn(no_docs)).count() == 0
 
 
+def test_every_labelled_language_is_learned(spark):
+    r = random.Random(2)
+    endings = {f"l{k:02}": " ".join("".join(r.choice("cfghjpqvwxyz") for _ in range(3)) for _ in range(3)) for k in range(70)}
+    # The last languages are the rarest ones.
+    rows = [(k, speech(r, e, 30), lang) for lang, e in endings.items() for k in range(12 if lang < "l60" else 8)]
+    model = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"), texts=100)
+    assert model.languages == list(endings)
+    tests = spark.createDataFrame([(speech(r, e, 25), lang) for lang, e in endings.items() for _ in range(2)], "text string, lang string")
+    assert tests.where(language.identify(F.col("text"), model)["lang"] == F.col("lang")).count() >= 133
+
+
 def test_marginals_sum_over_all_labellings():
     random_ = np.random.default_rng(1)
     lengths, changes = np.array([3, 0, 1, 4]), random_.random((2, 2)) + 0.1

@@ -176,6 +176,7 @@ def learn(docs: DataFrame, text: str = "text", label: str = "lang", key: str = "
     About ``texts`` rows are taken, the same number of each language as far as there are so many, and up to
     ``words`` words from the middle of each: so what reaches the driver is bounded. With many languages it is more rows, about
     ``FEWEST`` of each. Rows are chosen by a hash of their key and text. The model takes half a megabyte for each language.
+    Without any label, the model knows no language: all texts with a letter are ``und`` with score 1.
     """
     labelled = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull())
     labelled = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
@@ -251,6 +252,11 @@ def portions(texts: pa.Array, size: int) -> Iterator[list[str | None]]:
 
 
 def keep_known(docs: DataFrame, model: Model, text: str = "text", least: float = 0.5) -> DataFrame:
-    """``docs`` without those that have no letter, or no language for at least the share ``least`` of their words."""
+    """``docs`` without those that have no letter, or no language for at least the share ``least`` of their words.
+
+    A model that was learned without labels can't tell languages apart: then all documents with a letter stay.
+    """
     found = identify(F.col(text), model)
+    if model.languages == [UNDETERMINED]:
+        return docs.where(found["score"] > 0)
     return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= least))

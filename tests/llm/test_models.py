@@ -50,6 +50,13 @@ def test_every_labelled_language_is_learned(spark):
     assert tests.where(language.identify(F.col("text"), model)["lang"] == F.col("lang")).count() >= 133
 
 
+def test_without_labels_all_texts_with_letters_stay(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_known(unlabelled, language.learn(unlabelled))
+    with_letters = [x["text"] for x in docs.collect() if any(map(str.isalpha, x["text"] or ""))]
+    assert sorted(x["text"] for x in kept.collect()) == sorted(with_letters)
+
+
 def test_marginals_sum_over_all_labellings():
     random_ = np.random.default_rng(1)
     lengths, changes = np.array([3, 0, 1, 4]), random_.random((2, 2)) + 0.1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import ahocorasick
@@ -10,10 +11,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Terms of which one is enough to reject an address.
-STRICT = ("porn", "porno", "xxx", "hentai", "camgirls", "escorts", "milf", "onlinecasino", "warez", "viagra")
+STRICT = (
+    *("porn", "porno", "porns", "pornos", "xxx", "hentai", "camgirl", "camgirls", "escorts", "milf", "milfs", "onlinecasino", "onlinecasinos"),
+    *("warez", "viagra", "cialis"),
+)
+#: Terms that name an unwanted topic: one is enough in the host, which speaks for the whole site; elsewhere they are like soft ones.
+TOPICS = (
+    *("adult", "adults", "sex", "sexy", "nude", "nudes", "naked", "erotic", "erotica", "fetish", "webcams", "hookup", "hookups", "nsfw"),
+    *("casino", "casinos", "poker", "bet", "bets", "betting", "gambling", "gamble", "slots", "jackpot", "jackpots", "roulette", "blackjack", "baccarat", "bingo", "lotto"),
+    *("pill", "pills", "meds", "levitra", "kamagra", "tramadol", "xanax", "steroids"),
+    *("spam", "spams", "spammer", "spammers", "crack", "cracks", "cracked", "keygen", "keygens", "torrent", "torrents"),
+)
 #: Terms of which several different ones are needed.
-SOFT = ("adult", "sex", "sexy", "nude", "naked", "hot", "girls", "dating", "casino", "poker", "betting", "slots", "bonus", "pills", "crack", "keygen", "torrent", "free")
+SOFT = (
+    *("hot", "girls", "dating", "escort"),
+    *("bonus", "bonuses", "slot", "win", "wins", "odds", "wager", "wagers", "lottery"),
+    *("rx", "pharma", "pharmacy", "pharmacies"),
+    *("free", "cheap", "cheapest", "prize", "prizes"),
+)
 SOFT_NEEDED = 2
+HOST = re.compile(r"(?s).*?://([^/?#]*)")
 #: (host and path, verdict): a rule holds for its host and all subdomains where the path starts with the rule's.
 RULES = (
     ("com/", "allow"),
@@ -50,34 +67,39 @@ def rule_for(host: Column, path: Column, rules: tuple[tuple[str, str], ...] = RU
 
 
 @lru_cache(maxsize=4)
-def automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
+def automaton(strict: tuple[str, ...], topics: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
+    """Finds all terms, each with whether one is enough in the host, and elsewhere."""
     found = ahocorasick.Automaton()
-    for terms, is_strict in ((soft, False), (strict, True)):
+    for terms, in_host, anywhere in ((soft, False, False), (topics, True, False), (strict, True, True)):
         for term in terms:
-            found.add_word(term, (term, is_strict))
+            found.add_word(term, (term, in_host, anywhere))
     found.make_automaton()
     return found
 
 
-def unwanted_terms(url: str, terms: ahocorasick.Automaton) -> tuple[int, int]:
-    """How many different strict and soft terms stand in an address as words of their own: no letter or digit touches them."""
-    strict, soft = set(), set()
-    text = url.lower()
-    for end, (term, is_strict) in terms.iter(text):
+def is_unwanted(url: str, terms: ahocorasick.Automaton, needed: int) -> bool:
+    """Whether one term is enough where it stands, or ``needed`` different ones stand in an address. No letter or digit touches a term."""
+    text, seen = url.lower(), set()
+    authority = HOST.match(text)
+    first, last = authority.span(1) if authority else (0, 0)
+    for end, (term, in_host, anywhere) in terms.iter(text):
         start = end + 1 - len(term)
         if not (text[start - 1 : start].isalnum() or text[end + 1 : end + 2].isalnum()):
-            (strict if is_strict else soft).add(term)
-    return len(strict), len(soft)
+            if anywhere or in_host and first <= start < last:
+                return True
+            seen.add(term)
+    return len(seen) >= needed
 
 
-def vocabulary_verdict(url: Column, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT, soft_needed: int = SOFT_NEEDED) -> Column:
-    """``block`` for one strict term or ``soft_needed`` different soft ones, else ``allow``. Null and empty addresses are allowed."""
+def vocabulary_verdict(
+    url: Column, strict: tuple[str, ...] = STRICT, topics: tuple[str, ...] = TOPICS, soft: tuple[str, ...] = SOFT, soft_needed: int = SOFT_NEEDED
+) -> Column:
+    """``block`` for one strict term, one topic in the host or ``soft_needed`` different terms, else ``allow``. Null and empty addresses are allowed."""
 
     @F.arrow_udf("string")
     def judged(urls: pa.Array) -> pa.Array:
-        terms = automaton(strict, soft)
-        counts = (unwanted_terms(u or "", terms) for u in urls.to_pylist())
-        return pa.array(["block" if n_strict or n_soft >= soft_needed else "allow" for n_strict, n_soft in counts], pa.string())
+        terms = automaton(strict, topics, soft)
+        return pa.array(["block" if is_unwanted(u or "", terms, soft_needed) else "allow" for u in urls.to_pylist()], pa.string())
 
     return judged(url)
 

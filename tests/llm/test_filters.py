@@ -31,6 +31,15 @@ def test_rules_and_vocabulary(spark):
     assert url_filter.judge(pages.limit(0)).count() == 0
 
 
+def test_one_topic_in_the_host_is_enough(spark):
+    blocked = ["http://adult-x.b.net/1", "https://m.casino-win.b.org/en/", "http://free-bets.b.net", "http://cheap-pills.b.org/", "http://spam-farm.b.org/", "http://poker.b.net?x"]
+    blocked += ["http://b.org/cheap/pharmacy", "http://b.net/bets?bonus"]
+    allowed = ["http://free.b.net/", "http://b.net/adult", "http://b.org/x://casino", "http://alphabets.b.net/", "http://essex.b.org/win", "casino"]
+    rows = [(u, "block") for u in blocked] + [(u, "allow") for u in allowed]
+    found = url_filter.judge(spark.createDataFrame(rows, "url string, wanted string"), key="url").collect()
+    assert {r["url"]: r["verdict"] for r in found} == dict(rows)
+
+
 def der(tag: int, *parts: bytes) -> bytes:
     body = b"".join(parts)
     size = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2, "big")

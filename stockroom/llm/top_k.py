@@ -1,7 +1,7 @@
 """Exact nearest vectors by inner product: tiles of queries and shards, multiplied as matrices.
 
-Queries are cut into blocks of a fixed size. Each task reads its shard of the vectors once
-for a group of blocks, keeps every query's best of what it has seen, and hands on a list for each query.
+Queries are dealt into blocks and vectors into shards, both of bounded size whatever their ids are. Every block meets
+every shard in a group of its own, which keeps each query's best of the shard.
 The lists of a block are then merged in a tree, a few at a time.
 """
 
@@ -11,15 +11,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.session import materialize
 
-#: Vectors in a tile, queries in a block, query components (of 8 bytes) sent to the tasks at once, lists merged at once.
-SHARD, QUERIES, SENT, FAN_IN = 4096, 1024, 4_000_000, 16
-LISTS = "block int, task int, size int, query binary, vec binary, score binary"
+#: Vectors and queries in a tile, components (of 8 bytes) in a block or shard on average, lists merged at once.
+SHARD, QUERIES, HELD, FAN_IN = 4096, 1024, 4_000_000, 16
+LISTS = "block long, task int, size int, query binary, vec binary, score binary"
+KINDS = pa.schema([("block", pa.int64()), ("task", pa.int32()), ("size", pa.int32()), ("query", pa.binary()), ("vec", pa.binary()), ("score", pa.binary())])
 NOBODY = np.iinfo(np.int64).max
 
 
@@ -54,47 +54,54 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     Ties go to the smaller id. With fewer than ``k`` others, a query gets them all. Repeated rows each count.
     """
     whole = F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    queries = materialize(queries.where(whole & F.col("id").isNotNull()).select("id", "vector"))
-    vectors = vectors.where(whole & F.col("id").isNotNull()).select("id", "vector")
-    width = queries.agg(F.max(F.size("vector"))).first()[0] or 1
-    in_group = max(1, SENT // (width * QUERIES)) * QUERIES
-    groups = max(1, -(-queries.count() // in_group))
-    lists = None
-    # Groups by hash of the row: each goes to the tasks whole, and is of about the same bounded size.
-    for g in range(groups):
-        mine = queries.where(F.pmod(F.xxhash64("id"), F.lit(groups)) == g)
-        table = mine.toArrow()
-        ids, block = table["id"].combine_chunks().to_numpy(), matrix(table["vector"].combine_chunks(), width)
-        sent = queries.sparkSession.sparkContext.broadcast((g, ids, block))
-        found = vectors.mapInArrow(lambda batches, sent=sent: tiles(batches, sent.value, k), LISTS)
-        lists = found if lists is None else lists.union(found)
-    return unpacked(merged(materialize(lists), k), k)
-
-
-def tiles(batches: Iterator[pa.RecordBatch], sent: tuple[int, np.ndarray, np.ndarray], k: int) -> Iterator[pa.RecordBatch]:
-    """A task's best lists for each block of queries, after all tiles of its shard."""
-    group, query_ids, queries = sent
-    starts = range(0, len(query_ids), QUERIES)
-    kept = {s: (np.empty((len(query_ids[s : s + QUERIES]), 0)), np.empty((len(query_ids[s : s + QUERIES]), 0), np.int64)) for s in starts}
-    for batch in batches:
-        for at in range(0, len(batch), SHARD):
-            part = batch.slice(at, SHARD)
-            ids, shard = part.column(0).to_numpy(), matrix(part.column(1), queries.shape[1])
-            for s in starts:
-                scores = queries[s : s + QUERIES] @ shard.T
-                scores[query_ids[s : s + QUERIES, None] == ids] = -np.inf
-                all_ids = np.broadcast_to(ids, scores.shape)
-                tile = best(scores, all_ids, k)
-                kept[s] = best(np.hstack([kept[s][0], tile[0]]), np.hstack([kept[s][1], tile[1]]), k)
-    for s in starts:
-        if kept[s][0].size:
-            yield packed(group * 1_000_000 + s // QUERIES, TaskContext.get().partitionId(), query_ids[s : s + QUERIES], *kept[s])
+    queries, vectors = (
+        materialize(rows.where(whole & F.col("id").isNotNull()).select("id", "vector", F.monotonically_increasing_id().alias("place"))) for rows in (queries, vectors)
+    )
+    n_queries, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+    width, n_vectors = width or 1, vectors.count()
+    held = max(1, HELD // width)
+    blocks = max(1, -(-n_queries // held))
+    # Few vectors are dealt into smaller shards, so that all cores have some.
+    shards = max(1, -(-n_vectors // held), min(-(-n_vectors // SHARD), 4 * queries.sparkSession.sparkContext.defaultParallelism))
+    left = queries.select(dealt(blocks).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "place", "id", "vector")
+    right = vectors.select(
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), dealt(shards).alias("shard"), "id", F.slice("vector", 1, width).alias("vector")
+    )
+
+    def lists(key: tuple[pa.Scalar, ...], block: pa.Table, shard: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(tiles(key[0].as_py(), key[1].as_py(), block, shard, width, k), KINDS)
+
+    found = left.groupBy("block", "shard").cogroup(right.groupBy("block", "shard")).applyInArrow(lists, LISTS)
+    return unpacked(merged(materialize(found), k), k)
+
+
+def dealt(groups: int) -> Column:
+    """A group for each row by its ``place``, so rows of one id spread over all."""
+    return F.pmod(F.xxhash64("place"), F.lit(groups)).cast("int")
+
+
+def tiles(block: int, task: int, queries: pa.Table, vectors: pa.Table, width: int, k: int) -> Iterator[pa.RecordBatch]:
+    """The best lists of a block's queries in one shard. Queries stand in order of place, the same for every shard."""
+    if not len(queries) or not len(vectors):
+        return
+    queries = queries.sort_by("place")
+    for s in range(0, len(queries), QUERIES):
+        part = queries.slice(s, QUERIES)
+        query_ids, rows = part["id"].to_numpy(), matrix(part["vector"].combine_chunks(), width)
+        kept = np.empty((len(part), 0)), np.empty((len(part), 0), np.int64)
+        for at in range(0, len(vectors), SHARD):
+            tile = vectors.slice(at, SHARD)
+            ids = tile["id"].to_numpy()
+            scores = rows @ matrix(tile["vector"].combine_chunks(), width).T
+            scores[query_ids[:, None] == ids] = -np.inf
+            found = best(scores, np.broadcast_to(ids, scores.shape), k)
+            kept = best(np.hstack([kept[0], found[0]]), np.hstack([kept[1], found[1]]), k)
+        yield packed(block * HELD + s // QUERIES, task, query_ids, *kept)
 
 
 def packed(block: int, task: int, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
     row = {"block": block, "task": task, "size": scores.shape[1], "query": queries.tobytes(), "vec": ids.tobytes(), "score": scores.tobytes()}
-    kinds = pa.schema([("block", pa.int32()), ("task", pa.int32()), ("size", pa.int32()), ("query", pa.binary()), ("vec", pa.binary()), ("score", pa.binary())])
-    return pa.RecordBatch.from_pylist([row], kinds)
+    return pa.RecordBatch.from_pylist([row], KINDS)
 
 
 def opened(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

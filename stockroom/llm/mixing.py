@@ -62,12 +62,45 @@ def copies(
     """How often the mix takes each document: ``<key>, size, source_size, target, copies``, a row for each row of ``docs``.
 
     A document's size is its number of words (null: 0). Null is a source of its own. Documents of a source stand in order
-    of size, so that large and small ones get their share alike; documents of equal size and key are interchangeable.
+    of size, so that large and small ones get their share alike; equal documents are interchangeable. Keys may be null or repeated.
     """
+    # Sizes are stored first: sorting reads its input twice.
+    rows = materialize(sized(docs, key, text, source, F.lit(None).cast("int")))
+    found = taken(rows, weights, share, most, seed)
+    return found.select(F.col("key").alias(key), "size", "source_size", "target", "copies")
+
+
+def mix(
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    weights: tuple[float, ...] = (5, 2, 1),
+    share: float = 1.5,
+    most: float = 2.0,
+    seed: int = 7,
+) -> DataFrame:
+    """``docs`` as the mix takes them: each row left out, kept or repeated, as ``copies`` says of the same rows."""
+    found = taken(sized(docs, key, text, source, F.struct("*")), weights, share, most, seed).where("copies > 0")
+    return found.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+
+
+def sized(docs: DataFrame, key: str, text: str, source: str, row: Column) -> DataFrame:
+    """What sorting needs of each document, and ``row`` to carry along."""
+    return docs.select(
+        F.col(key).alias("key"), F.col(source).alias("source"), n_words(F.col(text)).alias("size"), F.xxhash64(text).alias("mark"), row.alias("row")
+    )
+
+
+def taken(rows: DataFrame, weights: tuple[float, ...], share: float, most: float, seed: int) -> DataFrame:
+    """Rows of ``sized`` with their ``source_size, target, copies``."""
+    # Equal rows are told apart by where they stood, so that a repeated one spreads over partitions.
+    order = ["source", "size", "key", "mark", "stood"]
     ordered = (
-        docs.select(F.col(key).alias("key"), F.col(source).alias("source"), n_words(F.col(text)).alias("size"))
-        .repartitionByRange("source", "size", "key")
-        .sortWithinPartitions("source", "size", "key")
+        rows.withColumn("stood", F.monotonically_increasing_id())
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .drop("mark", "stood")
         # The partition's number in the upper bits, the row's place in it in the lower 33.
         .withColumn("place", F.monotonically_increasing_id())
     )
@@ -86,18 +119,5 @@ def copies(
     nth = F.col("before") + F.col("place") - F.col("first")
     crossed = F.shiftright((nth + 1) * each + offset, STEPS) - F.shiftright(nth * each + offset, STEPS)
     return ordered.join(runs, F.col("source").eqNullSafe(F.col("of")) & (part == F.col("in_part"))).select(
-        F.col("key").alias(key), "size", "source_size", "target", crossed.cast("int").alias("copies")
+        "key", "source", "row", "size", "source_size", "target", crossed.cast("int").alias("copies")
     )
-
-
-def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` as the mix takes them: each row left out, kept or repeated. Options as for ``copies``.
-
-    Rows of equal key share out what the mix takes of them, the first by text getting the odd copies.
-    """
-    taken = copies(docs, key, text, **options).groupBy(F.col(key).alias("of")).agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.struct("*").alias("row"))
-    nth = F.row_number().over(Window.partitionBy("key").orderBy("text"))
-    times = F.floor(F.col("copies") / F.col("rows")).cast("int") + (nth <= F.col("copies") % F.col("rows")).cast("int")
-    shared = rows.join(taken.where("copies > 0"), F.col("key").eqNullSafe(F.col("of"))).withColumn("times", times)
-    return shared.select("row", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("row.*")

@@ -11,6 +11,7 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,9 +27,11 @@ BASE = ("assign", "access", "hex")
 CONFIRMED = ("pem", "key", "signed")
 KINDS = BASE + CONFIRMED
 
-PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*)PRIVATE KEY-----(.*?)-----END \1PRIVATE KEY-----", re.DOTALL)
+PEM_LINE = re.compile(r"-----(BEGIN|END) ([A-Z0-9 ]*)PRIVATE KEY-----")
+WRITTEN_LINE_END = re.compile(r"(?<!\\)\\++[nr]")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
-HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-F]{2}|[0-9a-f]{2}){30,}(?![0-9A-Fa-f])")
+# Runs of digits fit both alternatives: without the possessive repeat, a failed match would try every mixture of them.
+HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-F]{2}|[0-9a-f]{2}){30,}+(?![0-9A-Fa-f])")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{10,})\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)(?![A-Za-z0-9_-])")
 
 Span = tuple[str, int, int]
@@ -102,13 +105,22 @@ def is_key(data: bytes) -> bool:
 
 
 def key_blocks(text: str) -> Iterator[tuple[int, int]]:
-    """Where blocks between BEGIN and END lines hold a private key. Inside quotes, their lines may end in a written-out ``\\n``."""
-    for m in PEM.finditer(text):
-        lines = re.sub(r"\\+[nr]", "\n", m[2]).replace("\\/", "/")
-        body = from_base64(re.sub(r"(?m)^[A-Za-z-]+:.*$", "", lines))
-        # A body under a password can't be looked into: its header says so.
-        if is_key(body) or "ENCRYPTED" in m[0] and body:
-            yield m.span()
+    """Where blocks between BEGIN and END lines hold a private key. Inside quotes, their lines may end in a written-out ``\\n``.
+
+    An END line closes the BEGIN line just before it, so each part of the text is decoded once at most.
+    """
+    opened = None
+    for line in PEM_LINE.finditer(text):
+        if line[1] == "BEGIN":
+            opened = line
+            continue
+        if opened and opened[2] == line[2]:
+            lines = WRITTEN_LINE_END.sub("\n", text[opened.end() : line.start()]).replace("\\/", "/")
+            body = from_base64(re.sub(r"(?m)^[A-Za-z-]+:.*$", "", lines))
+            # A body under a password can't be looked into: its header says so.
+            if is_key(body) or body and ("ENCRYPTED" in line[2] or "ENCRYPTED" in lines):
+                yield opened.start(), line.end()
+        opened = None
 
 
 def is_signed_token(header: str, payload: str) -> bool:
@@ -123,10 +135,16 @@ def is_signed_token(header: str, payload: str) -> bool:
 def confirmed_spans(text: str) -> Iterator[Span]:
     """Key blocks, bare encoded keys outside of them, and signed tokens; each is decoded and checked."""
     blocks = list(key_blocks(text)) if "-----BEGIN " in text else []
+    starts = [a for a, _ in blocks]
     yield from (("pem", *span) for span in blocks)
+
+    def in_block(at: int) -> bool:
+        before = bisect(starts, at)
+        return before > 0 and at < blocks[before - 1][1]
+
     for pattern, decode in ((ENCODED, from_base64), (HEX_KEY, bytes.fromhex)):
         for m in pattern.finditer(text):
-            if not any(a <= m.start() < b for a, b in blocks) and is_key(decode(m[0])):
+            if not in_block(m.start()) and is_key(decode(m[0])):
                 yield "key", *m.span()
     yield from (("signed", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(m[1], m[2]))
 

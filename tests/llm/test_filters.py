@@ -2,7 +2,10 @@ from __future__ import annotations
 
 import base64
 import json
+import random
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockroom.llm import secret_scan, url_filter
@@ -105,3 +108,83 @@ def test_redacted_texts_hold_no_secret(docs, no_docs, spark):
     assert found.where(F.size(secret_scan.spans(F.col("text"))) > 0).count() == 0
     assert secret_scan.redact(docs).exceptAll(docs).count() == 0
     assert secret_scan.redact(no_docs).columns == no_docs.columns
+
+
+# Texts made up to make a scan slow: long runs of digits, unclosed key blocks, back-slashes, dots.
+SLOW = {
+    "digits": ["1" * n for n in (61, 62, 999, 100_000)],
+    "digits and a letter": ["1" * n + c for n in (61, 100_000) for c in "gaF"],
+    "unclosed": ["-----BEGIN PRIVATE KEY-----\n" * 36_000, "-----BEGIN PRIVATE KEY-----" + "A" * 1_000_000],
+    "unopened": ["-----END PRIVATE KEY-----\n" * 36_000],
+    "slashes": ["-----BEGIN PRIVATE KEY-----" + "\\" * 1_000_000 + "-----END PRIVATE KEY-----"],
+    "dots": ["a." * 500_000, "aaaaaaaaaaaa." * 80_000, "-" * 1_000_000],
+}
+
+
+@pytest.mark.parametrize("name", SLOW)
+def test_every_text_is_scanned_in_time(name):
+    for text in SLOW[name]:
+        began = time.process_time()
+        secret_scan.scan_text(text)
+        assert time.process_time() - began < 1.5
+
+
+def test_a_block_after_an_unclosed_one_is_found():
+    block = f"-----BEGIN PRIVATE KEY-----\n{base64.b64encode(KEY).decode()}\n-----END PRIVATE KEY-----"
+    lost = "-----BEGIN PRIVATE KEY-----\nlost\n"
+    assert secret_scan.scan_text(lost + block) == [("pem", len(lost), len(lost) + len(block))]
+
+
+LOWER = "abcdefghijklmnopqrstuvwxyz"
+DIGITS = "0123456789"
+
+
+def plain(text: str) -> list[tuple[str, int, int]]:
+    """The three plain kinds, character by character."""
+    found = []
+    runs = {"hex": (DIGITS + "abcdef", "", 24), "access": (DIGITS + LOWER.upper(), "AKIA", 20)}
+    for kind, (letters, start, least) in runs.items():
+        at = 0
+        while at < len(text):
+            end = at + len(start)
+            if text[at:end] == start:
+                while end < len(text) and text[end] in letters:
+                    end += 1
+                if end - at >= least:
+                    found.append((kind, at, end))
+                    at = end
+                    continue
+            at += 1
+    at = 0
+    while at < len(text):
+        ends = [e for n in ("password", "passwd", "secret", "token", "api_key", "apikey") if text[at : at + len(n)].lower() == n for e in [value_end(text, at + len(n))] if e]
+        if ends and ends[0][1] - ends[0][0] >= 6:
+            found.append(("assign", at, ends[0][1]))
+        at = ends[0][1] if ends else at + 1
+    return sorted(found, key=lambda s: (s[1], secret_scan.KINDS.index(s[0])))
+
+
+def value_end(text: str, at: int) -> tuple[int, int] | None:
+    """Where the assigned value after a name starts and ends."""
+    at += text[at : at + 1] in ("'", '"')
+    while text[at : at + 1] == " ":
+        at += 1
+    if text[at : at + 1] not in (":", "="):
+        return None
+    at += 1
+    while text[at : at + 1] == " ":
+        at += 1
+    at += text[at : at + 1] in ("'", '"')
+    end = at
+    while end < len(text) and text[end] in LOWER + LOWER.upper() + DIGITS + "+/_.=-":
+        end += 1
+    return (at, end) if end > at else None
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_plain_kinds_match_a_scan_by_character(seed):
+    r = random.Random(seed)
+    parts = ["password", "Secret", "TOKEN", "api_key", "apiKey", "'", '"', " ", ":", "=", "AKIA", "A" * 16, "AB12" * 3, "0af3" * 6, "0af3", "x", "G", "é", "\n", ".", "abc", "q9"]
+    for _ in range(2000):
+        text = "".join(r.choice(parts) for _ in range(r.randint(1, 14)))
+        assert [s for s in secret_scan.scan_text(text) if s[0] in secret_scan.BASE] == plain(text), text

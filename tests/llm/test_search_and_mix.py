@@ -85,6 +85,23 @@ def test_sources_come_near_their_targets(docs, no_docs):
     assert mixing.mix(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("key", ["NULL", "1", "id % 3"])
+def test_null_and_repeated_keys_keep_their_sources_targets(spark, key):
+    rows = spark.range(1200).selectExpr(f"CAST({key} AS long) AS doc_id", "concat('w ', id % 100) AS text", "concat('s', id % 3) AS source", "id AS size")
+    taken = mixing.mix(rows)
+    assert taken.columns == rows.columns
+    counts = {r["source"]: r["count"] for r in taken.groupBy("source").count().collect()}
+    want = wanted({f"s{k}": 800 for k in range(3)})
+    assert all(abs(2 * counts[s] - want[s]) <= 4 for s in want)
+    assert taken.groupBy("size").count().where("count > 2").count() == 0
+
+
+def test_equal_rows_share_out_their_copies(spark):
+    same = spark.range(4000).selectExpr("CAST(NULL AS long) AS doc_id", "'a b c' AS text", "'s' AS source")
+    found = mixing.taken(mixing.sized(same, "doc_id", "text", "source", F.lit(1)), (5, 2, 1), 1.5, 2.0, 7)
+    assert found.agg(F.sum("copies")).first()[0] == 6000
+
+
 def test_sizes(spark):
     texts = [(None, 0), ("", 0), (" \t\n", 0), ("a b\x0bc\xa0d", 3), ("🙂", 1)]
     found = spark.createDataFrame(texts, "text string, n long").select("n", mixing.n_words(F.col("text")).alias("size")).collect()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import bpe, language, mixing, packed_ids, quality_model, quality_rules, secret_scan, simhash, top_k, url_filter
+from stockroom.llm import bpe, language, mixing, packed_ids, quality_model, quality_rules, secret_scan, simhash, top_k, url_filter, warc
 from stockroom.session import materialize, shared_folder
 
 
@@ -109,3 +109,21 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = shared_folder(spark)
     packed_ids.write_token_files(table(spark, folder, "documents"), path, model, end_id=2)
     return packed_ids.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives, repeated payloads once, and list what is read back, each payload checked by its digest."""
+    path = shared_folder(spark)
+    warc.write(warc.with_revisits(table(spark, folder, "pages")), path)
+    found = warc.read(spark, path, payload=False, verify=True).where(F.col("record_type").isin("response", "revisit"))
+
+    def page(column: str) -> Column:
+        return F.regexp_extract(column, r"urn:page:(-?\d+)$", 1).try_cast("long")
+
+    return found.select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )

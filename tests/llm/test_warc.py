@@ -44,14 +44,19 @@ def test_unwanted_payloads_are_stepped_over(spark, scratch_dir):
     [file] = glob.glob(f"{path}/*.warc.gz")
     with open(file, "rb") as f:
         whole = f.read()
-    # The longest payload is damaged in the middle.
+    # The longest record is damaged in the middle.
+    start = b"\x1f\x8b\x08\x04"
+    records = whole.split(start)
+    longest = max(range(len(records)), key=lambda k: len(records[k]))
+    half = len(records[longest]) // 2
+    records[longest] = records[longest][:half] + b"\xff" * 9 + records[longest][half + 9 :]
     with open(file, "wb") as f:
-        f.write(whole[:-150] + bytes(12) + whole[-138:])
+        f.write(start.join(records))
     found = warc.read(spark, path)
     assert found.where("record_type = 'revisit'").count() == 3
     assert found.where("uri LIKE 'http://a/4%' AND record_type IN ('revisit', 'response')").count() == 1
     assert warc.read(spark, path, payload=False).where("record_type = 'response'").count() == 3
-    with pytest.raises(Exception, match="(?i)digest|error"):
+    with pytest.raises(Exception, match="digest|ends within|decompress"):
         warc.read(spark, path, verify=True).where("record_type = 'response'").collect()
 
 

@@ -8,6 +8,7 @@ windows over (crawl, category), and keys, prices and stock are column expression
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -191,13 +192,13 @@ def scrape_run_id(at: Column, crawl_id: Column) -> Column:
 
 
 def load_supplier_catalog(
-    pages: DataFrame, at: dt.datetime | None = None, profile: ShopProfile = DEFAULT_PROFILE
+    pages: DataFrame, at: dt.datetime | None = None, profile: ShopProfile = DEFAULT_PROFILE, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Each crawl's pages as one supplier_products snapshot (one scrape run per crawl).
 
     Pages beyond the pagination cut and tiles already seen on an earlier page of the
     category are dropped. ``at`` stamps every run; without it each run is stamped
-    with its crawl's last fetch time, to the second.
+    with its crawl's last fetch time, to the second. ``carry``: columns of the tiles, such as ``crawl_id``, to return too.
     """
     products = materialize(extract_products(pages, profile))
     cut = truncate_collections(pages, products, profile).select("crawl_id", "category_slug", "pages_kept")
@@ -238,5 +239,6 @@ def load_supplier_catalog(
         "slug",
         payload.alias("raw_payload"),
         F.col("_at").alias("record_loaded_at"),
+        *carry,
     )
-    return out.select(*[F.col(n).cast(t).alias(n) for n, t, _ in SUPPLIER_PRODUCTS])
+    return out.select(*[F.col(n).cast(t).alias(n) for n, t, _ in SUPPLIER_PRODUCTS], *carry)

@@ -111,8 +111,8 @@ def resolve_aliases(inventory_rows: DataFrame) -> DataFrame:
     )
 
 
-def statement_fields(statement_rows: DataFrame) -> DataFrame:
-    """Each statement field from the first alias column present on that row (leftmost wins a clash)."""
+def statement_fields(statement_rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each statement field from the first alias column present on that row (leftmost wins a clash), and the columns in ``carry``."""
     rows = with_names(statement_rows, _aliases(S.STATEMENT_ALIASES), "first")
     cells, positions = F.col("cells"), F.col("positions")
     return rows.select(
@@ -122,6 +122,7 @@ def statement_fields(statement_rows: DataFrame) -> DataFrame:
         "row_index",
         "names",
         "cells",
+        *carry,
         *[S.first_present_at(cells, positions, aliases).alias(f"raw_{field}") for field, aliases in S.STATEMENT_ALIASES.items()],
     )
 

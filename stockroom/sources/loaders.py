@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +34,16 @@ def load_time(at: dt.datetime | None = None) -> dt.datetime:
     return at.astimezone(dt.timezone.utc).replace(microsecond=0)
 
 
-def run_id(prefix: str, at: dt.datetime, salt: Column) -> Column:
+def stamp(at: dt.datetime | Column | None) -> Column:
+    """The load time as a column: one time for all rows (now, to the second, if None), or each row's own."""
+    return at if isinstance(at, Column) else F.lit(load_time(at)).cast("timestamp")
+
+
+def run_id(prefix: str, at: Column, salt: Column) -> Column:
     """``<prefix>_<yyyyMMddTHHmmssZ>_<8 hex>``; the hex digits come from the salt."""
-    stamp = at.strftime("%Y%m%dT%H%M%SZ")
-    digest = F.substring(F.sha2(F.concat_ws("|", F.lit(prefix), F.lit(stamp), salt), 256), 1, 8)
-    return F.concat(F.lit(f"{prefix}_{stamp}_"), digest)
+    time = F.date_format(at, "yyyyMMdd'T'HHmmss'Z'")
+    digest = F.substring(F.sha2(F.concat_ws("|", F.lit(prefix), time, salt), 256), 1, 8)
+    return F.concat(F.lit(f"{prefix}_"), time, F.lit("_"), digest)
 
 
 def _require_rows(rows: DataFrame) -> None:
@@ -60,20 +66,22 @@ def _payload(names: Column, cells: Column, keep: str) -> Column:
     return F.to_json(as_map, {"ignoreNullFields": "false"})
 
 
-def _stamp(df: DataFrame, at: dt.datetime) -> DataFrame:
-    return df.withColumn("_at", F.lit(at).cast("timestamp"))
-
-
-def _conform(df: DataFrame, columns) -> DataFrame:
-    return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype, _ in columns])
+def _conform(df: DataFrame, columns, carry: Sequence[str]) -> DataFrame:
+    return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype, _ in columns], *[c for c in carry if c not in {name for name, _, _ in columns}])
 
 
 def load_inventory_export(
-    sheet_rows: DataFrame, at: dt.datetime | None = None, profile: ShopProfile = DEFAULT_PROFILE, check_input: bool = True
+    sheet_rows: DataFrame,
+    at: dt.datetime | Column | None = None,
+    profile: ShopProfile = DEFAULT_PROFILE,
+    check_input: bool = True,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """First sheet of each inventory workbook to typed listings rows, one load per file."""
-    at = load_time(at)
-    rows = sheet_rows.filter(F.col("sheet_index") == 0)
+    """First sheet of each inventory workbook to typed listings rows, one load per file.
+
+    ``at``: the load time, or a column of the rows that holds each one's. ``carry``: columns of the rows to return too.
+    """
+    rows = sheet_rows.withColumn("_at", stamp(at)).filter(F.col("sheet_index") == 0)
     if check_input:
         _require_rows(sheet_rows)
     rows = with_names(rows, [a for aliases in S.INVENTORY_ALIASES.values() for a in aliases], "last")
@@ -86,8 +94,8 @@ def load_inventory_export(
     def text(f: str) -> Column:
         return F.coalesce(strip_all(fields[f]), F.lit(""))
 
-    out = _stamp(rows.filter(keep), at).select(
-        run_id("inventory", at, F.col("source_filename")).alias("import_run_id"),
+    out = rows.filter(keep).select(
+        run_id("inventory", F.col("_at"), F.col("source_filename")).alias("import_run_id"),
         F.col("_at").alias("imported_at"),
         "store_name",
         F.lit(profile.marketplace).alias("marketplace"),
@@ -100,20 +108,24 @@ def load_inventory_export(
         text("status").alias("status"),
         _payload(names, cells, "last").alias("raw_payload"),
         F.col("_at").alias("record_loaded_at"),
+        *carry,
     )
-    return _conform(out, LISTINGS)
+    return _conform(out, LISTINGS, carry)
 
 
-def load_order_export(sheet_rows: DataFrame, at: dt.datetime | None = None, check_input: bool = True) -> DataFrame:
+def load_order_export(
+    sheet_rows: DataFrame, at: dt.datetime | Column | None = None, check_input: bool = True, carry: Sequence[str] = ()
+) -> DataFrame:
     """First sheet of each completed-orders workbook to typed rows, one load per file.
 
     With 14 or more columns the first 14 are named by position and later ones vanish,
     even from the payload; with fewer, cleaned headers name them (rightmost wins).
+    ``at`` and ``carry`` as for ``load_inventory_export``.
     """
-    at = load_time(at)
     if check_input:
         _require_rows(sheet_rows)
-    rows = with_names(sheet_rows.filter(F.col("sheet_index") == 0), S.ORDER_POSITIONAL, "last")
+    rows = sheet_rows.withColumn("_at", stamp(at)).filter(F.col("sheet_index") == 0)
+    rows = with_names(rows, S.ORDER_POSITIONAL, "last")
     positional = F.size("headers") >= len(S.ORDER_POSITIONAL)
     n = len(S.ORDER_POSITIONAL)
     names = F.when(positional, F.array(*[F.lit(x) for x in S.ORDER_POSITIONAL])).otherwise(F.col("names"))
@@ -128,8 +140,8 @@ def load_order_export(sheet_rows: DataFrame, at: dt.datetime | None = None, chec
     keep = ~S.all_missing("cells") & (
         raw["order_number"].isNotNull() | raw["order_id"].isNotNull() | raw["sku_id"].isNotNull()
     )
-    out = _stamp(rows.filter(keep), at).select(
-        run_id("orders", at, F.col("source_filename")).alias("import_run_id"),
+    out = rows.filter(keep).select(
+        run_id("orders", F.col("_at"), F.col("source_filename")).alias("import_run_id"),
         F.col("_at").alias("imported_at"),
         "store_name",
         *[strip_all(raw[f]).alias(f) for f in ("order_number", "order_id", "sku_id", "sku_title")],
@@ -141,32 +153,35 @@ def load_order_export(sheet_rows: DataFrame, at: dt.datetime | None = None, chec
         strip_all(raw["status"]).alias("status"),
         _payload(F.col("names"), F.col("cells"), "last").alias("raw_payload"),
         F.col("_at").alias("record_loaded_at"),
+        *carry,
     )
-    return _conform(out, COMPLETED_ORDERS)
+    return _conform(out, COMPLETED_ORDERS, carry)
 
 
 def load_weekly_statements(
     sheet_rows: DataFrame,
-    at: dt.datetime | None = None,
+    at: dt.datetime | Column | None = None,
     salt: str | None = None,
     check_input: bool = True,
     per_file: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Every sheet of every statement workbook to statement_lines rows, as one load.
 
     No key is required, so summary rows stay; leftmost column wins a name clash.
     With ``per_file`` each file is its own load, its run id salted by the file name. Else the
     salt is random unless given, so that loads of the same second differ.
+    ``at`` and ``carry`` as for ``load_inventory_export``.
     """
     salt = uuid.uuid4().hex if salt is None else salt
-    at = load_time(at)
     if check_input:
         _require_rows(sheet_rows)
-    rows = statement_fields(sheet_rows).filter(~S.all_missing("cells"))
+    others = [c for c in carry if c != "source_filename"]
+    rows = statement_fields(sheet_rows.withColumn("_at", stamp(at)), ["_at", *others]).filter(~S.all_missing("cells"))
     start, end = V.statement_period("source_filename")
     money = {f: V.clean_money(F.col(f"raw_{f}")) for f in S.STATEMENT_MONEY}
-    out = _stamp(rows, at).select(
-        run_id("weekly_statement", at, F.col("source_filename") if per_file else F.lit(salt)).alias("import_run_id"),
+    out = rows.select(
+        run_id("weekly_statement", F.col("_at"), F.col("source_filename") if per_file else F.lit(salt)).alias("import_run_id"),
         F.col("_at").alias("imported_at"),
         "source_filename",
         "sheet_name",
@@ -184,5 +199,6 @@ def load_weekly_statements(
         *[money[f].alias(f) for f in S.STATEMENT_MONEY if f != "goods_price"],
         _payload(F.col("names"), F.col("cells"), "first").alias("raw_payload"),
         F.col("_at").alias("record_loaded_at"),
+        *others,
     )
-    return _conform(out, STATEMENT_LINES)
+    return _conform(out, STATEMENT_LINES, carry)

@@ -1,98 +1,97 @@
-"""Keep the four stored tables fresh: load each newly arrived export file and crawl exactly once.
+"""Keep the four stored tables fresh: load each arriving export file and crawl once, and whole.
 
-Four streams read arriving files of decoded workbook rows (inventory, orders,
-statements) and stored collection pages, and keep them in ``<warehouse>/_arrived``.
-Once all files present are read, the files and crawls that are not loaded yet are
-loaded, each as its own load and each whole, however many files and micro-batches it came in:
+An export or a crawl can arrive in several files, and over several runs. One stream for each input notes which
+files hold rows of which load, and when they arrived, in ``<warehouse>/_arrivals``; rows are not copied. A load is
+complete once nothing more of it has arrived for ``quiet``; until then it is held back. Each run then loads what is complete
+and not loaded yet:
 
-1. the rows go to ``<warehouse>/<table>.parquet/batch-<number>``, where the reports read them;
-2. the rows of each load are counted from what was written, and the load log is
-   written to ``<warehouse>/_loads/<table>/batch-<number>``.
+1. its rows are read from the files they arrived in and go to ``<warehouse>/<table>.parquet/batch-<number>``, where the reports read them;
+2. the load log is written to ``<warehouse>/_loads/<table>/batch-<number>``.
 
-Numbers count the logged batches, so after a stop before the log was written the next run
-replaces what the stopped one left. What arrives of a file or crawl after it was loaded is not
-loaded; ``late_arrivals`` reports it.
+Numbers count the logged batches, so after a stop before the log was written the next run replaces what the stopped
+one left. What arrives of a load after it was loaded stays out; ``late_arrivals`` reports it. Files must stay in the landing folder until they are loaded.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockroom.operators.catalog import load_supplier_catalog, scrape_run_id
+from stockroom.operators.catalog import load_supplier_catalog
+from stockroom.session import materialize, use_utc
 from stockroom.shop import DEFAULT_PROFILE, ShopProfile
 from stockroom.sources import loaders
 from stockroom.sources.warehouse import append_to_folder
 from stockroom.streaming.current import _fs
-from stockroom.tables import COLLECTION_PAGES, SHEET_ROWS, schema_of
+from stockroom.tables import COLLECTION_PAGES, EXPORT_ARRIVALS, SHEET_ROWS, schema_of
 
-LOG_SCHEMA = "target_table string, source string, rows_appended bigint, batch_id bigint, arrived bigint"
+LOG = "target_table string, source string, rows_appended bigint, batch_id bigint, arrived bigint"
+ARRIVALS = "source string, path string, arrived_at timestamp, arrival bigint"
+#: How long nothing more of a load must have arrived before it counts as complete.
+QUIET = dt.timedelta(minutes=30)
+
+Load = Callable[[DataFrame, dt.datetime | Column, ShopProfile, Sequence[str]], DataFrame]
 
 
 @dataclass(frozen=True)
 class Feed:
-    """One input stream: where its files land, what it loads into, and how."""
+    """One kind of load: where its files land, which of their rows are its own, what it loads into, and how.
+
+    ``time`` names the column whose greatest value in a load is the load's time; without one, loads get the time of the run.
+    """
 
     input_name: str
     target: str
     schema: str
     source_col: str
     copy_key: tuple[str, ...]
-    run_col: str
-    load: Callable[[DataFrame, dt.datetime, ShopProfile], DataFrame]
-    run_of: Callable[[Column, dt.datetime], Column]
+    load: Load
+    rows: str = "true"
+    time: str | None = None
+
+
+SHEET_KEY = ("source_filename", "sheet_index", "row_index")
+PAGE_KEY = ("crawl_id", "url")
+
+
+def _inventory(rows: DataFrame, at: dt.datetime | Column, profile: ShopProfile, carry: Sequence[str]) -> DataFrame:
+    return loaders.load_inventory_export(rows, at, profile, check_input=False, carry=carry)
 
 
-def _sheet_key() -> tuple[str, ...]:
-    return ("source_filename", "sheet_index", "row_index")
+def _orders(rows: DataFrame, at: dt.datetime | Column, profile: ShopProfile, carry: Sequence[str]) -> DataFrame:
+    return loaders.load_order_export(rows, at, check_input=False, carry=carry)
 
 
+def _statements(rows: DataFrame, at: dt.datetime | Column, profile: ShopProfile, carry: Sequence[str]) -> DataFrame:
+    return loaders.load_weekly_statements(rows, at, check_input=False, per_file=True, carry=carry)
+
+
+def _crawls(pages: DataFrame, at: dt.datetime | Column, profile: ShopProfile, carry: Sequence[str]) -> DataFrame:
+    # Without a time for the run, a crawl's own last fetch is its time.
+    return load_supplier_catalog(pages, at if isinstance(at, dt.datetime) else None, profile, carry)
+
+
+#: Each kind of export lands in a folder of its own.
 FEEDS = (
-    Feed(
-        "inventory_sheets",
-        "listings",
-        SHEET_ROWS,
-        "source_filename",
-        _sheet_key(),
-        "import_run_id",
-        lambda rows, at, profile: loaders.load_inventory_export(rows, at, profile, check_input=False),
-        lambda src, at: loaders.run_id("inventory", at, src),
-    ),
-    Feed(
-        "order_sheets",
-        "completed_orders",
-        SHEET_ROWS,
-        "source_filename",
-        _sheet_key(),
-        "import_run_id",
-        lambda rows, at, profile: loaders.load_order_export(rows, at, check_input=False),
-        lambda src, at: loaders.run_id("orders", at, src),
-    ),
-    Feed(
-        "statement_sheets",
-        "statement_lines",
-        SHEET_ROWS,
-        "source_filename",
-        _sheet_key(),
-        "import_run_id",
-        lambda rows, at, profile: loaders.load_weekly_statements(rows, at, check_input=False, per_file=True),
-        lambda src, at: loaders.run_id("weekly_statement", at, src),
-    ),
-    Feed(
-        "collection_pages",
-        "supplier_products",
-        COLLECTION_PAGES,
-        "crawl_id",
-        ("crawl_id", "url"),
-        "scrape_run_id",
-        lambda pages, at, profile: load_supplier_catalog(pages, at, profile),
-        lambda src, at: scrape_run_id(F.lit(at).cast("timestamp"), src),
-    ),
+    Feed("inventory_sheets", "listings", SHEET_ROWS, "source_filename", SHEET_KEY, _inventory),
+    Feed("order_sheets", "completed_orders", SHEET_ROWS, "source_filename", SHEET_KEY, _orders),
+    Feed("statement_sheets", "statement_lines", SHEET_ROWS, "source_filename", SHEET_KEY, _statements),
+    Feed("collection_pages", "supplier_products", COLLECTION_PAGES, "crawl_id", PAGE_KEY, _crawls),
+)
+#: All exports land together, with their kind and time of arrival.
+MIXED_FEEDS = (
+    Feed("export_arrivals", "listings", EXPORT_ARRIVALS, "source_filename", SHEET_KEY, _inventory, "export_kind = 'inventory'", "arrived_at"),
+    Feed("export_arrivals", "completed_orders", EXPORT_ARRIVALS, "source_filename", SHEET_KEY, _orders, "export_kind = 'orders'", "arrived_at"),
+    Feed("export_arrivals", "statement_lines", EXPORT_ARRIVALS, "source_filename", SHEET_KEY, _statements, "export_kind = 'statement'", "arrived_at"),
+    Feed("collection_pages", "supplier_products", COLLECTION_PAGES, "crawl_id", PAGE_KEY, _crawls, time="fetched_at"),
 )
 
 
@@ -116,86 +115,97 @@ def table_path_of(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}.parquet"
 
 
-def arrived_path(warehouse: str, feed: Feed) -> str:
-    return f"{warehouse.rstrip('/')}/_arrived/{feed.input_name}"
+def read_arrivals(spark: SparkSession, warehouse: str, feed: Feed) -> DataFrame:
+    """Which files hold rows of which load: ``source, path, arrived_at, arrival``, the last counting the stream's batches."""
+    return read_folder_table(spark, f"{warehouse.rstrip('/')}/_arrivals/{feed.target}", ARRIVALS)
 
 
-def load_arrived(spark: SparkSession, feed: Feed, warehouse: str, at: dt.datetime | None, profile: ShopProfile) -> None:
-    """Load what has arrived since the last logged load."""
-    log = read_folder_table(spark, f"{warehouse.rstrip('/')}/_loads/{feed.target}", LOG_SCHEMA)
-    last = log.agg(F.max("batch_id").alias("batch"), F.max("arrived").alias("arrived")).first()
-    number, seen = (-1 if v is None else v for v in last)
-    waiting = [n for n in batch_numbers(spark, arrived_path(warehouse, feed)) if n > seen]
-    if waiting:
-        rows = spark.read.schema(feed.schema).parquet(*(_folder(arrived_path(warehouse, feed), n) for n in waiting))
-        load_batch(rows, number + 1, feed, warehouse, at, profile, arrived=waiting[-1])
-    if not _exists(spark, table_path_of(warehouse, feed.target)):
-        nothing = spark.createDataFrame([], schema_of(feed.target)).repartition(1)
-        append_to_folder(nothing, feed.target, _folder(table_path_of(warehouse, feed.target), number + 1))
+def read_log(spark: SparkSession, warehouse: str, feed: Feed) -> DataFrame:
+    return read_folder_table(spark, f"{warehouse.rstrip('/')}/_loads/{feed.target}", LOG)
 
 
-def batch_numbers(spark: SparkSession, path: str) -> list[int]:
-    """The numbers of the batch folders under ``path``, ascending."""
-    root, fs = _fs(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
-    return sorted(int(n.removeprefix("batch-")) for n in names if n.startswith("batch-"))
+def read_files(spark: SparkSession, feed: Feed, arrivals: DataFrame) -> DataFrame:
+    """The feed's rows in the files of ``arrivals``. Only file names pass through the driver, as for any read."""
+    paths = [unquote(r["path"]) for r in arrivals.select("path").distinct().collect()]
+    if not paths:
+        return spark.createDataFrame([], feed.schema)
+    return spark.read.schema(feed.schema).parquet(*paths).where(feed.rows)
 
 
-def late_arrivals(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Rows that arrived after their file or crawl had been loaded, and so are in no table: ``source, rows``."""
-    found = spark.createDataFrame([], "source string, rows bigint")
-    for feed in FEEDS:
-        log = read_folder_table(spark, f"{warehouse.rstrip('/')}/_loads/{feed.target}", LOG_SCHEMA).select("source", "arrived")
-        rows = read_folder_table(spark, arrived_path(warehouse, feed), feed.schema)
-        number = F.regexp_extract(F.input_file_name(), r"batch-(\d+)", 1).cast("bigint")
-        first = rows.withColumn("number", number).groupBy(*feed.copy_key).agg(F.min("number").alias("number"))
-        late = first.withColumnRenamed(feed.source_col, "source").join(log, "source").filter("number > arrived")
-        found = found.union(late.groupBy("source").agg(F.count(F.lit(1)).alias("rows")))
-    return found
+def note_arrivals(spark: SparkSession, feed: Feed, landing: str, warehouse: str, checkpoint: str, files_per_batch: int | None):
+    """Start the stream that notes what has arrived for a feed. It reads the loads' names only."""
+    reader = spark.readStream.schema(feed.schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    rows = reader.parquet(f"{landing.rstrip('/')}/{feed.input_name}").where(feed.rows)
+    files = rows.select(F.col(feed.source_col).alias("source"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("arrived_at"))
 
+    def note(batch: DataFrame, batch_id: int) -> None:
+        batch.distinct().withColumn("arrival", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(_folder(f"{warehouse.rstrip('/')}/_arrivals/{feed.target}", batch_id))
 
-def load_batch(
-    batch: DataFrame,
-    batch_id: int,
-    feed: Feed,
-    warehouse: str,
-    at: dt.datetime | None = None,
-    profile: ShopProfile = DEFAULT_PROFILE,
-    arrived: int | None = None,
-) -> None:
-    """Load the files or crawls of one batch that are new, and log their row counts.
+    stream = files.writeStream.foreachBatch(note).option("checkpointLocation", f"{checkpoint.rstrip('/')}/{feed.target}")
+    return stream.trigger(availableNow=True).start()
 
-    ``arrived``: the number of the last arrival in the batch.
-    """
-    spark = batch.sparkSession
-    at = loaders.load_time(at)
-    log_path = f"{warehouse.rstrip('/')}/_loads/{feed.target}"
-    earlier = read_folder_table(spark, log_path, LOG_SCHEMA).filter(F.col("batch_id") < batch_id)
-    seen = earlier.select(F.col("source").alias(feed.source_col)).distinct()
-    rows = batch.dropDuplicates(list(feed.copy_key)).join(seen, feed.source_col, "left_anti")
-    if rows.isEmpty():
+
+def complete_loads(arrivals: DataFrame, log: DataFrame, quiet: dt.timedelta, now: dt.datetime | None = None) -> DataFrame:
+    """Loads of which nothing more has arrived for ``quiet`` and that are not logged yet: ``source, arrived`` (the last arrival's number)."""
+    loads = arrivals.groupBy("source").agg(F.max("arrived_at").alias("last"), F.max("arrival").alias("arrived"))
+    if quiet:
+        loads = loads.where(F.col("last") <= F.lit((now or dt.datetime.now(dt.UTC)) - quiet))
+    return loads.select("source", "arrived").join(log.select("source"), "source", "left_anti")
+
+
+def load_complete(
+    spark: SparkSession, feed: Feed, warehouse: str, at: dt.datetime | None, profile: ShopProfile, quiet: dt.timedelta, now: dt.datetime | None = None
+) -> None:
+    """Load what is complete and not loaded yet, each load whole."""
+    log, arrivals = read_log(spark, warehouse, feed), read_arrivals(spark, warehouse, feed)
+    last = log.agg(F.max("batch_id")).first()[0]
+    number = 0 if last is None else last + 1
+    table_path = _folder(table_path_of(warehouse, feed.target), number)
+    due = materialize(complete_loads(arrivals, log, quiet, now))
+    if due.isEmpty():
+        if last is None:
+            # The reports can read the table before its first load.
+            append_to_folder(spark.createDataFrame([], schema_of(feed.target)).repartition(1), feed.target, table_path)
         return
-    table_path = _folder(table_path_of(warehouse, feed.target), batch_id)
-    append_to_folder(feed.load(rows, at, profile), feed.target, table_path)
-    written = spark.read.parquet(table_path).groupBy(feed.run_col).agg(F.count(F.lit(1)).alias("rows_appended"))
-    sources = rows.select(feed.source_col).distinct().withColumn(feed.run_col, feed.run_of(F.col(feed.source_col), at))
-    log = sources.join(written, feed.run_col, "left").select(
-        F.lit(feed.target).alias("target_table"),
-        F.col(feed.source_col).alias("source"),
-        F.coalesce(F.col("rows_appended"), F.lit(0)).cast("bigint").alias("rows_appended"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-        F.lit(batch_id if arrived is None else arrived).cast("bigint").alias("arrived"),
+    rows = read_files(spark, feed, arrivals.join(due, "source", "left_semi"))
+    rows = rows.join(due.select(F.col("source").alias(feed.source_col)), feed.source_col, "left_semi").dropDuplicates(list(feed.copy_key))
+    time: dt.datetime | Column = loaders.load_time(at)
+    if feed.time:
+        times = materialize(rows.groupBy(feed.source_col).agg(F.max(feed.time).alias("_loaded_at")))
+        rows, time = rows.join(times, feed.source_col), F.col("_loaded_at")
+    loaded = feed.load(rows, time, profile, [feed.source_col])
+    append_to_folder(loaded, feed.target, table_path)
+    counts = loaded.groupBy(F.col(feed.source_col).alias("source")).agg(F.count("*").alias("rows_appended"))
+    entries = due.join(counts, "source", "left").select(
+        F.lit(feed.target).alias("target_table"), "source", F.coalesce("rows_appended", F.lit(0)).alias("rows_appended"), F.lit(number).cast("bigint").alias("batch_id"), "arrived"
     )
-    log.write.mode("overwrite").parquet(_folder(log_path, batch_id))
+    entries.write.mode("overwrite").parquet(_folder(f"{warehouse.rstrip('/')}/_loads/{feed.target}", number))
+
+
+def late_arrivals(spark: SparkSession, warehouse: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Rows that arrived after their load had been made, and so are in no table: ``source, rows``."""
+    found = spark.createDataFrame([], "source string, rows bigint")
+    for feed in feeds:
+        arrivals = read_arrivals(spark, warehouse, feed).join(read_log(spark, warehouse, feed).select("source", "arrived"), "source")
+        again = arrivals.where("arrival > arrived").select("source").distinct()
+        suspects = materialize(arrivals.join(again, "source", "left_semi"))
+        if suspects.isEmpty():
+            continue
+        key = [F.col(c).alias(f"key_{c}") for c in feed.copy_key]
+        rows = read_files(spark, feed, suspects).select(F.col(feed.source_col).alias("source"), F.col("_metadata.file_path").alias("path"), *key)
+        # A row that also came in time, in another file, is in the table.
+        first = rows.join(suspects, ["source", "path"]).groupBy("source", *(f"key_{c}" for c in feed.copy_key))
+        late = first.agg(F.min("arrival").alias("arrival"), F.max("arrived").alias("arrived")).where("arrival > arrived")
+        found = found.union(late.groupBy("source").agg(F.count("*").alias("rows")))
+    return found
 
 
-def load_log(spark: SparkSession, warehouse: str) -> DataFrame:
+def load_log(spark: SparkSession, warehouse: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Every load made so far: target table, file or crawl, and rows appended."""
-    logs = [read_folder_table(spark, f"{warehouse.rstrip('/')}/_loads/{f.target}", LOG_SCHEMA) for f in FEEDS]
-    union = logs[0]
-    for other in logs[1:]:
-        union = union.unionByName(other)
-    return union.select("target_table", "source", "rows_appended")
+    logs = [read_log(spark, warehouse, feed) for feed in feeds]
+    return reduce(DataFrame.unionByName, logs).select("target_table", "source", "rows_appended")
 
 
 def read_stored(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
@@ -211,30 +221,20 @@ def incremental_refresh(
     at: dt.datetime | None = None,
     profile: ShopProfile = DEFAULT_PROFILE,
     files_per_batch: int | None = None,
+    quiet: dt.timedelta = QUIET,
+    now: dt.datetime | None = None,
+    feeds: Sequence[Feed] = FEEDS,
 ) -> DataFrame:
-    """Load every file that has arrived under ``landing/<input>`` since the last run.
+    """Load every complete export and crawl under ``landing/<input>`` that isn't loaded yet, and return the whole load log.
 
-    Runs the four streams until the files present now are processed
-    (``availableNow``), then returns the whole load log.
+    One run: it notes the files that are there now, loads, and ends. A ``quiet`` of zero takes all that has arrived as complete. ``at`` is the
+    loads' time where the feed has none, ``now`` the time from which ``quiet`` counts back; both default to the present.
     """
-    queries = []
-    for feed in FEEDS:
-        reader = spark.readStream.schema(feed.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        source = reader.parquet(f"{landing.rstrip('/')}/{feed.input_name}")
-
-        def apply(batch: DataFrame, batch_id: int, feed: Feed = feed) -> None:
-            batch.write.mode("overwrite").parquet(_folder(arrived_path(warehouse, feed), batch_id))
-
-        queries.append(
-            source.writeStream.foreachBatch(apply)
-            .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{feed.target}")
-            .trigger(availableNow=True)
-            .start()
-        )
-    for query in queries:
+    use_utc(spark)
+    for query in [note_arrivals(spark, feed, landing, warehouse, checkpoint, files_per_batch) for feed in feeds]:
         query.awaitTermination()
-    for feed in FEEDS:
-        load_arrived(spark, feed, warehouse, at, profile)
-    return load_log(spark, warehouse)
+    # The feeds write to tables of their own, so they load side by side.
+    with ThreadPoolExecutor(len(feeds)) as pool:
+        for done in [pool.submit(load_complete, spark, feed, warehouse, at, profile, quiet, now) for feed in feeds]:
+            done.result()
+    return load_log(spark, warehouse, feeds)

@@ -142,4 +142,6 @@ SHEET_ROWS = (
     "source_filename string, store_name string, sheet_name string, sheet_index int, row_index int, "
     "headers array<string>, cells array<string>"
 )
+# Sheet rows of exports of all kinds as they arrive.
+EXPORT_ARRIVALS = f"export_kind string, arrived_at timestamp, {SHEET_ROWS}"
 COLLECTION_PAGES = "crawl_id string, fetched_at timestamp, category_slug string, page int, url string, html string"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockroom.plans import history, reconcile
@@ -14,6 +16,10 @@ from stockroom.tables import read_table
 from tests.checking import assert_same_bag, duck
 
 
+#: Takes all that has arrived as complete.
+AT_ONCE = dt.timedelta(0)
+
+
 def _runs(df, col):
     return sorted(r[0] for r in df.select(col).distinct().collect())
 
@@ -82,12 +88,12 @@ def test_refresh_loads_each_file_once(spark, sf_small, scratch_dir):
     tables = {f.input_name: read_table(spark, sf_small, f.input_name) for f in refresh.FEEDS}
     for name, df in tables.items():
         df.repartition(1).write.mode("append").parquet(os.path.join(landing, name))
-    first = refresh.incremental_refresh(spark, landing, warehouse, ckpt)
+    first = refresh.incremental_refresh(spark, landing, warehouse, ckpt, quiet=AT_ONCE)
     counts = {t: refresh.read_stored(spark, warehouse, t).count() for t in ("listings", "completed_orders")}
     # The same files delivered again, under new file names, load nothing more.
     for name, df in tables.items():
         df.repartition(1).write.mode("append").parquet(os.path.join(landing, name))
-    second = refresh.incremental_refresh(spark, landing, warehouse, ckpt)
+    second = refresh.incremental_refresh(spark, landing, warehouse, ckpt, quiet=AT_ONCE)
     assert _bag(first) == _bag(second)
     for t, n in counts.items():
         assert refresh.read_stored(spark, warehouse, t).count() == n
@@ -96,17 +102,46 @@ def test_refresh_loads_each_file_once(spark, sf_small, scratch_dir):
     assert {s for t, s in log if t == "supplier_products"} == set(_runs(tables["collection_pages"], "crawl_id"))
 
 
-def test_replayed_batch_rewrites_its_own_output(spark, sf_small, scratch_dir):
-    feed = next(f for f in refresh.FEEDS if f.target == "listings")
-    rows = read_table(spark, sf_small, feed.input_name)
-    warehouse = os.path.join(scratch_dir, "wh")
-    refresh.load_batch(rows, 0, feed, warehouse)
-    refresh.load_batch(rows, 0, feed, warehouse)
-    refresh.load_batch(rows, 1, feed, warehouse)
-    stored = refresh.read_stored(spark, warehouse, "listings")
-    files = rows.select("source_filename").distinct().count()
-    assert refresh.load_log(spark, warehouse).count() == files
-    assert stored.count() == refresh.load_log(spark, warehouse).agg(F.sum("rows_appended")).first()[0]
+def test_a_stop_before_the_log_repeats_no_load(spark, sf_small, scratch_dir, monkeypatch):
+    landing, warehouse, ckpt = (os.path.join(scratch_dir, p) for p in ("in", "wh", "ckpt"))
+    feeds = refresh.FEEDS[:1]
+    rows = read_table(spark, sf_small, "inventory_sheets")
+    rows.repartition(2).write.parquet(os.path.join(landing, "inventory_sheets"))
+    append = refresh.append_to_folder
+
+    def stopped(*args):
+        append(*args)
+        raise InterruptedError("stopped for this test")
+
+    monkeypatch.setattr(refresh, "append_to_folder", stopped)
+    with pytest.raises(InterruptedError):
+        refresh.incremental_refresh(spark, landing, warehouse, ckpt, quiet=AT_ONCE, feeds=feeds)
+    monkeypatch.undo()
+    for _ in range(2):
+        log = refresh.incremental_refresh(spark, landing, warehouse, ckpt, quiet=AT_ONCE, feeds=feeds)
+        assert log.count() == rows.select("source_filename").distinct().count()
+        assert refresh.read_stored(spark, warehouse, "listings").count() == log.agg(F.sum("rows_appended")).first()[0]
+
+
+def test_a_crawl_over_two_runs_is_loaded_once_it_is_complete(spark, sf_small, scratch_dir):
+    pages = read_table(spark, sf_small, "collection_pages")
+    feeds = refresh.FEEDS[3:]
+    crawl = pages.agg(F.max("crawl_id")).first()[0]
+    second = (F.col("crawl_id") == crawl) & (F.col("page") > 1)
+    stored = {}
+    for name, parts in (("whole", [F.lit(True)]), ("parts", [~second, second])):
+        landing, warehouse, ckpt = (os.path.join(scratch_dir, name, p) for p in ("in", "wh", "ckpt"))
+        for part in parts:
+            pages.filter(part).write.mode("append").parquet(os.path.join(landing, "collection_pages"))
+            # Its last part has only just arrived.
+            assert refresh.incremental_refresh(spark, landing, warehouse, ckpt, feeds=feeds).count() == 0
+            assert refresh.read_stored(spark, warehouse, "supplier_products").count() == 0
+        later = dt.datetime.now(dt.UTC) + refresh.QUIET
+        log = refresh.incremental_refresh(spark, landing, warehouse, ckpt, at=dt.datetime(2024, 8, 1), now=later, feeds=feeds)
+        stored[name] = _bag(log), _bag(refresh.read_stored(spark, warehouse, "supplier_products"))
+        assert refresh.late_arrivals(spark, warehouse, feeds).count() == 0
+    assert stored["whole"] == stored["parts"]
+    assert len(stored["parts"][1]) > 0
 
 
 def test_loads_that_arrive_in_parts_are_loaded_whole(spark, sf_small, scratch_dir):
@@ -116,7 +151,7 @@ def test_loads_that_arrive_in_parts_are_loaded_whole(spark, sf_small, scratch_di
         landing, warehouse, ckpt = (os.path.join(scratch_dir, name, p) for p in ("in", "wh", "ckpt"))
         for table, df in tables.items():
             df.repartition(parts).write.parquet(os.path.join(landing, table))
-        logs[name] = _bag(refresh.incremental_refresh(spark, landing, warehouse, ckpt, files_per_batch=1))
+        logs[name] = _bag(refresh.incremental_refresh(spark, landing, warehouse, ckpt, files_per_batch=1, quiet=AT_ONCE))
         assert refresh.late_arrivals(spark, warehouse).count() == 0
     assert logs["whole"] == logs["parts"]
     # The reports read what the refresh has written.
@@ -132,9 +167,9 @@ def test_what_comes_after_its_load_is_reported(spark, sf_small, scratch_dir):
     late = (F.col("source_filename") == one) & (F.col("row_index") % 2 == 1)
     for table, df in tables.items():
         (df.filter(~late) if table == "inventory_sheets" else df).write.parquet(os.path.join(landing, table))
-    refresh.incremental_refresh(spark, landing, warehouse, ckpt)
+    refresh.incremental_refresh(spark, landing, warehouse, ckpt, quiet=AT_ONCE)
     rows.filter(late).write.mode("append").parquet(os.path.join(landing, "inventory_sheets"))
-    refresh.incremental_refresh(spark, landing, warehouse, ckpt)
+    refresh.incremental_refresh(spark, landing, warehouse, ckpt, quiet=AT_ONCE)
     assert _bag(refresh.late_arrivals(spark, warehouse)) == [(one, rows.filter(late).count())]
 
 

@@ -115,55 +115,6 @@ def _pattern_masks(patterns: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return masks, low
 
 
-def _lcs_grid(masks: np.ndarray, low: np.ndarray, texts: list[str]) -> np.ndarray:
-    """LCS of every pattern (rows of ``masks``) with every text: an (n, m) array."""
-    n, _, words = masks.shape
-    m = len(texts)
-    tlen = max((len(t) for t in texts), default=0)
-    tcodes = _codes(texts, tlen)
-    v = np.full((n, m, words), _ONES, dtype=np.uint64)
-    for k in range(tlen):
-        mk = masks[:, tcodes[:, k], :]
-        u = v & mk
-        keep = v & ~mk
-        if words == 1:
-            v = (v + u) | keep
-            continue
-        carry = np.zeros((n, m), dtype=np.uint64)
-        total = np.empty_like(v)
-        for w in range(words):
-            s1 = v[:, :, w] + u[:, :, w]
-            c1 = s1 < v[:, :, w]
-            s2 = s1 + carry
-            carry = (c1 | (s2 < s1)).astype(np.uint64)
-            total[:, :, w] = s2
-        v = total | keep
-    plen = np.bitwise_count(low).sum(axis=1).astype(np.int64)
-    ones = np.bitwise_count(v & low[:, None, :]).sum(axis=2).astype(np.int64)
-    return plen[:, None] - ones
-
-
-def lcs_matrix(left: list[str], right: list[str], rows_per_batch: int = 64, cols_per_batch: int = 128) -> np.ndarray:
-    """LCS length of every ``left[i]`` with every ``right[j]``: an (len(left), len(right)) array.
-
-    Each left string's match masks are built once and applied to all right strings
-    at once; both sides are sorted by length so that each batch pads little.
-    """
-    a, b = len(left), len(right)
-    out = np.zeros((a, b), dtype=np.int64)
-    if a == 0 or b == 0:
-        return out
-    lord = np.argsort([len(s) for s in left], kind="stable")
-    rord = np.argsort([len(s) for s in right], kind="stable")
-    for ls in range(0, a, rows_per_batch):
-        li = lord[ls : ls + rows_per_batch]
-        masks, low = _pattern_masks([left[i] for i in li])
-        for rs in range(0, b, cols_per_batch):
-            rj = rord[rs : rs + cols_per_batch]
-            out[np.ix_(li, rj)] = _lcs_grid(masks, low, [right[j] for j in rj])
-    return out
-
-
 def ratio(num: np.ndarray, den: np.ndarray) -> np.ndarray:
     """200 * num / den, and 0 where den is 0. Equal fractions give equal floats."""
     num = np.asarray(num, dtype=np.float64)
@@ -231,78 +182,72 @@ def token_set_scores(
     return scores
 
 
-def score_matrix(left_tokens: list[list[str]], right_tokens: list[list[str]], allowed: np.ndarray | None = None) -> np.ndarray:
-    """Token-set score of every left title with every right title, -1 where not ``allowed``.
+def letter_counts(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """How often each string holds each letter of the alphabet, and its length."""
+    lengths = np.array([len(s) for s in strings], np.int64)
+    codes = _codes(strings, int(lengths.max(initial=0)))
+    return np.stack([(codes == c).sum(axis=1, dtype=np.int16) for c in range(PAD)], axis=1), lengths
 
-    Token lists must be distinct and sorted, as ``title_tokens`` produces them.
-    Shared-token counts come from one product of token incidence matrices; pairs
-    sharing no token (most of them) are scored by one batched LCS of the joined
-    titles, and only pairs sharing some but not all tokens are prepared one by one.
+
+def bounds(left_tokens: list[list[str]], right_tokens: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many tokens every two titles share, a score that theirs doesn't exceed, and where this is the score itself.
+
+    A common subsequence is no longer than the letters that both titles hold.
     """
     a, b = len(left_tokens), len(right_tokens)
-    scores = np.full((a, b), -1.0)
-    if a == 0 or b == 0:
-        return scores
-    if allowed is None:
-        allowed = np.ones((a, b), dtype=bool)
     vocab: dict[str, int] = {}
-    for toks in left_tokens:
-        for t in toks:
+    for tokens in left_tokens:
+        for t in tokens:
             vocab.setdefault(t, len(vocab))
-    lin = np.zeros((a, max(1, len(vocab))), dtype=np.float32)
-    for i, toks in enumerate(left_tokens):
-        lin[i, [vocab[t] for t in toks]] = 1.0
-    rin = np.zeros((b, max(1, len(vocab))), dtype=np.float32)
-    for j, toks in enumerate(right_tokens):
-        cols = [vocab[t] for t in toks if t in vocab]
-        if cols:
-            rin[j, cols] = 1.0
-    shared = np.rint(lin @ rin.T).astype(np.int64)
-    na = np.fromiter((len(t) for t in left_tokens), dtype=np.int64, count=a)
-    nb = np.fromiter((len(t) for t in right_tokens), dtype=np.int64, count=b)
-    nonempty = (na > 0)[:, None] & (nb > 0)[None, :]
-    contained = (shared > 0) & ((shared == na[:, None]) | (shared == nb[None, :]))
-    scores[allowed] = 0.0
-    scores[allowed & contained] = 100.0
-    ljoin = [" ".join(t) for t in left_tokens]
-    rjoin = [" ".join(t) for t in right_tokens]
-    apart = allowed & nonempty & (shared == 0)
-    rows = np.flatnonzero(apart.any(axis=1))
-    cols = np.flatnonzero(apart.any(axis=0))
-    if len(rows) and len(cols):
-        lcs = lcs_matrix([ljoin[i] for i in rows], [rjoin[j] for j in cols])
-        la = np.array([len(ljoin[i]) for i in rows])[:, None]
-        lb = np.array([len(rjoin[j]) for j in cols])[None, :]
-        sub = ratio(lcs, la + lb)
-        block = scores[np.ix_(rows, cols)]
-        mask = apart[np.ix_(rows, cols)]
-        block[mask] = sub[mask]
-        scores[np.ix_(rows, cols)] = block
-    pi, pj = np.nonzero(allowed & nonempty & (shared > 0) & ~contained)
-    if len(pi):
-        # |I| = total length of the shared tokens plus the spaces between them.
-        weights = np.array([len(t) for t in vocab], dtype=np.float32)
-        common = np.rint((lin * weights) @ rin.T).astype(np.int64)[pi, pj] + shared[pi, pj] - 1
-        rsets = [frozenset(t) for t in right_tokens]
-        d1 = []
-        d2 = []
-        for i, j in zip(pi.tolist(), pj.tolist()):
-            rs = rsets[j]
-            d1.append(" ".join([t for t in left_tokens[i] if t not in rs]))
-            ls = left_tokens[i]
-            d2.append(" ".join([t for t in right_tokens[j] if t not in ls]))
-        lx = np.array([len(ljoin[i]) for i in pi.tolist()], dtype=np.int64)
-        ly = np.array([len(rjoin[j]) for j in pj.tolist()], dtype=np.int64)
-        lcs = lcs_lengths(d1, d2) + common + 1
-        r_xy = ratio(lcs, lx + ly)
-        r_ix = ratio(common, common + lx)
-        r_iy = ratio(common, common + ly)
-        scores[pi, pj] = np.maximum(np.maximum(r_ix, r_iy), r_xy)
-    return scores
-
-
-def token_set_score(a: str, b: str) -> float:
-    """Score of two normalised titles; a convenience for single pairs."""
-    ta = sorted(set(a.split())) if a else []
-    tb = sorted(set(b.split())) if b else []
-    return float(token_set_scores([ta], [tb], np.array([0]), np.array([0]))[0])
+    has = [np.zeros((n, max(1, len(vocab))), np.float32) for n in (a, b)]
+    for matrix, titles in zip(has, (left_tokens, right_tokens)):
+        for k, tokens in enumerate(titles):
+            matrix[k, [vocab[t] for t in tokens if t in vocab]] = 1.0
+    shared = np.rint(has[0] @ has[1].T).astype(np.int64)
+    # The common tokens joined by spaces.
+    lengths = np.array([len(t) for t in vocab] or [0], np.float32)
+    common = np.where(shared > 0, np.rint((has[0] * lengths) @ has[1].T).astype(np.int64) + shared - 1, 0)
+    (left, left_size), (right, right_size) = (letter_counts([" ".join(t) for t in titles]) for titles in (left_tokens, right_tokens))
+    letters = np.zeros((a, b), np.int16)
+    for c in range(PAD):
+        letters += np.minimum(left[:, c, None], right[None, :, c])
+    x, y = left_size[:, None], right_size[None, :]
+    found = np.maximum(np.maximum(ratio(common, common + x), ratio(common, common + y)), ratio(letters, x + y))
+    sizes = [np.array([len(t) for t in titles], np.int64) for titles in (left_tokens, right_tokens)]
+    contained = (shared > 0) & ((shared == sizes[0][:, None]) | (shared == sizes[1][None, :]))
+    found[contained] = 100.0
+    empty = (sizes[0] == 0)[:, None] | (sizes[1] == 0)[None, :]
+    found[empty] = 0.0
+    return shared, found, contained | empty
+
+
+def best_matches(
+    left_tokens: list[list[str]], right_tokens: list[list[str]], sharing: bool, floors: np.ndarray, probes: int = 4
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """For each left title, the first of the best-scoring right titles and its score, among those that share a token (``sharing``) or none.
+
+    Scores below ``floors`` don't count: the score is then -1. The pairs with the highest bounds are scored first, ``probes`` for
+    each title, and then all whose bound reaches the best score known. Also returns how many pairs were scored.
+    Token lists must be distinct and sorted, as ``title_tokens`` produces them.
+    """
+    shared, bound, exact = bounds(left_tokens, right_tokens)
+    allowed = (shared > 0) == sharing
+    scores = np.where(allowed & exact, bound, -1.0)
+    rows, n_scored = np.arange(len(left_tokens)), 0
+    known = np.maximum(floors, scores.max(axis=1, initial=-1.0))
+    unsure = allowed & ~exact & (bound >= known[:, None])
+    for last in (False, True):
+        if last:
+            i, j = np.nonzero(unsure & (bound >= known[:, None]))
+        else:
+            k = min(probes, len(right_tokens))
+            j = np.argpartition(np.where(unsure, -bound, 1.0), k - 1, axis=1)[:, :k].ravel()
+            i = np.repeat(rows, k)
+            i, j = i[unsure[i, j]], j[unsure[i, j]]
+        scores[i, j] = token_set_scores(left_tokens, right_tokens, i, j)
+        unsure[i, j] = False
+        n_scored += len(i)
+        known = np.maximum(known, scores.max(axis=1, initial=-1.0))
+    best = scores.argmax(axis=1)
+    top = scores[rows, best]
+    return best, np.where(top >= floors, top, -1.0), n_scored

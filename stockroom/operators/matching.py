@@ -5,20 +5,16 @@ The score is the token-set similarity of normalised titles (see
 many listings and products share a title, and the best match of a title does not
 depend on which listing carries it.
 
-Scoring is a blocked similarity join. Both sides are hashed into blocks of at most
-about ``block_size`` titles; every listing block meets every product block in one
-cogrouped task, which scores the pairs in vectorised batches and emits only the best
-product per listing. A final aggregation keeps each listing's best over all blocks.
-No task ever holds more than two blocks, whatever the skew of the titles, and no
-pair is ever materialised as a row.
-
-* ``best_title_match`` is exact: every listing title meets every product title.
-  Its cost is quadratic in the number of distinct titles, spread evenly over tasks.
-* ``best_title_match_blocked`` only scores pairs that share a token. It cells the
-  work by token (a hot token is split into several blocks) and scores each pair once,
-  in the cell of the smallest token the pair shares. It reports the exact best
-  whenever a best-scoring product shares a token with the listing (always so for a
-  score of 100), and otherwise a lower score or no product at all.
+Titles are compared in two steps, each a similarity join of blocks in which one cogrouped task scores pairs in
+vectorised batches and emits only the best product per listing:
+
+* An index from tokens to titles brings together those that share a token; a hot token is split into several blocks.
+  This finds every score of 100 and nearly all best matches. ``best_title_match_blocked`` stops here.
+* For ``best_title_match``, listings below 100 then meet the products that share no token with them, block against block.
+  What the first step found is the score to beat.
+
+In both steps only pairs whose letters allow a score as high as the best one known are scored in full, a few in a hundred.
+No task holds more than about two blocks, whatever the skew of the titles, and no pair is ever materialised as a row.
 """
 
 from __future__ import annotations
@@ -28,11 +24,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions.similarity import score_matrix
+from stockroom.functions.similarity import best_matches
 from stockroom.functions.text import normalize_title, title_tokens
 from stockroom.operators.snapshots import current_listings, latest_products
+from stockroom.session import materialize
 
-DEFAULT_BLOCK = 512
+DEFAULT_BLOCK = 1024
 
 _CELL_RESULT = "listing_norm string, score double, first_key string, representative_key string, supplier_norm string"
 
@@ -69,99 +66,34 @@ def distinct_titles(products: DataFrame) -> DataFrame:
     )
 
 
-def _empty_result() -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "listing_norm": pd.Series([], dtype=object),
-            "score": pd.Series([], dtype="float64"),
-            "first_key": pd.Series([], dtype=object),
-            "representative_key": pd.Series([], dtype=object),
-            "supplier_norm": pd.Series([], dtype=object),
-        }
-    )
-
-
-def _best_of(left: pd.DataFrame, right: pd.DataFrame, token: str | None) -> pd.DataFrame:
-    """Best product of ``right`` for each listing title of ``left``.
-
-    With a token, only pairs whose smallest shared token is that token are scored,
-    so a pair sharing several tokens is scored in one place only.
-    """
-    right = right.sort_values("first_key", kind="stable").reset_index(drop=True)
-    ltok = [list(t) for t in left["tokens"]]
-    rtok = [list(t) for t in right["tokens"]]
-    allowed = None
-    if token is not None:
-        allowed = np.ones((len(ltok), len(rtok)), dtype=bool)
-        below: dict[str, list[int]] = {}
-        for j, toks in enumerate(rtok):
-            for t in toks:
-                if t >= token:
-                    break
-                below.setdefault(t, []).append(j)
-        for i, toks in enumerate(ltok):
-            for t in toks:
-                if t >= token:
-                    break
-                if t in below:
-                    allowed[i, below[t]] = False
-    scores = score_matrix(ltok, rtok, allowed)
-    best = scores.argmax(axis=1)  # first maximum: the smallest first_key among ties
-    top = scores[np.arange(len(ltok)), best]
+def _best_in_cell(left: pd.DataFrame, right: pd.DataFrame, sharing: bool) -> pd.DataFrame:
+    """The best product of a cell for each of its listing titles, among those that share a token or among the rest."""
+    # A title is in a cell once for each of its tokens that belong there.
+    left = left.drop_duplicates("norm_title")
+    right = right.drop_duplicates("norm_title").sort_values("first_key", kind="stable")
+    if left.empty or right.empty:
+        left, best, top = left.iloc[:0], np.empty(0, np.int64), np.empty(0)
+    else:
+        # The first maximum has the smallest first_key among ties.
+        best, top, _ = best_matches([list(t) for t in left["tokens"]], [list(t) for t in right["tokens"]], sharing, left["floor"].to_numpy())
     hit = top >= 0
+    found = right.iloc[best[hit]]
     return pd.DataFrame(
         {
             "listing_norm": left["norm_title"].to_numpy()[hit],
             "score": top[hit],
-            "first_key": right["first_key"].to_numpy()[best[hit]],
-            "representative_key": right["representative_key"].to_numpy()[best[hit]],
-            "supplier_norm": right["norm_title"].to_numpy()[best[hit]],
+            "first_key": found["first_key"].to_numpy(),
+            "representative_key": found["representative_key"].to_numpy(),
+            "supplier_norm": found["norm_title"].to_numpy(),
         }
     )
 
 
-def _best_in_cell(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    """Every listing of one cell against every product of the cell."""
-    if left.empty or right.empty:
-        return _empty_result()
-    return _best_of(left, right, None)
-
-
-def _best_in_token_cell(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    """A cell holding one block of each of several tokens: token by token, best per listing."""
-    if left.empty or right.empty:
-        return _empty_result()
-    parts = []
-    rights = dict(tuple(right.groupby("cell_key", sort=False)))
-    for token, lpart in left.groupby("cell_key", sort=False):
-        rpart = rights.get(token)
-        if rpart is not None:
-            parts.append(_best_of(lpart, rpart, token))
-    if not parts:
-        return _empty_result()
-    found = pd.concat(parts, ignore_index=True)
-    found = found.sort_values(["listing_norm", "score", "first_key"], ascending=[True, False, True], kind="stable")
-    return found.drop_duplicates("listing_norm", keep="first")
-
-
 def _reduce(scored: DataFrame) -> DataFrame:
     """Each listing title's best over all cells: highest score, then smallest first_key."""
-    best = scored.groupBy("listing_norm").agg(
-        F.min(
-            F.struct(
-                (-F.col("score")).alias("neg_score"),
-                "first_key",
-                "representative_key",
-                "supplier_norm",
-            )
-        ).alias("m")
-    )
-    return best.select(
-        "listing_norm",
-        (-F.col("m.neg_score")).alias("confidence_score"),
-        F.col("m.representative_key").alias("source_product_key"),
-        F.col("m.supplier_norm").alias("supplier_norm_title"),
-    )
+    order = F.struct((-F.col("score")).alias("neg_score"), "first_key", "representative_key", "supplier_norm")
+    best = scored.groupBy("listing_norm").agg(F.min(order).alias("m"))
+    return best.select("listing_norm", (-F.col("m.neg_score")).alias("score"), "m.first_key", "m.representative_key", "m.supplier_norm")
 
 
 def _blocks(df: DataFrame, block_size: int) -> Column:
@@ -170,7 +102,7 @@ def _blocks(df: DataFrame, block_size: int) -> Column:
 
 
 def _all_pairs(listing_side: DataFrame, group_side: DataFrame, block_size: int) -> DataFrame:
-    """Every listing title against every product title, block against block.
+    """Every listing title against every product title that shares no token with it, block against block.
 
     Each side is hashed into ceil(n / block_size) blocks. A listing row is copied to
     every product block and a product row to every listing block, so each (lb, gb)
@@ -183,6 +115,7 @@ def _all_pairs(listing_side: DataFrame, group_side: DataFrame, block_size: int)
         F.explode(F.sequence(F.lit(0), gblocks - 1)).alias("gb"),
         "norm_title",
         "tokens",
+        "floor",
     )
     right = group_side.select(
         F.explode(F.sequence(F.lit(0), lblocks - 1)).alias("lb"),
@@ -193,7 +126,7 @@ def _all_pairs(listing_side: DataFrame, group_side: DataFrame, block_size: int)
         "representative_key",
     )
     scored = left.groupBy("lb", "gb").cogroup(right.groupBy("lb", "gb")).applyInPandas(
-        lambda l_, r_: _best_in_cell(l_, r_), _CELL_RESULT
+        lambda l_, r_: _best_in_cell(l_, r_, sharing=False), _CELL_RESULT
     )
     return _reduce(scored)
 
@@ -220,15 +153,14 @@ def _token_pairs(listing_side: DataFrame, group_side: DataFrame, block_size: int
         bucket,
         F.pmod(F.xxhash64("norm_title"), F.col("lblocks")).cast("int").alias("lb"),
         F.explode(F.sequence(F.lit(0), F.col("gblocks") - 1)).alias("gb"),
-        "cell_key",
         "norm_title",
         "tokens",
+        F.lit(0.0).alias("floor"),
     )
     right = group_side.join(sizes, "cell_key").select(
         bucket,
         F.explode(F.sequence(F.lit(0), F.col("lblocks") - 1)).alias("lb"),
         F.pmod(F.xxhash64("norm_title"), F.col("gblocks")).cast("int").alias("gb"),
-        "cell_key",
         "norm_title",
         "tokens",
         "first_key",
@@ -236,7 +168,7 @@ def _token_pairs(listing_side: DataFrame, group_side: DataFrame, block_size: int
     )
     keys = ["bucket", "lb", "gb"]
     scored = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
-        lambda l_, r_: _best_in_token_cell(l_, r_), _CELL_RESULT
+        lambda l_, r_: _best_in_cell(l_, r_, sharing=True), _CELL_RESULT
     )
     return _reduce(scored)
 
@@ -257,12 +189,17 @@ def _attach(current: DataFrame, best: DataFrame) -> DataFrame:
         "store_name",
         "sku_id",
         "listing_norm_title",
-        "source_product_key",
-        "supplier_norm_title",
-        F.coalesce(F.col("confidence_score"), F.lit(0.0)).alias("confidence_score"),
+        F.col("representative_key").alias("source_product_key"),
+        F.col("supplier_norm").alias("supplier_norm_title"),
+        F.coalesce("score", F.lit(0.0)).alias("confidence_score"),
     )
 
 
+def _sharing_pairs(lt: DataFrame, gt: DataFrame, block_size: int) -> DataFrame:
+    """The best product for each listing title among those that share a token with it."""
+    return _token_pairs(lt.withColumn("cell_key", F.explode("tokens")), gt.withColumn("cell_key", F.explode("tokens")), block_size)
+
+
 def best_title_match(products: DataFrame, listings: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Exact best supplier product for every current listing (per store and SKU).
 
@@ -272,7 +209,11 @@ def best_title_match(products: DataFrame, listings: DataFrame, block_size: int =
     current = current_listings(listings)
     lt = _listing_titles(current)
     gt = _group_titles(distinct_titles(products))
-    return _attach(current, _all_pairs(lt, gt, block_size))
+    sharing = materialize(_sharing_pairs(lt, gt, block_size))
+    # A product that contains a title's tokens, or is contained, shares them: nothing else reaches 100.
+    floors = sharing.select(F.col("listing_norm").alias("norm_title"), F.col("score").alias("floor"))
+    rest = lt.join(floors, "norm_title", "left").withColumn("floor", F.coalesce("floor", F.lit(0.0))).where("floor < 100")
+    return _attach(current, _reduce(sharing.union(_all_pairs(materialize(rest), gt, block_size))))
 
 
 def best_title_match_blocked(products: DataFrame, listings: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
@@ -285,9 +226,7 @@ def best_title_match_blocked(products: DataFrame, listings: DataFrame, block_siz
     current = current_listings(listings)
     lt = _listing_titles(current)
     gt = _group_titles(distinct_titles(products))
-    lt = lt.select("norm_title", "tokens", F.explode("tokens").alias("cell_key"))
-    gt = gt.select("norm_title", "tokens", "first_key", "representative_key", F.explode("tokens").alias("cell_key"))
-    return _attach(current, _token_pairs(lt, gt, block_size))
+    return _attach(current, _sharing_pairs(lt, gt, block_size))
 
 
 def suggestion_accuracy(suggestions: DataFrame, identity: DataFrame, products: DataFrame) -> DataFrame:

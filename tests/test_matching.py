@@ -14,11 +14,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stockroom.functions.similarity import lcs_lengths, token_set_score
+from stockroom.functions.similarity import best_matches, bounds, lcs_lengths, token_set_scores
 from stockroom.operators import matching
 from stockroom.plans import matching as plans
 from stockroom.plans.sql_fragments import CURRENT_LISTINGS, NORM_TITLE, on
-from stockroom.tables import schema_of
+from stockroom.tables import read_table, schema_of
 from tests.checking import assert_same_bag, duck
 from tests.conftest import data_root
 
@@ -53,6 +53,41 @@ def textbook_score(a: str, b: str) -> float:
     return max(r(i, x), r(i, y), r(x, y))
 
 
+def token_set_score(a: str, b: str) -> float:
+    one = np.zeros(1, np.int64)
+    return float(token_set_scores([sorted(set(a.split()))], [sorted(set(b.split()))], one, one)[0])
+
+
+TITLES = st.lists(st.lists(st.sampled_from(["a", "b", "ab", "abc", "cab", "x1", "x12", "9"]), max_size=4), min_size=1, max_size=9)
+
+
+@settings(max_examples=200, deadline=None)
+@given(TITLES, TITLES, st.booleans(), st.sampled_from([0.0, 40.0, 80.0]))
+def test_pruning_loses_no_best_match(left, right, sharing, floor):
+    left, right = ([sorted(set(t)) for t in titles] for titles in (left, right))
+    _, bound, _ = bounds(left, right)
+    best, score, _ = best_matches(left, right, sharing, np.full(len(left), floor), probes=1)
+    for i, a in enumerate(left):
+        scores = [textbook_score(" ".join(a), " ".join(b)) for b in right]
+        assert all(s <= u + 1e-9 for s, u in zip(scores, bound[i]))
+        allowed = [s if bool(set(a) & set(b)) == sharing else -1.0 for s, b in zip(scores, right)]
+        if max(allowed) >= floor + 1e-9:
+            assert score[i] == pytest.approx(max(allowed))
+            assert best[i] == next(j for j, s in enumerate(allowed) if s >= max(allowed) - 1e-9)
+        elif max(allowed) < floor - 1e-9:
+            assert score[i] == -1.0
+
+
+def test_few_pairs_are_scored(spark, sf_mid):
+    products, listings = (read_table(spark, sf_mid, t) for t in ("supplier_products", "listings"))
+    groups = [sorted(set(r.norm_title.split())) for r in matching.distinct_titles(products).orderBy("first_key").collect()]
+    titles = [list(r.tokens) for r in matching.normalize_titles(matching.current_listings(listings).select("title")).select("tokens").distinct().collect()]
+    _, found, sharing = best_matches(titles, groups, True, np.zeros(len(titles)))
+    left = found < 100
+    _, _, apart = best_matches([t for t, rest in zip(titles, left) if rest], groups, False, np.maximum(found[left], 0.0))
+    assert sharing + apart < 0.15 * len(groups) * len(titles)
+
+
 def test_worked_scores():
     assert round(token_set_score("abc", "abd"), 4) == 66.6667
     assert token_set_score("", "abc") == 0.0

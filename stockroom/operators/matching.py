@@ -207,8 +207,8 @@ def best_title_match(products: DataFrame, listings: DataFrame, block_size: int =
     ``first_key``. Product columns are NULL only when no product has a title.
     """
     current = current_listings(listings)
-    lt = _listing_titles(current)
-    gt = _group_titles(distinct_titles(products))
+    lt = materialize(_listing_titles(current))
+    gt = materialize(_group_titles(distinct_titles(products)))
     sharing = materialize(_sharing_pairs(lt, gt, block_size))
     # A product that contains a title's tokens, or is contained, shares them: nothing else reaches 100.
     floors = sharing.select(F.col("listing_norm").alias("norm_title"), F.col("score").alias("floor"))
@@ -224,8 +224,8 @@ def best_title_match_blocked(products: DataFrame, listings: DataFrame, block_siz
     token with the listing. Listings sharing no token get NULL products and score 0.
     """
     current = current_listings(listings)
-    lt = _listing_titles(current)
-    gt = _group_titles(distinct_titles(products))
+    lt = materialize(_listing_titles(current))
+    gt = materialize(_group_titles(distinct_titles(products)))
     return _attach(current, _sharing_pairs(lt, gt, block_size))
 
 

@@ -43,6 +43,16 @@ def test_one_topic_in_the_host_is_enough(spark):
     assert {r["url"]: r["verdict"] for r in found} == dict(rows)
 
 
+def test_everyday_words_reject_nothing_alone(spark):
+    allowed = ["cheap-flights/free-cancellation", "prize/prizes-2024", "win-free-prizes", "girls/hot-chocolate", "odds/bonus", "poker", "lottery/lotteries", "pharmacy"]
+    blocked = ["free-pharmacy", "dating/hot", "poker/bonus", "milfs"]
+    rows = [(f"http://shop.b.org/{p}", v) for paths, v in ((allowed, "allow"), (blocked, "block")) for p in paths]
+    pages = spark.createDataFrame(rows, "url string, wanted string")
+    assert {r["url"]: r["verdict"] for r in url_filter.judge(pages, key="url").collect()} == dict(rows)
+    own = url_filter.judge(pages, key="url", vocabulary="strict chocolate\n\nsoft flight cancellation").where("verdict = 'block'").collect()
+    assert {r["url"][18:] for r in own} == {"cheap-flights/free-cancellation", "girls/hot-chocolate"}
+
+
 def der(tag: int, *parts: bytes) -> bytes:
     body = b"".join(parts)
     size = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2, "big")

@@ -1,8 +1,8 @@
 """Exact nearest vectors by inner product: tiles of queries and shards, multiplied as matrices.
 
-Queries are dealt into blocks and vectors into shards, both of bounded size whatever their ids are. Every block meets
-every shard in a group of its own, which keeps each query's best of the shard.
-The lists of a block are then merged in a tree, a few at a time.
+Vectors stay where they are: each task holds a shard of bounded size, and reads the queries from the shared folder block by block.
+It keeps each query's best of the shard. The lists of a block are then merged in a tree, a few at a time. So neither side
+is copied through a shuffle; what is shuffled is a short list for each query and shard.
 """
 
 from __future__ import annotations
@@ -11,13 +11,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.session import materialize
+from stockroom.llm.files import located
+from stockroom.session import materialize, shared_folder, spread
 
-#: Vectors and queries in a tile, components (of 8 bytes) in a block or shard on average, lists merged at once.
-SHARD, QUERIES, HELD, FAN_IN = 4096, 1024, 4_000_000, 16
+#: Vectors and queries in a tile, components (of 8 bytes) in a shard, lists merged at once.
+SHARD, QUERIES, HELD, FAN_IN = 4096, 1024, 16_000_000, 16
 LISTS = "block long, task int, size int, query binary, vec binary, score binary"
 KINDS = pa.schema([("block", pa.int64()), ("task", pa.int32()), ("size", pa.int32()), ("query", pa.binary()), ("vec", pa.binary()), ("score", pa.binary())])
 NOBODY = np.iinfo(np.int64).max
@@ -53,50 +57,59 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     2**53 are exact in any order). Null vectors and those with a null or non-finite component take no part.
     Ties go to the smaller id. With fewer than ``k`` others, a query gets them all. Repeated rows each count.
     """
-    whole = F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    queries, vectors = (
-        materialize(rows.where(whole & F.col("id").isNotNull()).select("id", "vector", F.monotonically_increasing_id().alias("place"))) for rows in (queries, vectors)
-    )
-    n_queries, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
-    width, n_vectors = width or 1, vectors.count()
-    held = max(1, HELD // width)
-    blocks = max(1, -(-n_queries // held))
-    # Few vectors are dealt into smaller shards, so that all cores have some.
-    shards = max(1, -(-n_vectors // held), min(-(-n_vectors // SHARD), 4 * queries.sparkSession.sparkContext.defaultParallelism))
-    left = queries.select(dealt(blocks).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "place", "id", "vector")
-    right = vectors.select(
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), dealt(shards).alias("shard"), "id", F.slice("vector", 1, width).alias("vector")
-    )
-
-    def lists(key: tuple[pa.Scalar, ...], block: pa.Table, shard: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(tiles(key[0].as_py(), key[1].as_py(), block, shard, width, k), KINDS)
-
-    found = left.groupBy("block", "shard").cogroup(right.groupBy("block", "shard")).applyInArrow(lists, LISTS)
-    return unpacked(merged(materialize(found), k), k)
-
-
-def dealt(groups: int) -> Column:
-    """A group for each row by its ``place``, so rows of one id spread over all."""
-    return F.pmod(F.xxhash64("place"), F.lit(groups)).cast("int")
-
-
-def tiles(block: int, task: int, queries: pa.Table, vectors: pa.Table, width: int, k: int) -> Iterator[pa.RecordBatch]:
-    """The best lists of a block's queries in one shard. Queries stand in order of place, the same for every shard."""
-    if not len(queries) or not len(vectors):
-        return
-    queries = queries.sort_by("place")
-    for s in range(0, len(queries), QUERIES):
-        part = queries.slice(s, QUERIES)
-        query_ids, rows = part["id"].to_numpy(), matrix(part["vector"].combine_chunks(), width)
-        kept = np.empty((len(part), 0)), np.empty((len(part), 0), np.int64)
-        for at in range(0, len(vectors), SHARD):
-            tile = vectors.slice(at, SHARD)
-            ids = tile["id"].to_numpy()
-            scores = rows @ matrix(tile["vector"].combine_chunks(), width).T
-            scores[query_ids[:, None] == ids] = -np.inf
-            found = best(scores, np.broadcast_to(ids, scores.shape), k)
-            kept = best(np.hstack([kept[0], found[0]]), np.hstack([kept[1], found[1]]), k)
-        yield packed(block * HELD + s // QUERIES, task, query_ids, *kept)
+    whole = F.col("id").isNotNull() & F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    path = shared_folder(queries.sparkSession)
+    queries.where(whole).select("id", "vector").write.parquet(path)
+    width = queries.sparkSession.read.schema("id long, vector array<double>").parquet(path).agg(F.max(F.size("vector"))).first()[0] or 1
+    vectors = spread(vectors.where(whole).select("id", F.slice("vector", 1, width).alias("vector")))
+    parts = vectors.rdd.getNumPartitions()
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        for n, shard in enumerate(shards(batches, width)):
+            for block, rows in enumerate(blocks(path)):
+                yield best_lists(block, task + n * parts, rows, *shard, width, k)
+
+    return unpacked(merged(materialize(vectors.mapInArrow(lists, LISTS)), k), k)
+
+
+def shards(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and vectors of a task's rows, a bounded number at a time."""
+    held: list[pa.RecordBatch] = []
+    n = 0
+    for batch in batches:
+        held.append(batch)
+        n += len(batch)
+        if n * width >= HELD:
+            yield joined(held, width)
+            held, n = [], 0
+    if n:
+        yield joined(held, width)
+
+
+def joined(batches: list[pa.RecordBatch], width: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate([b.column(0).to_numpy() for b in batches]), np.concatenate([matrix(b.column(1), width) for b in batches])
+
+
+def blocks(path: str) -> Iterator[pa.RecordBatch]:
+    """The stored queries in blocks, in the same order for every task."""
+    system, folder = located(path)
+    for file in sorted(f.path for f in system.get_file_info(fs.FileSelector(folder)) if f.path.endswith(".parquet")):
+        with system.open_input_file(file) as source:
+            yield from pq.ParquetFile(source).iter_batches(QUERIES)
+
+
+def best_lists(block: int, task: int, queries: pa.RecordBatch, ids: np.ndarray, vectors: np.ndarray, width: int, k: int) -> pa.RecordBatch:
+    """The best lists of a block's queries in one shard."""
+    query_ids, rows = queries.column(0).to_numpy(), matrix(queries.column(1), width)
+    kept = np.empty((len(rows), 0)), np.empty((len(rows), 0), np.int64)
+    for at in range(0, len(ids), SHARD):
+        tile = ids[at : at + SHARD]
+        scores = rows @ vectors[at : at + SHARD].T
+        scores[query_ids[:, None] == tile] = -np.inf
+        found = best(scores, np.broadcast_to(tile, scores.shape), k)
+        kept = best(np.hstack([kept[0], found[0]]), np.hstack([kept[1], found[1]]), k)
+    return packed(block, task, query_ids, *kept)
 
 
 def packed(block: int, task: int, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull, StringStartsWith, WriterCommitMessage
 
+from stockroom.llm.files import located
 from stockroom.session import materialize
 
 #: Columns that come from a record's own headers, and the headers' names.
@@ -46,13 +47,6 @@ PARTITION, ARCHIVE, BATCH = 128 << 20, 1 << 30, 4 << 20
 STEP = 1 << 16
 
 
-def located(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or address, and the path on it."""
-    if re.match(r"file:/(?!/)", path):
-        path = path[5:]
-    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
-
-
 class Member(io.RawIOBase):
     """The bytes of one gzip member, unpacked only as far as they are read."""
 

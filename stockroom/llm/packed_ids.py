@@ -19,9 +19,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 #: Ids in a word, and bits of each, by selector.
 COUNTS = np.array([0, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -29,9 +31,9 @@ BITS = np.array([60, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 #: Ids in a block.
 BLOCK = 1024
 #: New chunks that go to the tokenizer as one text.
-TOGETHER = 16
+TOGETHER = 64
 #: Characters of text, and chunks known, that an encoder holds at a time.
-TEXT_AT_ONCE, KNOWN = 1 << 21, 1 << 20
+TEXT_AT_ONCE, KNOWN = 1 << 22, 1 << 20
 #: Documents that a reader unpacks side by side.
 DOCUMENTS_AT_ONCE = 256
 #: A space before a visible character always starts a new piece for the tokenizer.
@@ -58,7 +60,8 @@ def pack(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     choice, widest = np.full(n, 15, np.uint8), width.copy()
     for k in range(2, 121):
         widest = np.maximum(widest[:-1], width[k - 1 :]) if k <= n else widest[:0]
-        if not len(widest) or widest.min() > 30:
+        # More ids would have to be narrower still.
+        if not len(widest) or widest.min() > 60 // k:
             break
         if len(fits := np.flatnonzero(COUNTS == k)):
             choice[: len(widest)][(widest <= BITS[fits[0]]) & (left[: len(widest)] >= k)] = fits[0]
@@ -111,7 +114,10 @@ class Places(dict):
 
 
 class ChunkEncoder:
-    """Encodes texts with the tokenizers library, each distinct chunk between spaces once."""
+    """Encodes texts with the tokenizers library, each distinct chunk between spaces once.
+
+    A chunk goes by what follows its space. One that doesn't start with a space, or holds more of them, goes by a space and the whole of it.
+    """
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -127,33 +133,57 @@ class ChunkEncoder:
 
     def forget(self) -> None:
         self.places = Places()
-        self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
+        self.starts, self.ids, self.alone = np.zeros(1, np.int64), np.empty(0, np.uint32), np.empty(0, bool)
+
+    def placed(self, names: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.places.__getitem__, names), np.int64, len(names))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has."""
-        split = [CHUNK.split(t) for t in texts]
-        chunks = [c for row in split for c in row]
+        if not texts:
+            return np.empty(0, np.uint32), np.empty(0, np.int64)
         if len(self.places) > KNOWN:
             self.forget()
         self.places.new = new = []
-        place = np.fromiter(map(self.places.__getitem__, chunks), np.int64, len(chunks))
-        if new:
-            # Chunks that start with their space keep their ids when joined to others.
-            joined = []
-            for k, chunk in enumerate(new):
-                if k % TOGETHER and chunk[:1] == " ":
-                    joined[-1] += chunk
-                else:
-                    joined.append(chunk)
-            ids = np.array([i for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False) for i in e.ids], np.uint32)
-            ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(c.encode()) for c in new]), "right")
-            self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
-            self.ids = np.concatenate([self.ids, ids])
+        # All texts are cut at single spaces. Where white space follows one, a run of it may have been cut: such texts are cut again with care.
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        chunks = split.flatten().dictionary_encode()
+        firsts = split.offsets.to_numpy()[:-1]
+        place = self.placed(chunks.dictionary.to_pylist())[chunks.indices.to_numpy()]
+        place[firsts] = whole = self.placed([" " + t.partition(" ")[0] for t in texts])
+        self.learn(new)
+        alone = self.alone[place]
+        again = np.flatnonzero(np.add.reduceat(alone, firsts, dtype=np.int64) > self.alone[whole])
+        counts = np.diff(split.offsets.to_numpy())
+        if len(again):
+            places = np.split(place, firsts[1:])
+            self.places.new = new = []
+            for k in again:
+                places[k] = self.placed([c[1:] if c[0] == " " and " " not in c[1:] else " " + c for c in CHUNK.split(texts[k]) if c])
+                counts[k] = len(places[k])
+            place = np.concatenate(places)
+            self.learn(new)
         count = self.starts[place + 1] - self.starts[place]
         ends = np.cumsum(count)
-        ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[place] - (ends - count), count)]
-        per_text = np.add.reduceat(count, np.cumsum([0, *map(len, split[:-1])])) if split else np.empty(0, np.int64)
-        return ids, per_text
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[place] - (ends - count), count)]
+        return ids, np.diff(np.r_[0, ends[np.cumsum(counts) - 1]])
+
+    def learn(self, new: list[str]) -> None:
+        """Encode chunks that were not met before. Those that start with their space keep their ids when joined to others."""
+        if not new:
+            return
+        chunks = [" " + n for n in new]
+        alone = np.array([not n or n[0].isspace() for n in new])
+        for k in np.flatnonzero(alone):
+            if new[k][:1] == " ":
+                chunks[k] = new[k][1:]
+        cuts = np.flatnonzero(alone | (np.arange(len(new)) % TOGETHER == 0)).tolist()
+        joined = ["".join(chunks[a:b]) for a, b in zip(cuts, [*cuts[1:], len(new)])]
+        ids = np.array([i for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False) for i in e.ids], np.uint32)
+        ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum(pc.binary_length(pa.array(chunks, pa.large_string())).to_numpy()), "right")
+        self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
+        self.ids = np.concatenate([self.ids, ids])
+        self.alone = np.concatenate([self.alone, alone])
 
 
 @lru_cache(maxsize=2)
@@ -208,32 +238,52 @@ def write_token_files(docs: DataFrame, path: str, model: str, end_id: int, key:
                 at += len(texts)
 
     kind = docs.select(F.col(key).alias("key")).schema["key"].dataType.simpleString()
-    in_order = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).repartitionByRange("key").sortWithinPartitions("key", "text")
+    # Rows of one key spread by a hash of their text: the bounds of ranges pass through the driver, and texts are long.
+    order = ["key", F.xxhash64("text")]
+    in_order = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).repartitionByRange(*order).sortWithinPartitions(*order)
     in_order.mapInArrow(packed, f"key {kind}, part int, start long, n_ids long, words binary, blocks array<int>").write.parquet(path)
 
 
+@F.arrow_udf(BinaryType())
+def unpacked(words: pa.Array, skipped: pa.Array, lengths: pa.Array) -> pa.Array:
+    """Ids as little-endian unsigned 32-bit integers: of each row's words all but the first ``skipped``, up to ``lengths`` of them."""
+    found = []
+    for at in range(0, len(words), DOCUMENTS_AT_ONCE):
+        rows = words.slice(at, DOCUMENTS_AT_ONCE).to_pylist()
+        values = [np.frombuffer(r, "<u8") for r in rows]
+        ids = unpack(np.concatenate(values)).astype("<u4").tobytes()
+        counts = [int(COUNTS[(v >> np.uint64(60)).astype(np.uint8)].sum()) for v in values]
+        starts = np.cumsum([0, *counts])[:-1] + skipped.slice(at, DOCUMENTS_AT_ONCE).to_numpy()
+        ends = starts + lengths.slice(at, DOCUMENTS_AT_ONCE).to_numpy()
+        found += [ids[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist())]
+    return pa.array(found, pa.binary())
+
+
 def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
     """Read the files back: ``<key>, start, n_tokens, ids``.
 
     ``start`` counts the ids of all documents before this one; ``ids`` are little-endian
     unsigned 32-bit integers.
     """
-
-    @F.arrow_udf("binary")
-    def ids(words: pa.Array, lengths: pa.Array) -> pa.Array:
-        found = []
-        for at in range(0, len(words), DOCUMENTS_AT_ONCE):
-            rows = words.slice(at, DOCUMENTS_AT_ONCE).to_pylist()
-            values = unpack(np.frombuffer(b"".join(rows), "<u8")).astype("<u4").tobytes()
-            ends = 4 * np.cumsum([0, *lengths.slice(at, DOCUMENTS_AT_ONCE).to_pylist()])
-            found += [values[a:b] for a, b in zip(ends, ends[1:])]
-        return pa.array(found, pa.binary())
-
     stored = spark.read.parquet(path)
     # A row for each file: their lengths give each file's first place.
     lengths = stored.groupBy("part").agg(F.sum("n_ids").alias("length"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = lengths.select("part", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("before"))
     return stored.join(files, "part").select(
-        F.col("key").alias(key), (F.col("before") + F.col("start")).alias("start"), F.col("n_ids").alias("n_tokens"), ids("words", "n_ids").alias("ids")
+        F.col("key").alias(key), (F.col("before") + F.col("start")).alias("start"), F.col("n_ids").alias("n_tokens"), unpacked("words", F.lit(0), "n_ids").alias("ids")
     )
+
+
+def read_window(spark: SparkSession, path: str, first: int, n: int, key: str = "doc_id") -> DataFrame:
+    """``<key>, ids``: up to ``n`` ids of each document from its ``first``-th on, counted from 0. Only the blocks that hold them are unpacked.
+
+    Documents that end before have no ids there and no row.
+    """
+    stored = spark.read.parquet(path).where(F.col("n_ids") > first)
+    length = F.least(F.col("n_ids") - first, F.lit(n))
+    start = F.get("blocks", F.lit(first // BLOCK))
+    after = F.coalesce(F.get("blocks", F.ceil((first + length) / BLOCK).cast("int")), (F.octet_length("words") / 8).cast("int"))
+    words = F.expr("substring(words, 8 * start + 1, 8 * (after - start))")
+    cut = stored.select("key", start.alias("start"), after.alias("after"), length.alias("length"), "words")
+    return cut.select(F.col("key").alias(key), unpacked(words, F.lit(first % BLOCK), "length").alias("ids"))

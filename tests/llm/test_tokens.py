@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from stockroom.llm import bpe, packed_ids
 
-SPACES = ["a  b\n\n c\t d  ", "x!\x1c! a", " \n" * 9 + "a", " " * 30, "é　　　b", "a    b     ", "    \x1c   a", "it's  'll", "", "日本語のテキスト"]
+# Texts made up to have white space of every kind next to spaces.
+SPACES = ["\n \nb", " \nb c", "\n b", " a", "a ", "\xa0 b \xa0c", "a \x1c b"] + ["a  b\n\n c\t d  ", "x!\x1c! a", " \n" * 9 + "a", " " * 30, "é　　　b", "a    b     ", "    \x1c   a", "it's  'll", "", "日本語のテキスト"]
 
 
 def test_texts_come_back_from_their_ids(docs, no_docs):
@@ -72,5 +73,10 @@ def test_files_hold_all_ids_in_order(spark, docs, no_docs, scratch_dir):
         ids = known.encode(texts[r["doc_id"]], add_special_tokens=False).ids + [2]
         assert (r["start"], r["n_tokens"], np.frombuffer(r["ids"], "<u4").tolist()) == (start, len(ids), ids)
         start += len(ids)
+    whole = {r["start"]: r for r in rows}
+    for first, n in ((0, 3), (1000, 30), (1024, 1024), (5000, 10**6)):
+        found = packed_ids.read_window(spark, f"{scratch_dir}/tokens", first, n).collect()
+        want = [(r["doc_id"], bytes(r["ids"])[4 * first : 4 * (first + n)]) for r in whole.values() if r["n_tokens"] > first]
+        assert sorted((r["doc_id"], bytes(r["ids"])) for r in found) == sorted(want)
     packed_ids.write_token_files(no_docs, f"{scratch_dir}/none", model, end_id=2)
     assert packed_ids.read_token_files(spark, f"{scratch_dir}/none").count() == 0

@@ -11,9 +11,10 @@ from stockroom.llm import bpe, language, mixing, packed_ids, quality_model, qual
 from stockroom.session import materialize, shared_folder
 
 
-def small_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Texts can be long: Python gets few at a time, which bounds its memory."""
+def small_batches(spark: SparkSession, rows: int = 1000, size: int = 4 << 20) -> None:
+    """Texts can be long, and long ones can stand together: Python gets few rows and bytes at a time, which bounds its memory."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

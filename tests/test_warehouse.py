@@ -86,7 +86,7 @@ def test_loads_refresh_and_reports_share_the_tables(spark, sf_small, scratch_dir
     read_table(spark, sf_small, "order_sheets").write.parquet(f"{scratch_dir}/landing/order_sheets")
     for other in ("inventory_sheets", "statement_sheets", "collection_pages"):
         read_table(spark, sf_small, other).limit(0).write.parquet(f"{scratch_dir}/landing/{other}")
-    incremental_refresh(spark, f"{scratch_dir}/landing", folder, f"{scratch_dir}/checkpoint")
+    incremental_refresh(spark, f"{scratch_dir}/landing", folder, f"{scratch_dir}/checkpoint", quiet=dt.timedelta(0))
     orders = warehouse.query_tables(spark, "SELECT count(*) AS n FROM completed_orders", namespace=shared).first().n
     assert orders > counts["completed_orders"]
 

@@ -131,3 +131,55 @@ def mapping_conflicts(
     return conflict.unionByName(unknown_product).unionByName(unknown_listing).unionByName(repeated_src).unionByName(
         repeated_lst
     )
+
+
+NEW_SKU = "INT-"
+#: Characters of a product key's digest in a new internal SKU.
+DIGEST = 32
+
+
+def apply_review(confirmed: DataFrame, listings: DataFrame, listing_map: DataFrame, source_map: DataFrame) -> DataFrame:
+    """Mapping rows for the confirmed suggestions whose listings no mapping covers yet.
+
+    ``confirmed`` holds ``store_name, sku_id, source_product_key``. A product that ``source_map`` knows keeps its
+    smallest internal SKU; any other gets one that neither file uses (``new_product``), derived from its key so that a
+    retry gives the same.
+    """
+    added = (
+        confirmed.filter(F.col("source_product_key").isNotNull())
+        .select("store_name", "sku_id", "source_product_key")
+        .distinct()
+        .join(unmapped_listings(listings, listing_map).select("store_name", "sku_id"), ["store_name", "sku_id"], "left_semi")
+    )
+    known = source_map.groupBy("source_product_key").agg(F.min("internal_sku_id").alias("_known"))
+    # An id of the same digest can be left over from a product that was taken out of the file: count on from it.
+    ids = source_map.select("internal_sku_id").unionByName(listing_map.select("internal_sku_id"))
+    form = f"^({NEW_SKU}[0-9a-f]{{{DIGEST}}})-([0-9]+)$"
+    used = (
+        ids.filter(F.col("internal_sku_id").rlike(form))
+        .groupBy(F.regexp_extract("internal_sku_id", form, 1).alias("_stem"))
+        .agg(F.max(F.regexp_extract("internal_sku_id", form, 2).cast("bigint")).alias("_used"))
+    )
+    stem = F.concat(F.lit(NEW_SKU), F.substring(F.sha2("source_product_key", 256), 1, DIGEST))
+    fresh = F.concat_ws("-", "_stem", (F.coalesce("_used", F.lit(0)) + 1).cast("string"))
+    return (
+        added.join(known, "source_product_key", "left")
+        .withColumn("_stem", stem)
+        .join(used, "_stem", "left")
+        .select(
+            "store_name",
+            F.col("sku_id").alias("marketplace_sku_key"),
+            "source_product_key",
+            F.coalesce("_known", fresh).alias("internal_sku_id"),
+            F.col("_known").isNull().alias("new_product"),
+        )
+    )
+
+
+def extend_maps(added: DataFrame, listing_map: DataFrame, source_map: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both mapping files with the rows of ``apply_review`` added; existing rows stay as they are."""
+    products = added.filter("new_product").select("internal_sku_id", "source_product_key").distinct()
+    return (
+        listing_map.unionByName(added.select("internal_sku_id", "store_name", "marketplace_sku_key"), allowMissingColumns=True),
+        source_map.unionByName(products, allowMissingColumns=True),
+    )

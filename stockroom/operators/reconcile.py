@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.text import contains_brand, listing_match_key
 from stockroom.operators.snapshots import brand_listings, current_catalog
+from stockroom.session import materialize
 from stockroom.shop import DEFAULT_PROFILE, ShopProfile
 
 ACTION_COLUMNS = [
@@ -32,7 +33,7 @@ NOT_POSTED = "Not Posted"
 NO_ACTION = "No Action"
 
 
-def _action(stock: F.Column, status: F.Column) -> F.Column:
+def needed_action(stock: F.Column, status: F.Column) -> F.Column:
     """'OOS' for exactly ACTIVE listings of out-of-stock products, 'Not Active' for
     inactive listings (any case) of in-stock products, else NULL."""
     return (
@@ -62,7 +63,7 @@ def inventory_actions(products: DataFrame, listings: DataFrame, profile: ShopPro
             "status",
             F.col("match_key").alias("supplier_shortened_title"),
             "listing_shortened_title",
-            _action(F.col("stock_status"), F.col("status")).alias("action_type"),
+            needed_action(F.col("stock_status"), F.col("status")).alias("action_type"),
         )
         .filter(F.col("action_type").isNotNull())
     )
@@ -112,18 +113,27 @@ def products_not_posted(products: DataFrame, listings: DataFrame, profile: ShopP
 def inventory_status(products: DataFrame, listings: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> DataFrame:
     """Current products and latest branded listings side by side, each pairing labelled.
 
-    A full outer join on the match key; unmatched products are 'Not Posted' when in
+    Unmatched products and listings stay; unmatched products are 'Not Posted' when in
     stock and matching no branded listing in any snapshot.
+
+    An inner join and an anti join for each side, not a full outer join: titles that share their
+    first words can make one key hot, and only these joins are split where that happens.
     """
     catalog = current_catalog(products, profile=profile)
-    branded = brand_listings(listings, profile)
+    branded = materialize(brand_listings(listings, profile))
     keys = branded_listing_keys(listings, profile).withColumn("_ever_listed", F.lit(True))
     catalog = catalog.join(keys, catalog["match_key"] == keys["listing_key"], "left").drop("listing_key")
-    joined = catalog.join(branded, catalog["match_key"] == branded["listing_shortened_title"], "full_outer")
+    catalog = materialize(catalog)
+    same = F.col("match_key") == F.col("listing_shortened_title")
+    joined = (
+        catalog.join(branded, same)
+        .unionByName(catalog.join(branded, same, "left_anti"), allowMissingColumns=True)
+        .unionByName(branded.join(catalog, same, "left_anti"), allowMissingColumns=True)
+    )
     has_product = F.col("source_product_key").isNotNull()
     has_listing = F.col("listing_shortened_title").isNotNull()
     action = (
-        F.when(has_product & has_listing, F.coalesce(_action(F.col("stock_status"), F.col("status")), F.lit(NO_ACTION)))
+        F.when(has_product & has_listing, F.coalesce(needed_action(F.col("stock_status"), F.col("status")), F.lit(NO_ACTION)))
         .when(
             has_product & (F.col("stock_status") == "InStock") & F.col("_ever_listed").isNull(),
             F.lit(NOT_POSTED),

@@ -7,9 +7,9 @@ or a grouped count, so files of any layout mix freely in one DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions import sheets as S
@@ -19,30 +19,38 @@ from stockroom.functions import values as V
 SALTS = 64
 
 
-def with_names(rows: DataFrame, wanted: Sequence[str] = (), keep: str = "last") -> DataFrame:
-    """Add ``names``, the cleaned column names of each row's sheet, and with ``wanted``
-    also ``positions``: a struct holding the 0-based position of the column that wins
-    each wanted name (rightmost with ``keep='last'``, leftmost with ``'first'``; -1 when
-    absent).
+def per_layout(rows: DataFrame, work_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the columns that ``work_out`` adds to a table of distinct ``headers``.
 
-    All rows of a sheet share one header row, so names and positions are worked out
+    All rows of a sheet share one header row, so what follows from it is worked out
     once per distinct header layout and joined back on the layout. Nearly all rows can
     share one layout, so they are dealt over SALTS tasks, and each task gets the layout. Per row
     only the cells are read. The layout key is the headers' JSON text, which also matches NULL headers.
     """
     salt = F.pmod(F.xxhash64("row_index"), F.lit(SALTS)).cast("int")
     keyed = rows.withColumns({"_layout": F.to_json("headers"), "_salt": salt})
-    layouts = keyed.select("_layout", "headers").dropDuplicates(["_layout"]).select(
-        "_layout", S.clean_names("headers").alias("names")
-    )
-    if wanted:
-        names = F.col("names")
-        unique = list(dict.fromkeys(wanted))
-        layouts = layouts.withColumn("positions", F.struct(*[S.winner_index(names, w, keep).alias(w) for w in unique]))
+    layouts = work_out(keyed.select("_layout", "headers").dropDuplicates(["_layout"])).drop("headers")
     layouts = layouts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return keyed.join(layouts, ["_layout", "_salt"]).drop("_layout", "_salt")
 
 
+def with_names(rows: DataFrame, wanted: Sequence[str] = (), keep: str = "last") -> DataFrame:
+    """Add ``names``, the cleaned column names of each row's sheet, and with ``wanted``
+    also ``positions``: a struct holding the 0-based position of the column that wins
+    each wanted name (rightmost with ``keep='last'``, leftmost with ``'first'``; -1 when
+    absent).
+    """
+
+    def name(layouts: DataFrame) -> DataFrame:
+        layouts = layouts.withColumn("names", S.clean_names("headers"))
+        if not wanted:
+            return layouts
+        unique = list(dict.fromkeys(wanted))
+        return layouts.withColumn("positions", F.struct(*[S.winner_index(F.col("names"), w, keep).alias(w) for w in unique]))
+
+    return per_layout(rows, name)
+
+
 def _aliases(table: dict[str, tuple[str, ...]]) -> list[str]:
     return [a for aliases in table.values() for a in aliases]
 
@@ -218,3 +226,65 @@ def statement_periods(statement_rows: DataFrame) -> DataFrame:
     files = statement_rows.select("source_filename").distinct()
     start, end = V.statement_period("source_filename")
     return files.select("source_filename", start.alias("statement_start_date"), end.alias("statement_end_date"))
+
+
+def _unread(rows: DataFrame, read: Sequence[str], keep: str, positional: bool = False) -> DataFrame:
+    """Each cell of the columns that a load doesn't read: its header, and whether it is filled."""
+
+    def columns(layouts: DataFrame) -> DataFrame:
+        names = F.col("names")
+
+        def is_read(header: Column, i: Column) -> Column:
+            name = F.get(names, i)
+            first = F.array_position(names, name) - 1
+            last = F.size(names) - F.array_position(F.reverse(names), name)
+            by_name = name.isin(*read) & ((first if keep == "first" else last) == i)
+            if not positional:
+                return by_name
+            places = [i for i, name in enumerate(S.ORDER_POSITIONAL) if name in read]
+            return F.when(F.size(names) >= len(S.ORDER_POSITIONAL), i.isin(*places)).otherwise(by_name)
+
+        marked = F.transform("headers", lambda h, i: F.struct(h.alias("header"), i.alias("place"), is_read(h, i).alias("read")))
+        return (
+            layouts.withColumn("names", S.clean_names("headers"))
+            .withColumn("_unread", F.filter(marked, lambda c: ~c["read"]))
+            .drop("names")
+        )
+
+    return (
+        per_layout(rows, columns)
+        .select("export_kind", "source_filename", "cells", F.explode("_unread").alias("_column"))
+        .select(
+            "export_kind",
+            "source_filename",
+            F.col("_column.header").alias("raw_header"),
+            S.present(F.get("cells", F.col("_column.place"))).isNotNull().alias("_filled"),
+        )
+    )
+
+
+def unread_columns(arrivals: DataFrame) -> DataFrame:
+    """Every export column that no load reads, with how often it is filled.
+
+    ``arrivals``: sheet rows of all kinds of exports. A column is unread when its name is no alias of its load, when
+    another column of that name wins, or when it lies behind the order columns that are named by position.
+    Blank rows count as well. Cells are counted by file first, so no task sees all rows of a common header.
+    """
+
+    def sheets_of(kind: str) -> DataFrame:
+        return arrivals.filter(F.col("export_kind") == kind)
+
+    first_sheet = F.col("sheet_index") == 0
+    order_names = [name for name in S.ORDER_POSITIONAL if name not in ("shop_id", "shop_name")]
+    cells = (
+        _unread(sheets_of("inventory").filter(first_sheet), _aliases(S.INVENTORY_ALIASES), "last")
+        .unionByName(_unread(sheets_of("orders").filter(first_sheet), order_names, "last", positional=True))
+        .unionByName(_unread(sheets_of("statement"), _aliases(S.STATEMENT_ALIASES), "first"))
+    )
+    return (
+        cells.groupBy("export_kind", "raw_header", "source_filename")
+        .agg(F.count(F.lit(1)).alias("cells"), F.count_if("_filled").alias("filled"))
+        .groupBy("export_kind", "raw_header")
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("cells").alias("cells"), F.sum("filled").alias("filled"))
+        .withColumn("fill_rate", F.col("filled") / F.col("cells"))
+    )

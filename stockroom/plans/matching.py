@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockroom.operators import mapping, matching
 from stockroom.plans.sql_fragments import LATEST_PRODUCTS, NORM_TITLE, on
@@ -74,3 +75,19 @@ def suggestion_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     products, listings, lmap, smap = _read(spark, folder, "supplier_products", "listings", "sku_listing_map", "sku_source_map")
     identity = mapping.resolve_sku_identity(listings, products, lmap, smap)
     return matching.suggestion_accuracy(matching.best_title_match(products, listings), identity, products)
+
+
+def apply_mapping_review(spark: SparkSession, folder: str, accept_from: float = 100.0, output: str | None = None) -> DataFrame:
+    """Confirm suggestions from a score on, and write both mapping files with them to ``output``, by default a new shared folder.
+
+    Returns the added listings. Only listings without a mapping are matched, so a second run over the extended files adds nothing.
+    """
+    products, listings, lmap, smap = _read(spark, folder, "supplier_products", "listings", "sku_listing_map", "sku_source_map")
+    todo = mapping.unmapped_listings(listings, lmap).select("store_name", "sku_id")
+    suggestions = matching.best_title_match(products, listings.join(todo, ["store_name", "sku_id"], "left_semi"))
+    confirmed = suggestions.filter(F.col("confidence_score") >= accept_from)
+    added = materialize(mapping.apply_review(confirmed, listings, lmap, smap))
+    output = output or shared_folder(spark)
+    for name, rows in zip(("sku_listing_map", "sku_source_map"), mapping.extend_maps(added, lmap, smap)):
+        rows.write.parquet(f"{output.rstrip('/')}/{name}.parquet")
+    return added

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.operators import reconcile, snapshots
+from stockroom.operators import action_history, reconcile, snapshots
 from stockroom.plans.sql_fragments import BRAND_LISTINGS, CURRENT_CATALOG, LISTING_KEY, on
 from stockroom.shop import DEFAULT_PROFILE, ShopProfile
 from stockroom.session import use_utc
@@ -135,3 +135,8 @@ SELECT c.source_product_key, c.display_title AS supplier_title, c.stock_status,
 FROM cur c FULL OUTER JOIN bl b ON c.match_key = b.listing_shortened_title
 """
 )
+
+
+def action_delays(spark: SparkSession, folder: str, profile: ShopProfile = DEFAULT_PROFILE) -> DataFrame:
+    """How long each listing to delist or reactivate stayed that way, over the whole history."""
+    return action_history.action_delays(*_read(spark, folder, "supplier_products", "listings"), profile)

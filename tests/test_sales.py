@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from stockroom.plans import reconcile, sales, sheets
+from stockroom.plans.finance import SALES_BY_SKU_WEEK_SQL
 from tests.checking import assert_same_bag, bag, duck, spark_rows
 from tests.conftest import data_root
 
@@ -46,18 +48,15 @@ def test_open_actions_match_a_replay_of_every_moment(spark, data):
     assert want and bag(spark_rows(reconcile.action_delays(spark, folder))) == bag(want)
 
 
-def test_forecast_is_about_as_good_as_the_recent_average(spark):
-    folder = os.path.join(data_root(), "sf0.1")
+@pytest.mark.parametrize("data", ["sf0.001", "odd", "sf0.01", "sf0.1"])
+def test_forecast_is_about_as_good_as_the_recent_average(spark, data):
+    folder = os.path.join(data_root(), data)
     rows = sales.demand_forecast(spark, folder)
     assert rows.groupBy("sku_id").count().filter("count <> 8").isEmpty()
     con = duck(folder)
-    from stockroom.plans.finance import SALES_BY_SKU_WEEK_SQL
-
     sold = {(s, w): u for s, w, u in con.sql(f"SELECT sku_id, week_start, units FROM ({SALES_BY_SKU_WEEK_SQL})").fetchall()}
     tested = rows.filter(F.col("units").isNotNull()).collect()
     start = min(r.week_start for r in tested)
-    import datetime as dt
-
     ours = plain = 0.0
     for r in tested:
         assert r.units == sold.get((r.sku_id, r.week_start), 0) and r.forecast_units >= 0
@@ -65,7 +64,6 @@ def test_forecast_is_about_as_good_as_the_recent_average(spark):
         ours += (r.forecast_units - r.units) ** 2
         plain += (recent - r.units) ** 2
     assert ours <= 1.2 * plain, (ours, plain)
-    print("squared error", ours, "of the recent average", plain)
 
 
 def test_refilled_listings_equal_a_load_with_the_longer_alias_list(spark, sf_mid, scratch_dir, monkeypatch):

@@ -10,24 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.llm import jobs, language, mixing, secret_scan, simhash
-from stockroom.session import materialize
+from stockroom.session import materialize, small_batches
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a letter, or without one language for half of their words, go."""
-    jobs.small_batches(spark)
+    small_batches(spark)
     return language.keep_known(docs, language.learn(docs))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates stays: the one with the smallest id."""
-    jobs.small_batches(spark)
+    small_batches(spark)
     return simhash.keep_first(docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Secrets in the texts are replaced by a mark; the documents stay."""
-    jobs.small_batches(spark)
+    small_batches(spark)
     return secret_scan.redact(docs)
 
 
@@ -38,7 +38,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, beside the document's id and source."""
-    jobs.small_batches(spark)
+    small_batches(spark)
     return jobs.token_ids(docs)
 
 

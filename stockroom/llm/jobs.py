@@ -8,13 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import bpe, language, mixing, packed_ids, quality_model, quality_rules, secret_scan, simhash, top_k, url_filter, warc
-from stockroom.session import materialize, shared_folder
-
-
-def small_batches(spark: SparkSession, rows: int = 1000, size: int = 4 << 20) -> None:
-    """Texts can be long, and long ones can stand together: Python gets few rows and bytes at a time, which bounds its memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+from stockroom.session import materialize, shared_folder, small_batches
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockroom.functions.urls import product_key, product_slug, query_value, resolve
 from stockroom.functions.text import strip_all
 from stockroom.functions.values import clean_money
-from stockroom.session import materialize, spread
+from stockroom.session import materialize, small_batches, spread
 from stockroom.shop import DEFAULT_PROFILE, ShopProfile
 from stockroom.sources import pages as P
 from stockroom.tables import SUPPLIER_PRODUCTS
@@ -26,6 +26,7 @@ TILE_KEY = ["crawl_id", "category_slug", "page", "tile_index"]
 
 def raw_tiles(pages: DataFrame) -> DataFrame:
     """Raw fields of every product tile of every page (Python HTML walk, nothing derived)."""
+    small_batches(pages.sparkSession)
     return spread(pages.select("crawl_id", "category_slug", "page", "html")).mapInPandas(P.extract_tiles, P.TILE_SCHEMA)
 
 

@@ -7,11 +7,13 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from stockroom.functions.urls import product_key
 from stockroom.operators import catalog
 from stockroom.shop import ShopProfile
+from stockroom.sources import pages as page_source
 from tests.conftest import data_root
 
 SHOP = ShopProfile(supplier_base_url="https://shop.example")
@@ -109,3 +111,33 @@ def test_first_seen_matches_brute_force(spark):
                   if t.page == earliest[(t.crawl_id, t.category_slug, t.product_url)])
     got = sorted(tuple(r)[:4] for r in catalog.first_seen_products(catalog.extract_products(pages)).collect())
     assert got == want
+
+
+def test_tiles_are_handed_on_in_parts():
+    """A task holds few tiles at a time, however many pages it is given."""
+    n = 2 * page_source.TOGETHER + 1
+    taken = []
+
+    def batches():
+        for page in range(1, n + 1):
+            taken.append(page)
+            yield pd.DataFrame({"crawl_id": ["c"], "category_slug": ["a"], "page": [page], "html": [TILE * 2]})
+
+    parts = page_source.extract_tiles(batches())
+    first = next(parts)
+    assert len(first) == page_source.TOGETHER and len(taken) <= page_source.TOGETHER
+    whole_batch = pd.concat(page_source.extract_tiles(iter([pd.concat(batches())])))
+    rest = list(parts)
+    assert max(map(len, rest)) <= page_source.TOGETHER
+    assert pd.concat([first, *rest]).equals(whole_batch) and len(whole_batch) == 2 * n
+    assert list(zip(whole_batch["page"], whole_batch["tile_index"])) == [(p, i) for p in range(1, n + 1) for i in (0, 1)]
+
+
+def test_pages_reach_python_in_small_batches(spark):
+    pages = _pages(spark, [("a", 1, TILE)])
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    catalog.raw_tiles(pages)
+    large = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("html"))
+    sizes = large.mapInPandas(lambda batches: (pd.DataFrame({"n": [len(b)]}) for b in batches), "n int").collect()
+    assert max(r.n for r in sizes) <= 5 and sum(r.n for r in sizes) == 40

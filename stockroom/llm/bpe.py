@@ -46,15 +46,18 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        known = vocabulary.encoding()
-        found = [encode_text(known, t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, found)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.empty(0, np.uint32)]).astype(np.int32)))
+        return encode_texts(vocabulary.encoding(), texts)
 
     # So marked, the ids are computed once for all that is derived from them, not again for each.
     return ids.asNondeterministic()(text)
 
 
+def encode_texts(known: tiktoken.Encoding, texts: pa.Array) -> pa.ListArray:
+    found = [encode_text(known, t.as_py() or "") for t in texts]
+    ends = np.cumsum([0, *map(len, found)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.empty(0, np.uint32)]).astype(np.int32)))
+
+
 def encode_text(known: tiktoken.Encoding, text: str) -> np.ndarray:
     """The ids of one text. Long ones are cut where no match can span, so the ids are those of the whole."""
     if len(text) <= LONG:
@@ -82,13 +85,31 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def raw(rows: pa.Array) -> pa.Array:
-        known = vocabulary.encoding()
-        values, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
-        return pa.array([known.decode_bytes(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary())
+        return decode_ids(vocabulary.encoding(), rows)
 
     return raw(ids)
 
 
+def decode_ids(known: tiktoken.Encoding, rows: pa.ListArray) -> pa.Array:
+    values, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
+    return pa.array([known.decode_bytes(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary())
+
+
+def encode_and_decode(text: Column, vocabulary: Vocabulary) -> Column:
+    """Each whole text's token ids, and the bytes that these decode to: ``struct<ids, decoded>``.
+
+    Both are made by one Python worker; ``decode`` after ``encode`` takes two for each task, and the memory of two.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        known = vocabulary.encoding()
+        ids = encode_texts(known, texts)
+        return pa.StructArray.from_arrays([ids, decode_ids(known, ids)], ["ids", "decoded"])
+
+    return both.asNondeterministic()(text)
+
+
 def little_endian(ids: Column) -> Column:
     """Token ids as ``binary``: little-endian unsigned 32-bit integers, as NumPy and training loaders read them."""
 

@@ -60,9 +60,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_ids(docs: DataFrame) -> DataFrame:
     """``doc_id, source, ids, n_tokens, decoded_sha256`` of every row; the digest is of the bytes that the ids decode to."""
-    vocabulary = bpe.Vocabulary()
-    ids = docs.select("doc_id", "source", bpe.encode(F.col("text"), vocabulary).alias("ids"))
-    return ids.withColumns({"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2(bpe.decode(F.col("ids"), vocabulary), 256)})
+    found = docs.select("doc_id", "source", bpe.encode_and_decode(F.col("text"), bpe.Vocabulary()).alias("found"))
+    return found.select("doc_id", "source", "found.ids", F.size("found.ids").cast("long").alias("n_tokens"), F.sha2("found.decoded", 256).alias("decoded_sha256"))
 
 
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:

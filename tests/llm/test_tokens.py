@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockroom.llm import bpe, packed_ids
+from stockroom.llm import bpe, jobs, packed_ids
 
 # Texts made up to have white space of every kind next to spaces.
 SPACES = ["\n \nb", " \nb c", "\n b", " a", "a ", "\xa0 b \xa0c", "a \x1c b"] + ["a  b\n\n c\t d  ", "x!\x1c! a", " \n" * 9 + "a", " " * 30, "é　　　b", "a    b     ", "    \x1c   a", "it's  'll", "", "日本語のテキスト"]
@@ -25,6 +25,17 @@ def test_texts_come_back_from_their_ids(docs, no_docs):
     assert no_docs.select(bpe.encode(F.col("text"), vocabulary)).count() == 0
 
 
+def test_token_ids_take_one_python_step(docs):
+    """A second step would hold a second Python worker for each task."""
+    found = jobs.token_ids(docs)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython ") == 1
+    vocabulary = bpe.Vocabulary()
+    ids = docs.select("doc_id", "source", bpe.encode(F.col("text"), vocabulary).alias("ids"))
+    apart = ids.withColumns({"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2(bpe.decode(F.col("ids"), vocabulary), 256)})
+    assert found.dtypes == apart.dtypes
+    assert sorted(found.collect(), key=str) == sorted(apart.collect(), key=str)
+
+
 def test_cut_texts_have_the_ids_of_whole_ones(monkeypatch):
     known = bpe.Vocabulary().encoding()
     monkeypatch.setattr(bpe, "LONG", 7)
